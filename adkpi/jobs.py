@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import kpis, ledger, periods, series, views
+from .operators import audits, benchmarks, exports, history, kpis, ledger, periods, series, views
 from .sources import tables
 
 
@@ -171,3 +171,116 @@ def revenue_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def cpa_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly ad, paying-customer and channel CPAs per scope and year."""
     return _series("all_cpa")(spark, data_dir)
+
+
+def _raw(spark: SparkSession, data_dir: str):
+    return tables.sheet_rows(spark, data_dir), tables.sheet_exports(spark, data_dir)
+
+
+def header_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each export header cell mapped to its declared column."""
+    return audits.header_map(tables.sheet_exports(spark, data_dir))
+
+
+def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, extra and colliding headers per export."""
+    return audits.header_drift_report(tables.sheet_exports(spark, data_dir))
+
+
+def coercion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unreadable cells silently turned into 0, per export and column."""
+    return audits.coercion_audit(*_raw(spark, data_dir))
+
+
+def period_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw year/month label pairs with their cleaned forms."""
+    return audits.period_labels(tables.sheet_rows(spark, data_dir))
+
+
+def roas_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each typed ROAS cell was read."""
+    return audits.roas_audit(tables.sheet_rows(spark, data_dir))
+
+
+def manual_cpa_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand-typed channel CPAs kept in the current ledger."""
+    return audits.manual_cpa_overrides(ledger.current_lines(*_raw(spark, data_dir)))
+
+
+def duplicate_grain_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys repeated on several lines of a current sheet."""
+    return audits.duplicate_grain_report(_current(spark, data_dir))
+
+
+def month_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months written with more than one label."""
+    return audits.month_label_conflicts(_current(spark, data_dir))
+
+
+def service_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Service labels differing only by case or spaces."""
+    return audits.service_name_variants(_current(spark, data_dir))
+
+
+def unreadable_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current lines whose year or month cannot be placed."""
+    return audits.unreadable_periods(_current(spark, data_dir))
+
+
+def cum_revenue_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand-kept cumulative revenue against the running sum of new revenue."""
+    return audits.cum_revenue_check(_current(spark, data_dir))
+
+
+def tab_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tabbed services against services with rows."""
+    return audits.tab_coverage(_current(spark, data_dir), kpis.trimmed_tabs(tables.workbooks(spark, data_dir)))
+
+
+def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export files whose lines landed more than once."""
+    return exports.repeated_deliveries(*_raw(spark, data_dir))
+
+
+def late_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exports that landed after a newer one of the same workbook."""
+    return exports.late_exports(tables.sheet_exports(spark, data_dir))
+
+
+def export_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate landing-delay percentiles per workbook."""
+    return exports.export_lag_quantiles(tables.sheet_exports(spark, data_dir))
+
+
+def export_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export counts and newest snapshot times per workbook."""
+    return exports.export_freshness(tables.workbooks(spark, data_dir), tables.sheet_exports(spark, data_dir))
+
+
+def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines added, removed or edited by each export."""
+    rows, exp = _raw(spark, data_dir)
+    return exports.snapshot_diff(ledger.clean_ledger(rows, exp), exp)
+
+
+def kpis_per_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report-year KPIs of every snapshot."""
+    rows, exp = _raw(spark, data_dir)
+    return history.kpis_per_export(ledger.clean_ledger(rows, exp), tables.workbooks(spark, data_dir))
+
+
+def kpi_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KPIs that changed between consecutive snapshots."""
+    rows, exp = _raw(spark, data_dir)
+    per_export = history.kpis_per_export(ledger.clean_ledger(rows, exp), tables.workbooks(spark, data_dir))
+    return history.kpi_revisions(per_export, exp)
+
+
+def cpa_benchmark_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate CPA quartiles across all services per year."""
+    return benchmarks.cpa_benchmark_quantiles(kpis.year_kpis(_stats(spark, data_dir)))
+
+
+def approx_active_services(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct spending services per calendar month."""
+    return benchmarks.approx_active_services(_current(spark, data_dir))

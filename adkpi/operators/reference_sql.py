@@ -8,7 +8,7 @@ of the operators, straight from the rules, so that they check them.
 
 from __future__ import annotations
 
-from ..schema import ADDITIVE, CHANNELS, MEASURES
+from ..schema import ADDITIVE, CHANNELS, MEASURES, MEMO_HEADER, SOURCE_HEADERS
 
 _WS = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
 _READABLE = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity))$"
@@ -241,3 +241,335 @@ QUERIES = {
     "scorecard": SCORECARD,
     "channel_spend_share": CHANNEL_SPEND_SHARE,
 }
+
+
+# ---- audits -----------------------------------------------------------------
+
+_SRC_MAP = "MAP {" + ", ".join(f"'{s}': '{n}'" for s, n in SOURCE_HEADERS + [MEMO_HEADER]) + "}"
+_SRC_LIST = "[" + ", ".join(f"'{s}'" for s, _ in SOURCE_HEADERS) + "]"
+
+HEADER_MAP = f"""WITH h AS (
+  SELECT export_id, unnest(generate_series(1, len(header))) AS position, unnest(header) AS raw FROM sheet_exports
+)
+SELECT export_id, position::INTEGER AS position, raw, replace({_strip('raw')}, ' ', '') AS normalized,
+       {_SRC_MAP}[replace({_strip('raw')}, ' ', '')] AS "column"
+FROM h"""
+
+HEADER_DRIFT_REPORT = f"""WITH h AS (
+  SELECT export_id, workbook_id, unnest(generate_series(1, len(header))) AS pos, unnest(header) AS raw
+  FROM sheet_exports
+), n AS (SELECT export_id, workbook_id, pos, replace({_strip('raw')}, ' ', '') AS norm FROM h),
+decl AS (SELECT unnest({_SRC_LIST}) AS src, unnest(generate_series(1, {len(SOURCE_HEADERS)})) AS ord,
+                unnest([{', '.join(f"'{n}'" for _, n in SOURCE_HEADERS)}]) AS name),
+miss AS (
+  SELECT e.export_id, list(d.name ORDER BY d.ord) AS missing
+  FROM sheet_exports e CROSS JOIN decl d
+  WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.export_id = e.export_id AND n.norm = d.src)
+  GROUP BY e.export_id
+),
+ext AS (SELECT export_id, list(norm ORDER BY pos) AS extra FROM n WHERE NOT list_contains({_SRC_LIST}, norm) GROUP BY export_id),
+firsts AS (SELECT export_id, norm, min(pos) AS p, count(*) AS c FROM n GROUP BY export_id, norm),
+col AS (SELECT export_id, list(norm ORDER BY p) AS collisions FROM firsts WHERE c > 1 GROUP BY export_id)
+SELECT e.export_id, e.workbook_id, coalesce(missing, []::VARCHAR[]) AS missing, coalesce(extra, []::VARCHAR[]) AS extra,
+       coalesce(collisions, []::VARCHAR[]) AS collisions, coalesce(len(collisions), 0) = 0 AS valid
+FROM sheet_exports e LEFT JOIN miss USING (export_id) LEFT JOIN ext USING (export_id) LEFT JOIN col USING (export_id)"""
+
+
+def _bad(c: str) -> str:
+    text = f"replace(replace({c}, '%', ''), ',', '')" if c == "roas" else c
+    return (f"({c} IS NOT NULL AND {_strip(c)} <> '' AND "
+            f"NOT coalesce(regexp_matches({_strip(text)}, '{_READABLE}'), false))")
+
+
+COERCION_AUDIT = f"""WITH lines AS (SELECT DISTINCT ON (export_id, row_no) * FROM sheet_rows),
+u AS (
+  {' UNION ALL '.join(f"SELECT export_id, '{c}' AS column_name FROM lines WHERE {_bad(c)}" for c in MEASURES)}
+)
+SELECT u.export_id, e.workbook_id, column_name, count(*) AS zeroed
+FROM u JOIN sheet_exports e USING (export_id) GROUP BY ALL"""
+
+PERIOD_LABELS = f"""WITH lines AS (SELECT DISTINCT ON (export_id, row_no) * FROM sheet_rows)
+SELECT year AS raw_year, month AS raw_month,
+       regexp_replace(coalesce({_strip('year')}, ''), '\\.0$', '') AS year,
+       coalesce({_strip('month')}, '') AS month, {_month_num(f"coalesce({_strip('month')}, '')")} AS month_num,
+       count(*) AS lines
+FROM lines GROUP BY ALL"""
+
+_RT = _strip("replace(replace(roas, '%', ''), ',', '')")
+ROAS_AUDIT = f"""WITH lines AS (SELECT DISTINCT ON (export_id, row_no) * FROM sheet_rows),
+r AS (SELECT export_id, row_no, roas AS raw,
+             CASE WHEN regexp_matches({_RT}, '{_READABLE}') THEN try_cast({_RT} AS DOUBLE) END AS x
+      FROM lines WHERE roas IS NOT NULL)
+SELECT export_id, row_no, raw,
+       CASE WHEN x IS NULL THEN 0.0 WHEN x > 0 AND x <= 10 THEN x * 100 ELSE x END AS roas,
+       CASE WHEN x IS NULL THEN 'unreadable' WHEN x > 0 AND x <= 10 THEN 'scaled' ELSE 'kept' END AS rule
+FROM r"""
+
+MANUAL_CPA_OVERRIDES = f"""WITH {BASE},
+raw AS (SELECT l.*, c.workbook_id, c.year AS cy, c.month AS cmo, c.service AS cs,
+               c.naver_spend AS ns, c.naver_signups AS nn, c.google_spend AS gs, c.google_signups AS gn
+        FROM lines l JOIN cur c USING (export_id, row_no)),
+u AS (
+  SELECT workbook_id, row_no, cy AS year, cmo AS month, cs AS service, 'naver' AS channel,
+         {_num('naver_cpa')} AS entered, CASE WHEN nn > 0 AND isfinite(ns / nn) THEN ns / nn END AS computed FROM raw
+  UNION ALL
+  SELECT workbook_id, row_no, cy, cmo, cs, 'google', {_num('google_cpa')},
+         CASE WHEN gn > 0 AND isfinite(gs / gn) THEN gs / gn END FROM raw
+)
+SELECT * FROM u WHERE entered IS NOT NULL AND isfinite(entered) AND entered > 0"""
+
+DUPLICATE_GRAIN_REPORT = f"""WITH {BASE}
+SELECT workbook_id, year, month, service, count(*) AS lines, list_sort(list(row_no)) AS row_nos,
+       count(DISTINCT ({', '.join(MEASURES)})) = 1 AS identical
+FROM cur GROUP BY ALL HAVING count(*) > 1"""
+
+MONTH_LABEL_CONFLICTS = f"""WITH {BASE}
+SELECT workbook_id, service, year, month_num, list_sort(list(DISTINCT month)) AS labels, count(*) AS lines
+FROM cur WHERE month_num > 0 GROUP BY ALL HAVING count(DISTINCT month) >= 2"""
+
+SERVICE_NAME_VARIANTS = f"""WITH {BASE}
+SELECT workbook_id, lower(regexp_replace(service, '{_WS}', '', 'g')) AS folded,
+       list_sort(list(DISTINCT service)) AS variants, count(*) AS lines
+FROM cur GROUP BY ALL HAVING count(DISTINCT service) >= 2"""
+
+UNREADABLE_PERIODS = f"""WITH {BASE}, f AS (
+  SELECT *, NOT regexp_matches(year, '^[0-9]{{4}}$') AS bad_y, NOT (month_num BETWEEN 1 AND 12) AS bad_m FROM cur)
+SELECT workbook_id, row_no, year, month, month_num, service,
+       CASE WHEN bad_y AND bad_m THEN 'both' WHEN bad_y THEN 'year' ELSE 'month' END AS reason
+FROM f WHERE bad_y OR bad_m"""
+
+CUM_REVENUE_CHECK = f"""WITH {BASE}, c AS (SELECT * FROM cur WHERE month_num BETWEEN 1 AND 12),
+x AS (SELECT a.workbook_id, a.row_no, a.year, a.month, a.month_num, a.service, a.cum_new_revenue AS supplied,
+             (SELECT sum(b.new_revenue) FROM c b WHERE b.workbook_id = a.workbook_id AND b.service = a.service
+                AND b.year = a.year AND b.month_num <= a.month_num) AS expected
+      FROM c a)
+SELECT * FROM x WHERE abs(supplied - expected) > 0.5"""
+
+_TABS = f"""tabs AS (SELECT DISTINCT workbook_id, {_strip('t')} AS service
+          FROM (SELECT workbook_id, unnest(tab_services) AS t FROM workbooks) WHERE t IS NOT NULL)"""
+
+TAB_COVERAGE = f"""WITH {BASE}, {_TABS},
+have AS (SELECT workbook_id, service, count(*) AS lines FROM cur GROUP BY ALL)
+SELECT coalesce(h.workbook_id, t.workbook_id) AS workbook_id, coalesce(h.service, t.service) AS service,
+       h.workbook_id IS NOT NULL AS has_rows, t.workbook_id IS NOT NULL AS has_tab, coalesce(h.lines, 0) AS lines
+FROM have h FULL OUTER JOIN tabs t ON h.workbook_id = t.workbook_id AND h.service = t.service"""
+
+# ---- exports ----------------------------------------------------------------
+
+REPEATED_DELIVERIES = """WITH c AS (SELECT export_id, row_no, count(*) AS n FROM sheet_rows GROUP BY ALL)
+SELECT c.export_id, e.workbook_id, count(*) AS lines, sum(n - 1)::BIGINT AS extra_copies
+FROM c JOIN sheet_exports e USING (export_id) GROUP BY ALL HAVING sum(n - 1) > 0"""
+
+LATE_EXPORTS = """SELECT e.export_id, e.workbook_id, e.exported_at, e.received_at, count(*) AS overtaken_by,
+       (epoch_us(e.received_at) - epoch_us(e.exported_at)) / 1e6 AS lag_seconds
+FROM sheet_exports e JOIN sheet_exports f ON f.workbook_id = e.workbook_id AND f.received_at < e.received_at
+     AND (f.exported_at > e.exported_at OR (f.exported_at = e.exported_at AND f.export_id > e.export_id))
+GROUP BY ALL"""
+
+EXPORT_FRESHNESS = """WITH l AS (
+  SELECT workbook_id, count(*) AS exports, min(received_at) AS first_received_at, max(exported_at) AS last_exported_at,
+         arg_max(received_at, (exported_at, export_id)) AS last_received_at
+  FROM sheet_exports GROUP BY workbook_id)
+SELECT w.workbook_id, coalesce(exports, 0) AS exports, first_received_at, last_exported_at, last_received_at
+FROM workbooks w LEFT JOIN l USING (workbook_id)"""
+
+_PAIRS = """pairs AS (
+  SELECT workbook_id, export_id,
+         lag(export_id) OVER (PARTITION BY workbook_id ORDER BY exported_at, export_id) AS previous_export_id
+  FROM sheet_exports)"""
+
+SNAPSHOT_DIFF = f"""WITH {BASE}, {_PAIRS},
+tup AS (SELECT export_id, year, month, service, ({', '.join(MEASURES)}) AS t, count(*) AS n FROM clean GROUP BY ALL),
+keys AS (
+  SELECT p.workbook_id, p.export_id, p.previous_export_id, k.year, k.month, k.service,
+         (SELECT count(*) FROM clean c WHERE c.export_id = p.export_id AND c.year = k.year AND c.month = k.month AND c.service = k.service) AS cn,
+         (SELECT count(*) FROM clean c WHERE c.export_id = p.previous_export_id AND c.year = k.year AND c.month = k.month AND c.service = k.service) AS pn
+  FROM pairs p JOIN (SELECT DISTINCT export_id, year, month, service FROM clean) k
+       ON k.export_id IN (p.export_id, p.previous_export_id)
+  WHERE p.previous_export_id IS NOT NULL
+  GROUP BY ALL
+),
+multiset_diff AS (
+  SELECT k.*, EXISTS (
+    SELECT 1 FROM (SELECT t, n FROM tup WHERE export_id = k.export_id AND year = k.year AND month = k.month AND service = k.service) a
+    FULL OUTER JOIN (SELECT t, n FROM tup WHERE export_id = k.previous_export_id AND year = k.year AND month = k.month AND service = k.service) b
+    ON a.t = b.t WHERE a.n IS DISTINCT FROM b.n) AS differs
+  FROM keys k
+)
+SELECT workbook_id, export_id, previous_export_id, year, month, service,
+       CASE WHEN pn = 0 THEN 'added' WHEN cn = 0 THEN 'removed' ELSE 'changed' END AS change
+FROM multiset_diff WHERE pn = 0 OR cn = 0 OR differs"""
+
+_PER_EXPORT = f"""
+pe_lines AS (SELECT c.* FROM clean c JOIN workbooks w ON w.workbook_id = c.workbook_id AND c.year = w.report_year::VARCHAR),
+pe_pm AS (SELECT workbook_id, export_id, exported_at, year, month, {_month_num('month')} AS month_num,
+                 sum(ad_spend) AS ad_spend, sum(ad_signups) AS ad_signups, sum(new_paid) AS new_paid,
+                 sum(cum_new_revenue) AS cum_new_revenue, sum(new_revenue) AS new_revenue, avg(roas) AS roas
+          FROM pe_lines GROUP BY ALL),
+pe_v AS (
+  SELECT workbook_id, export_id, exported_at, true AS is_portfolio, NULL::VARCHAR AS service, year, month, month_num,
+         ad_spend, ad_signups, new_paid, cum_new_revenue, new_revenue, roas FROM pe_pm
+  UNION ALL
+  SELECT workbook_id, export_id, exported_at, false, service, year, month, month_num,
+         ad_spend, ad_signups, new_paid, cum_new_revenue, new_revenue, roas FROM pe_lines
+),
+pe_f AS (
+  SELECT *, bool_or(ad_spend > 0 OR cum_new_revenue > 0 OR new_revenue > 0 OR ad_signups > 0)
+              OVER (PARTITION BY export_id, is_portfolio, service, year, month) AS m_act
+  FROM pe_v
+),
+pe_k AS (SELECT *, bool_or(m_act) OVER (PARTITION BY export_id, is_portfolio, service, year) AS y_act FROM pe_f),
+per_export AS (
+  SELECT export_id, workbook_id, exported_at, is_portfolio, service,
+         sum(ad_spend) AS spend, arg_max(cum_new_revenue, (month_num, month, cum_new_revenue)) AS revenue,
+         sum(ad_signups) AS signups, sum(new_paid) AS paid_cust,
+         CASE WHEN sum(ad_signups) > 0 THEN sum(ad_spend) / sum(ad_signups) ELSE 0.0 END AS cpa_ad,
+         CASE WHEN sum(new_paid) > 0 THEN sum(ad_spend) / sum(new_paid) ELSE 0.0 END AS cpa_paid,
+         avg(roas) AS roas
+  FROM pe_k WHERE m_act OR NOT y_act GROUP BY ALL
+)"""
+
+KPIS_PER_EXPORT = f"WITH {BASE}, {_PER_EXPORT} SELECT * FROM per_export"
+
+KPI_REVISIONS = f"""WITH {BASE}, {_PER_EXPORT}, {_PAIRS},
+metrics AS (SELECT * FROM (VALUES ('spend'), ('revenue'), ('signups'), ('paid_cust'), ('cpa_ad'), ('cpa_paid'), ('roas')) t(metric)),
+pl AS (
+  SELECT export_id, is_portfolio, service, metric,
+         CASE metric WHEN 'spend' THEN spend WHEN 'revenue' THEN revenue WHEN 'signups' THEN signups
+              WHEN 'paid_cust' THEN paid_cust WHEN 'cpa_ad' THEN cpa_ad WHEN 'cpa_paid' THEN cpa_paid
+              ELSE roas END AS value
+  FROM per_export CROSS JOIN metrics
+),
+sides AS (
+  SELECT p.workbook_id, p.export_id, p.previous_export_id, pl.is_portfolio, pl.service, pl.metric, pl.value, 'c' AS s
+  FROM pairs p JOIN pl ON pl.export_id = p.export_id WHERE p.previous_export_id IS NOT NULL
+  UNION ALL
+  SELECT p.workbook_id, p.export_id, p.previous_export_id, pl.is_portfolio, pl.service, pl.metric, pl.value, 'p'
+  FROM pairs p JOIN pl ON pl.export_id = p.previous_export_id WHERE p.previous_export_id IS NOT NULL
+),
+g AS (
+  SELECT workbook_id, export_id, previous_export_id, is_portfolio, service, metric,
+         max(value) FILTER (WHERE s = 'p') AS previous, max(value) FILTER (WHERE s = 'c') AS current,
+         bool_or(s = 'c') AS hc, bool_or(s = 'p') AS hp
+  FROM sides GROUP BY ALL
+)
+SELECT workbook_id, export_id, previous_export_id, is_portfolio, service, metric, previous, current
+FROM g WHERE hc <> hp OR abs(current - previous) > 1e-9 * greatest(abs(current), abs(previous))"""
+
+# ---- tabs, basis rows, order ------------------------------------------------
+
+NO_DATA_TABS = f"""WITH {BASE}, {_TABS},
+t AS (SELECT workbook_id, true AS is_portfolio, NULL::VARCHAR AS service FROM workbooks
+      UNION ALL SELECT workbook_id, false, service FROM tabs)
+SELECT t.workbook_id, t.is_portfolio, t.service, CASE WHEN wy.P IS NOT NULL THEN 'yoy' ELSE 'single' END AS mode
+FROM t JOIN wy USING (workbook_id)
+WHERE NOT EXISTS (SELECT 1 FROM v WHERE v.workbook_id = t.workbook_id AND v.is_portfolio = t.is_portfolio
+                  AND v.service IS NOT DISTINCT FROM t.service AND v.year = wy.Y)"""
+
+TAB_SCORECARD = f"""WITH sc AS ({SCORECARD}), {_TABS.replace('tabs AS', 'tabs2 AS')}
+SELECT * FROM sc WHERE is_portfolio OR EXISTS (SELECT 1 FROM tabs2 WHERE tabs2.workbook_id = sc.workbook_id AND tabs2.service = sc.service)"""
+
+KPI_BASIS_ROWS = f"""WITH {BASE}
+SELECT workbook_id, is_portfolio, service, year, month, row_no, NOT year_active AS fallback
+FROM vk WHERE kpi_active OR NOT year_active"""
+
+YOY_BASIS_ROWS = f"""WITH {BASE}
+SELECT v.workbook_id, v.is_portfolio, v.service, CASE WHEN v.year = wy.Y THEN 'current' ELSE 'prior' END AS role,
+       v.year, v.month, v.row_no
+FROM v JOIN wy ON v.workbook_id = wy.workbook_id AND wy.P IS NOT NULL AND v.year IN (wy.Y, wy.P)
+JOIN cms ON cms.workbook_id = v.workbook_id AND cms.is_portfolio = v.is_portfolio
+     AND cms.service IS NOT DISTINCT FROM v.service AND cms.month = v.month"""
+
+CHRONOLOGICAL_VIEW = f"""WITH {BASE}
+SELECT workbook_id, is_portfolio, service, year, month, month_num, row_no,
+       row_number() OVER (PARTITION BY workbook_id, is_portfolio, service ORDER BY year, month_num, month, row_no)::INTEGER AS position
+FROM v"""
+
+
+def _series_sql(metrics: list[tuple[str, str]], yoy: bool) -> str:
+    src = "v"
+    gate = ""
+    if yoy:
+        src = "yv"
+        gate = f""", yv AS (
+  SELECT v.* FROM v JOIN wy ON v.workbook_id = wy.workbook_id AND wy.P IS NOT NULL AND v.year IN (wy.Y, wy.P)
+  WHERE EXISTS (SELECT 1 FROM v v2 WHERE v2.workbook_id = v.workbook_id AND v2.is_portfolio = v.is_portfolio
+                AND v2.service IS NOT DISTINCT FROM v.service AND v2.year = wy.Y))"""
+    parts = " UNION ALL ".join(
+        f"SELECT workbook_id, is_portfolio, service, year, month, month_num, row_no, '{m}' AS metric, "
+        f"({expr})::DOUBLE AS value FROM {src}"
+        for m, expr in metrics
+    )
+    return f"WITH {BASE}{gate} {parts}"
+
+
+_E = "100000000.0"
+YOY_SPEND_SERIES = _series_sql([("ad_spend", f"ad_spend / {_E}")], True)
+YOY_FUNNEL_SERIES = _series_sql([(m, m) for m in ("total_signups", "ad_signups", "new_paid")], True)
+YOY_CUM_REVENUE_SERIES = _series_sql([("cum_new_revenue", f"cum_new_revenue / {_E}")], True)
+YOY_CPA_SERIES = _series_sql([(m, m) for m in ("ad_cpa", "paid_cpa")], True)
+YOY_CHANNEL_CPA_SERIES = _series_sql([(m, m) for m in ("naver_cpa", "google_cpa")], True)
+FUNNEL_SERIES = _series_sql([(m, m) for m in ("total_signups", "ad_signups", "new_paid")], False)
+REVENUE_SERIES = _series_sql([("new_revenue", f"new_revenue / {_E}"), ("cum_new_revenue", f"cum_new_revenue / {_E}")], False)
+CPA_SERIES = _series_sql([(m, m) for m in ("ad_cpa", "paid_cpa", "naver_cpa", "google_cpa")], False)
+
+MONTHLY_CHANNEL_SHARE = f"""WITH {BASE},
+s AS (SELECT workbook_id, is_portfolio, service, year, month, sum(naver_spend) AS n, sum(google_spend) AS g FROM v GROUP BY ALL)
+SELECT workbook_id, is_portfolio, service, year, month, 'naver' AS channel, n AS spend, 100 * n / (n + g) AS share FROM s WHERE n + g > 0
+UNION ALL
+SELECT workbook_id, is_portfolio, service, year, month, 'google', g, 100 * g / (n + g) FROM s WHERE n + g > 0"""
+
+MONTHLY_YOY_DELTAS = f"""WITH {BASE},
+m AS (SELECT v.workbook_id, is_portfolio, service, month, year, max(month_num) AS month_num,
+             sum(ad_spend) AS ad_spend, sum(ad_signups) AS ad_signups, sum(new_paid) AS new_paid, sum(new_revenue) AS new_revenue
+      FROM v GROUP BY ALL),
+c AS (SELECT m.* FROM m JOIN wy ON m.workbook_id = wy.workbook_id AND wy.P IS NOT NULL AND m.year = wy.Y),
+p AS (SELECT m.* FROM m JOIN wy ON m.workbook_id = wy.workbook_id AND wy.P IS NOT NULL AND m.year = wy.P),
+j AS (SELECT c.workbook_id, c.is_portfolio, c.service, c.month, c.month_num,
+             c.ad_spend AS c1, p.ad_spend AS p1, c.ad_signups AS c2, p.ad_signups AS p2,
+             c.new_paid AS c3, p.new_paid AS p3, c.new_revenue AS c4, p.new_revenue AS p4
+      FROM c JOIN p ON c.workbook_id = p.workbook_id AND c.is_portfolio = p.is_portfolio
+           AND c.service IS NOT DISTINCT FROM p.service AND c.month = p.month),
+l AS (
+  SELECT workbook_id, is_portfolio, service, month, month_num, 'ad_spend' AS metric, c1 AS current, p1 AS prior FROM j
+  UNION ALL SELECT workbook_id, is_portfolio, service, month, month_num, 'ad_signups', c2, p2 FROM j
+  UNION ALL SELECT workbook_id, is_portfolio, service, month, month_num, 'new_paid', c3, p3 FROM j
+  UNION ALL SELECT workbook_id, is_portfolio, service, month, month_num, 'new_revenue', c4, p4 FROM j
+)
+SELECT *, current - prior AS diff, CASE WHEN prior <> 0 THEN (current - prior) / prior * 100 END AS pct_change FROM l"""
+
+QUERIES.update({
+    "header_map": HEADER_MAP,
+    "header_drift_report": HEADER_DRIFT_REPORT,
+    "coercion_audit": COERCION_AUDIT,
+    "period_labels": PERIOD_LABELS,
+    "roas_audit": ROAS_AUDIT,
+    "manual_cpa_overrides": MANUAL_CPA_OVERRIDES,
+    "duplicate_grain_report": DUPLICATE_GRAIN_REPORT,
+    "month_label_conflicts": MONTH_LABEL_CONFLICTS,
+    "service_name_variants": SERVICE_NAME_VARIANTS,
+    "unreadable_periods": UNREADABLE_PERIODS,
+    "cum_revenue_check": CUM_REVENUE_CHECK,
+    "tab_coverage": TAB_COVERAGE,
+    "repeated_deliveries": REPEATED_DELIVERIES,
+    "late_exports": LATE_EXPORTS,
+    "export_freshness": EXPORT_FRESHNESS,
+    "snapshot_diff": SNAPSHOT_DIFF,
+    "kpis_per_export": KPIS_PER_EXPORT,
+    "kpi_revisions": KPI_REVISIONS,
+    "no_data_tabs": NO_DATA_TABS,
+    "tab_scorecard": TAB_SCORECARD,
+    "kpi_basis_rows": KPI_BASIS_ROWS,
+    "yoy_basis_rows": YOY_BASIS_ROWS,
+    "chronological_view": CHRONOLOGICAL_VIEW,
+    "yoy_spend_series": YOY_SPEND_SERIES,
+    "yoy_funnel_series": YOY_FUNNEL_SERIES,
+    "yoy_cum_revenue_series": YOY_CUM_REVENUE_SERIES,
+    "yoy_cpa_series": YOY_CPA_SERIES,
+    "yoy_channel_cpa_series": YOY_CHANNEL_CPA_SERIES,
+    "funnel_series": FUNNEL_SERIES,
+    "revenue_series": REVENUE_SERIES,
+    "cpa_series": CPA_SERIES,
+    "monthly_channel_share": MONTHLY_CHANNEL_SHARE,
+    "monthly_yoy_deltas": MONTHLY_YOY_DELTAS,
+})

@@ -21,7 +21,35 @@ KEYS = {
     "yoy_kpis": ["workbook_id", "is_portfolio", "service", "metric"],
     "scorecard": ["workbook_id", "is_portfolio", "service", "metric"],
     "channel_spend_share": ["workbook_id", "is_portfolio", "service", "year", "channel"],
+    "header_map": ["export_id", "position"],
+    "header_drift_report": ["export_id"],
+    "coercion_audit": ["export_id", "column_name"],
+    "period_labels": ["raw_year", "raw_month"],
+    "roas_audit": ["export_id", "row_no"],
+    "manual_cpa_overrides": ["workbook_id", "row_no", "channel"],
+    "duplicate_grain_report": ["workbook_id", "year", "month", "service"],
+    "month_label_conflicts": ["workbook_id", "service", "year", "month_num"],
+    "service_name_variants": ["workbook_id", "folded"],
+    "unreadable_periods": ["workbook_id", "row_no"],
+    "cum_revenue_check": ["workbook_id", "row_no"],
+    "tab_coverage": ["workbook_id", "service"],
+    "repeated_deliveries": ["export_id"],
+    "late_exports": ["export_id"],
+    "export_freshness": ["workbook_id"],
+    "snapshot_diff": ["export_id", "year", "month", "service"],
+    "kpis_per_export": ["export_id", "is_portfolio", "service"],
+    "kpi_revisions": ["export_id", "is_portfolio", "service", "metric"],
+    "no_data_tabs": ["workbook_id", "is_portfolio", "service"],
+    "tab_scorecard": ["workbook_id", "is_portfolio", "service", "metric"],
+    "kpi_basis_rows": ["workbook_id", "is_portfolio", "service", "year", "month", "row_no"],
+    "yoy_basis_rows": ["workbook_id", "is_portfolio", "service", "year", "month", "row_no"],
+    "chronological_view": ["workbook_id", "is_portfolio", "service", "position"],
+    "monthly_channel_share": ["workbook_id", "is_portfolio", "service", "year", "month", "channel"],
+    "monthly_yoy_deltas": ["workbook_id", "is_portfolio", "service", "month", "metric"],
 }
+for _s in ("yoy_spend_series", "yoy_funnel_series", "yoy_cum_revenue_series", "yoy_cpa_series",
+           "yoy_channel_cpa_series", "funnel_series", "revenue_series", "cpa_series"):
+    KEYS[_s] = ["workbook_id", "is_portfolio", "service", "year", "month", "row_no", "metric"]
 
 
 @pytest.mark.parametrize("name", sorted(reference_sql.QUERIES))
