@@ -284,3 +284,18 @@ def cpa_benchmark_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct spending services per calendar month."""
     return benchmarks.approx_active_services(_current(spark, data_dir))
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole dashboard job into the session's shared work folder and
+    return the per-workbook refresh summary."""
+    import hashlib
+
+    from .plans import dashboard, storage
+
+    tag = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
+    root = f"{storage.work_dir(spark).rstrip('/')}/dashboard-{tag}"
+    return dashboard.refresh(
+        spark, tables.workbooks(spark, data_dir), tables.sheet_exports(spark, data_dir),
+        tables.sheet_rows(spark, data_dir), root,
+    )
