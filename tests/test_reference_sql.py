@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from adkpi import jobs
 from adkpi.operators import reference_sql
 
-from .conftest import assert_same_rows, duck_views, rows_of
+from .conftest import assert_same_rows, data_root, duck_views, rows_of
 
 KEYS = {
     "clean_ledger": ["export_id", "row_no"],
@@ -53,11 +55,15 @@ for _s in ("yoy_spend_series", "yoy_funnel_series", "yoy_cum_revenue_series", "y
 
 
 @pytest.mark.parametrize("name", sorted(reference_sql.QUERIES))
-def test_matches_reference_sql(spark, sf001, name):
-    df = getattr(jobs, name)(spark, sf001)
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_matches_reference_sql(spark, tables, name):
+    folder = os.path.join(data_root(), tables)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {tables} tables")
+    df = getattr(jobs, name)(spark, folder)
     columns = df.columns
     actual = rows_of([r.asDict() for r in df.collect()], columns)
-    con = duck_views(sf001)
+    con = duck_views(folder)
     cur = con.execute(reference_sql.QUERIES[name])
     ref_cols = [d[0] for d in cur.description]
     assert ref_cols == columns
