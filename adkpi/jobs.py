@@ -20,7 +20,7 @@ def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.month_stats(_rows(spark, data_dir))
+    return views.month_stats(_current(spark, data_dir))
 
 
 def clean_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,14 +91,15 @@ def no_data_tabs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_basis_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """View rows behind each single-year KPI."""
-    rows = _rows(spark, data_dir)
-    return periods.kpi_basis_rows(rows, views.month_stats(rows))
+    current = _current(spark, data_dir)
+    return periods.kpi_basis_rows(views.scope_rows(current), views.month_stats(current))
 
 
 def yoy_basis_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """View rows behind each YoY comparison, by role."""
-    rows = _rows(spark, data_dir)
-    return periods.yoy_basis_rows(rows, views.month_stats(rows), tables.workbooks(spark, data_dir))
+    current = _current(spark, data_dir)
+    return periods.yoy_basis_rows(views.scope_rows(current), views.month_stats(current),
+                                  tables.workbooks(spark, data_dir))
 
 
 def chronological_view(spark: SparkSession, data_dir: str) -> DataFrame:

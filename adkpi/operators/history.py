@@ -20,7 +20,7 @@ def kpis_per_export(ledger: DataFrame, workbooks: DataFrame) -> DataFrame:
     """
     years = workbooks.select("workbook_id", F.col("report_year").cast("string").alias("year"))
     lines = ledger.join(years, ["workbook_id", "year"], "left_semi")
-    stats = views.month_stats(views.scope_rows(lines, SNAPSHOT), SNAPSHOT)
+    stats = views.month_stats(lines, SNAPSHOT)
     return kpis.year_kpis(stats, SNAPSHOT).select(
         "export_id", "workbook_id", "exported_at", "is_portfolio", "service", *KPI_METRICS
     )

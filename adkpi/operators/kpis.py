@@ -93,13 +93,15 @@ def report_years(workbooks: DataFrame, yoy_only: bool = False) -> DataFrame:
     return wb.where(F.col("P").isNotNull()) if yoy_only else wb
 
 
-def _tag_configured(stats: DataFrame, workbooks: DataFrame) -> DataFrame:
-    """Month stats of each yoy workbook's report year Y and compare year P."""
-    years = report_years(workbooks, yoy_only=True)
+def _tag_configured(stats: DataFrame, workbooks: DataFrame, yoy_only: bool = True) -> DataFrame:
+    """Month stats of each workbook's report year Y and, in yoy mode, its
+    compare year P; ``single`` marks workbooks without a compare year."""
+    years = report_years(workbooks, yoy_only=yoy_only)
     return (
         stats.join(years, "workbook_id")
+        .withColumn("single", F.col("P").isNull())
         .withColumn("is_cur", F.col("year") == F.col("Y"))
-        .withColumn("is_pri", F.col("year") == F.col("P"))
+        .withColumn("is_pri", F.coalesce(F.col("year") == F.col("P"), F.lit(False)))
         .where(F.col("is_cur") | F.col("is_pri"))
     )
 
@@ -118,19 +120,26 @@ def _tag_all_years(stats: DataFrame) -> DataFrame:
         stats.select("*", F.inline(roles))
         .where(F.col("Y").rlike(calendar))
         .where(F.col("is_cur") | (as_int.cast("string") == F.col("year")))
+        .withColumn("single", F.lit(False))
     )
 
 
 def _choose_months(tagged: DataFrame, unit: Sequence[str]) -> DataFrame:
-    """Keep scopes with year-Y rows and only their comparison months: the
-    year-Y labels that are YoY-active, or all of them if none is (fallback)."""
+    """Keep scopes with year-Y rows and only the months their report uses.
+
+    YoY: the year-Y labels that are YoY-active, or all of them if none is
+    (fallback), for both years.  Single year (``single``): the KPI-active
+    year-Y labels, or all of them if none is.  Both windows share the
+    partitioning on (scope, Y), so they cost one shuffle.
+    """
     scope = _scope(unit)
     ws = Window.partitionBy(*scope, "Y")
     wm = Window.partitionBy(*scope, "Y", "month")
+    active = F.when(F.col("single"), F.col("kpi_active")).otherwise(F.col("yoy_active"))
     tagged = tagged.withColumn("has_cur", F.bool_or("is_cur").over(ws)).withColumn(
-        "fallback", ~F.bool_or(F.col("is_cur") & F.col("yoy_active")).over(ws)
+        "fallback", ~F.bool_or(F.col("is_cur") & active).over(ws)
     )
-    chosen = F.bool_or(F.col("is_cur") & (F.col("yoy_active") | F.col("fallback"))).over(wm)
+    chosen = F.bool_or(F.col("is_cur") & (active | F.col("fallback"))).over(wm)
     return tagged.where("has_cur").withColumn("chosen", chosen).where("chosen")
 
 
@@ -184,38 +193,33 @@ def yoy_all_years(stats: DataFrame, unit: Sequence[str] = WORKBOOK) -> DataFrame
     )
 
 
-def _cards(df: DataFrame) -> DataFrame:
-    return df.withColumn("display", labels.kpi_display(F.col("metric"), F.col("current")))
-
-
 def scorecard(stats: DataFrame, workbooks: DataFrame, unit: Sequence[str] = WORKBOOK) -> DataFrame:
     """Every scope's seven cards in its workbook's mode.
 
     yoy mode (compare_year set): values from yoy_kpis with a direction and
     badge label.  single mode: current from year_kpis at the report year and
-    no comparison columns.  ``display`` is the card's value text.
+    no comparison columns.  ``display`` is the card's value text.  Both
+    modes run through one month choice and one aggregation.
     """
     scope = _scope(unit)
-    wb = report_years(workbooks)
-    yoy = (
-        _yoy(stats, workbooks, unit)
-        .select(
-            *scope, F.lit("yoy").alias("mode"), F.col("Y").alias("year"), "metric",
-            "current", "prior", "diff", "pct_change",
-            labels.direction(F.col("diff"), F.col("pct_change")).alias("direction"),
-            labels.yoy_label(F.col("metric"), F.col("prior"), F.col("diff"), F.col("pct_change")).alias("label"),
-        )
-    )
-    single_years = wb.where(F.col("P").isNull()).select("workbook_id", F.col("Y").alias("year"))
-    kpis = year_kpis(stats.join(single_years, ["workbook_id", "year"], "left_semi"), unit)
-    cards = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("current")) for m in KPI_METRICS])
-    none_d, none_s = F.lit(None).cast("double"), F.lit(None).cast("string")
-    single = kpis.select(*scope, "year", F.inline(cards)).select(
-        *scope, F.lit("single").alias("mode"), "year", "metric", "current",
-        none_d.alias("prior"), none_d.alias("diff"), none_d.alias("pct_change"),
-        none_s.alias("direction"), none_s.alias("label"),
-    )
-    return _cards(yoy.unionByName(single))
+    frame = _choose_months(_tag_configured(stats, workbooks, yoy_only=False), unit)
+    pairs = _pair_kpis(frame, [*scope, "Y", "single"])
+    single = F.col("single")
+
+    def yoy_only(c):
+        return F.when(~single, c)
+
+    return pairs.select(
+        *scope,
+        F.when(single, F.lit("single")).otherwise(F.lit("yoy")).alias("mode"),
+        F.col("Y").alias("year"), "metric", "current",
+        yoy_only(F.col("prior")).alias("prior"),
+        yoy_only(F.col("diff")).alias("diff"),
+        yoy_only(F.col("pct_change")).alias("pct_change"),
+        yoy_only(labels.direction(F.col("diff"), F.col("pct_change"))).alias("direction"),
+        yoy_only(labels.yoy_label(F.col("metric"), F.col("prior"), F.col("diff"), F.col("pct_change"))).alias("label"),
+        labels.kpi_display(F.col("metric"), F.col("current")).alias("display"),
+    )
 
 
 def trimmed_tabs(workbooks: DataFrame) -> DataFrame:

@@ -18,12 +18,15 @@ EXPORT_KEY = ["export_id", "row_no"]
 
 
 def distinct_lines(rows: DataFrame) -> DataFrame:
-    """One line per (export_id, row_no): repeated deliveries are exact copies.
+    """One line per (export_id, row_no): lines sharing that key are exact
+    copies of one delivery, so a whole-row distinct removes them.
 
-    Copies are removed by a hash aggregate whose map-side partial step folds
-    copies before the shuffle, so a file delivered many times costs little.
+    A whole-row distinct is a hash aggregate without aggregate buffers: its
+    map-side partial step folds copies before the shuffle (a file delivered
+    many times costs little) and, unlike keeping the first of each key, it
+    needs no sort.
     """
-    return rows.dropDuplicates(EXPORT_KEY)
+    return rows.distinct()
 
 
 def latest_snapshot(exports: DataFrame) -> DataFrame:

@@ -86,19 +86,40 @@ def yoy_active(df: DataFrame | None = None):
 
 
 STAT_SUMS = ["ad_spend", "ad_signups", "new_paid", "total_signups", "new_revenue",
-             "naver_spend", "google_spend"]
+             "naver_spend", "google_spend", "cum_new_revenue"]
 
 
-def month_stats(rows: DataFrame, unit: Sequence[str] = WORKBOOK) -> DataFrame:
+def month_stats(ledger: DataFrame, unit: Sequence[str] = WORKBOOK) -> DataFrame:
     """One row per scope, year and month label with the partial aggregates the
-    KPIs need: sums, ROAS sum and count, the month's greatest cumulative
-    revenue, and both activity flags."""
-    return rows.groupBy(*unit, "is_portfolio", "service", "year", "month").agg(
-        F.max("month_num").alias("month_num"),
+    KPIs need: sums, ROAS sum and row count, the month's closing cumulative
+    revenue (``cum_last``) and both activity flags.
+
+    Service and portfolio stats come from one grouping-sets aggregation over
+    the ledger lines, so the ledger is read and shuffled once.  The portfolio
+    has one view row per month: its ROAS is the month's mean, its closing
+    revenue the month's sum and its activity is tested on the sums.
+    """
+    keys = [*unit, "year", "month"]
+    agg = ledger.groupingSets([[*keys, "service"], keys], *keys, "service").agg(
         *[F.sum(c).alias(c) for c in STAT_SUMS],
-        F.sum("roas").alias("roas_sum"),
-        F.count(F.lit(1)).alias("rows"),
-        F.max("cum_new_revenue").alias("cum_last"),
-        F.bool_or(kpi_active()).alias("kpi_active"),
-        F.bool_or(yoy_active()).alias("yoy_active"),
+        F.sum("roas").alias("roas_total"),
+        F.count(F.lit(1)).alias("lines"),
+        F.max("cum_new_revenue").alias("cum_max"),
+        F.bool_or(kpi_active()).alias("any_kpi"),
+        F.bool_or(yoy_active()).alias("any_yoy"),
+        F.grouping("service").alias("g"),
+    )
+    portfolio = F.col("g") == 1
+    return agg.select(
+        *unit,
+        portfolio.alias("is_portfolio"),
+        F.when(~portfolio, F.col("service")).alias("service"),
+        "year", "month",
+        *STAT_SUMS,
+        F.when(portfolio, F.col("roas_total") / F.col("lines")).otherwise(F.col("roas_total")).alias("roas_sum"),
+        F.when(portfolio, F.lit(1).cast("long")).otherwise(F.col("lines")).alias("rows"),
+        F.when(portfolio, F.col("cum_new_revenue")).otherwise(F.col("cum_max")).alias("cum_last"),
+        F.when(portfolio, kpi_active()).otherwise(F.col("any_kpi")).alias("kpi_active"),
+        F.when(portfolio, yoy_active()).otherwise(F.col("any_yoy")).alias("yoy_active"),
+        cells.month_ordinal(F.col("month")).alias("month_num"),
     )

@@ -44,7 +44,7 @@ def refresh(spark: SparkSession, workbooks: DataFrame, exports: DataFrame, rows:
     write(views.portfolio_monthly(current), "portfolio_monthly")
     write(views.service_monthly(current), "service_monthly")
     scope_rows = write(views.scope_rows(current), "_scope_rows")
-    stats = write(views.month_stats(scope_rows), "_month_stats")
+    stats = write(views.month_stats(current), "_month_stats")
     cards = write(kpis.scorecard(stats, workbooks), "scorecard")
     write(series.channel_spend_share(stats), "channel_spend_share")
     write(series.monthly_channel_share(stats), "monthly_channel_share")

@@ -19,7 +19,7 @@ def _scope(row) -> str:
 def golden(spark):
     wb, ex, rows = golden_tables(spark)
     cur = ledger.current_ledger(rows, ex)
-    stats = views.month_stats(views.scope_rows(cur))
+    stats = views.month_stats(cur)
     return wb, ex, rows, cur, stats
 
 
@@ -87,14 +87,14 @@ def test_channel_share(golden):
 def test_idle_row_in_active_month_counts(spark):
     blank = {"year": "2025", "month": "1월", "service": "B"}
     wb, ex, rows = golden_tables(spark, extra_lines=[blank])
-    stats = views.month_stats(views.scope_rows(ledger.current_ledger(rows, ex)))
+    stats = views.month_stats(ledger.current_ledger(rows, ex))
     b = kpis.year_kpis(stats).where((F.col("service") == "B") & (F.col("year") == "2025")).first()
     assert b["roas"] == pytest.approx(33.3333, abs=1e-4)
 
 
 def test_single_mode_cards(spark):
     wb, ex, rows = golden_tables(spark, compare_year=None, report_year=2025)
-    stats = views.month_stats(views.scope_rows(ledger.current_ledger(rows, ex)))
+    stats = views.month_stats(ledger.current_ledger(rows, ex))
     cards = kpis.scorecard(stats, wb).collect()
     assert {r["mode"] for r in cards} == {"single"}
     assert {_scope(r) for r in cards} == {"A", "B", "D", "ALL"}
@@ -103,7 +103,7 @@ def test_single_mode_cards(spark):
 
 def test_tab_scorecard_and_no_data_tabs(spark):
     wb, ex, rows = golden_tables(spark, compare_year=None, report_year=2025)
-    stats = views.month_stats(views.scope_rows(ledger.current_ledger(rows, ex)))
+    stats = views.month_stats(ledger.current_ledger(rows, ex))
     tabbed = kpis.tab_scorecard(kpis.scorecard(stats, wb), wb).collect()
     assert {_scope(r) for r in tabbed} == {"A", "B", "ALL"}  # D has no tab, C no 2025 rows
     missing = kpis.no_data_tabs(stats, wb).collect()
