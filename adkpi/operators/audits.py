@@ -78,7 +78,7 @@ def coercion_audit(rows: DataFrame, exports: DataFrame) -> DataFrame:
     Counts are summed per export first (map-side partial aggregation), and
     only the per-export totals are unpivoted.
     """
-    per_export = distinct_lines(rows).groupBy("export_id").agg(
+    per_export = distinct_lines(rows, MEASURES).groupBy("export_id").agg(
         *[F.sum(_zeroed(c)).alias(c) for c in MEASURES]
     )
     long = per_export.select(
@@ -93,7 +93,7 @@ def coercion_audit(rows: DataFrame, exports: DataFrame) -> DataFrame:
 
 def period_labels(rows: DataFrame) -> DataFrame:
     """Every raw (year, month) label pair with what cleaning makes of it."""
-    pairs = distinct_lines(rows).groupBy(
+    pairs = distinct_lines(rows, ["year", "month"]).groupBy(
         F.col("year").alias("raw_year"), F.col("month").alias("raw_month")
     ).agg(F.count(F.lit(1)).alias("lines"))
     month = cells.key_text(F.col("raw_month"))
@@ -108,7 +108,7 @@ def period_labels(rows: DataFrame) -> DataFrame:
 
 def roas_audit(rows: DataFrame) -> DataFrame:
     """How each typed ROAS cell was read: kept, scaled from a multiple, or unreadable."""
-    return distinct_lines(rows).where(F.col("roas").isNotNull()).select(
+    return distinct_lines(rows, ["roas"]).where(F.col("roas").isNotNull()).select(
         "export_id", "row_no", F.col("roas").alias("raw"),
         cells.roas(F.col("roas")).alias("roas"),
         cells.roas_rule(F.col("roas")).alias("rule"),
