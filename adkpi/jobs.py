@@ -300,3 +300,8 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, tables.workbooks(spark, data_dir), tables.sheet_exports(spark, data_dir),
         tables.sheet_rows(spark, data_dir), root,
     )
+
+
+def roas_weighting_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plain-mean card ROAS against spend-weighted and revenue-based ROAS."""
+    return kpis.roas_weighting_gap(_stats(spark, data_dir))

@@ -73,6 +73,34 @@ def year_kpis(stats: DataFrame, unit: Sequence[str] = WORKBOOK) -> DataFrame:
     )
 
 
+def roas_weighting_gap(stats: DataFrame, unit: Sequence[str] = WORKBOOK) -> DataFrame:
+    """The card's plain mean ROAS next to two weighted readings over the same
+    kept months: ROAS weighted by each line's ad spend, and 100 * new revenue
+    / ad spend.  Both are null when the kept spend is not above 0.
+
+    A month with little spend moves the plain mean as much as a month with a
+    large budget; the gap shows how far the card is from a spend-weighted view.
+    """
+    keys = [*_scope(unit), "year"]
+
+    def kept(c: str) -> Column:
+        return F.sum(F.when(F.col("kpi_active") | ~F.col("any_active"), F.col(c)))
+
+    w = Window.partitionBy(*keys)
+    flagged = stats.withColumn("any_active", F.bool_or("kpi_active").over(w))
+    agg = flagged.groupBy(*keys).agg(
+        kept("ad_spend").alias("spend"), kept("roas_sum").alias("roas_sum"), kept("rows").alias("rows"),
+        kept("roas_spend").alias("roas_spend"), kept("new_revenue").alias("new_revenue"),
+    )
+    spend = F.col("spend")
+    return agg.select(
+        *keys, "spend",
+        (F.col("roas_sum") / F.col("rows")).alias("card_roas"),
+        F.when(spend > 0, F.col("roas_spend") / spend).alias("weighted_roas"),
+        F.when(spend > 0, F.col("new_revenue") * 100 / spend).alias("revenue_roas"),
+    )
+
+
 def kept_months(stats: DataFrame, unit: Sequence[str] = WORKBOOK) -> DataFrame:
     """Months whose rows year_kpis keeps, with ``fallback`` true when the
     scope-year has no active month and all of its rows are kept."""

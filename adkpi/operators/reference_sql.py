@@ -573,3 +573,22 @@ QUERIES.update({
     "monthly_channel_share": MONTHLY_CHANNEL_SHARE,
     "monthly_yoy_deltas": MONTHLY_YOY_DELTAS,
 })
+
+ROAS_WEIGHTING_GAP = f"""WITH {BASE},
+lw AS (SELECT workbook_id, year, month, sum(roas * ad_spend) AS rs FROM cur GROUP BY ALL),
+sw AS (SELECT workbook_id, service, year, month, sum(roas * ad_spend) AS rs FROM cur GROUP BY ALL),
+kept AS (
+  SELECT vk.*, CASE WHEN vk.is_portfolio THEN lw.rs ELSE sw.rs END AS month_rs,
+         row_number() OVER (PARTITION BY vk.workbook_id, vk.is_portfolio, vk.service, vk.year, vk.month ORDER BY vk.row_no) AS k
+  FROM vk
+  LEFT JOIN lw ON vk.is_portfolio AND lw.workbook_id = vk.workbook_id AND lw.year = vk.year AND lw.month = vk.month
+  LEFT JOIN sw ON NOT vk.is_portfolio AND sw.workbook_id = vk.workbook_id AND sw.service = vk.service
+       AND sw.year = vk.year AND sw.month = vk.month
+  WHERE vk.kpi_active OR NOT vk.year_active
+)
+SELECT workbook_id, is_portfolio, service, year, sum(ad_spend) AS spend, avg(roas) AS card_roas,
+       CASE WHEN sum(ad_spend) > 0 THEN sum(month_rs) FILTER (WHERE k = 1) / sum(ad_spend) END AS weighted_roas,
+       CASE WHEN sum(ad_spend) > 0 THEN sum(new_revenue) * 100 / sum(ad_spend) END AS revenue_roas
+FROM kept GROUP BY ALL"""
+
+QUERIES["roas_weighting_gap"] = ROAS_WEIGHTING_GAP

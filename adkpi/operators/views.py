@@ -103,6 +103,7 @@ def month_stats(ledger: DataFrame, unit: Sequence[str] = WORKBOOK) -> DataFrame:
     agg = ledger.groupingSets([[*keys, "service"], keys], *keys, "service").agg(
         *[F.sum(c).alias(c) for c in STAT_SUMS],
         F.sum("roas").alias("roas_total"),
+        F.sum(F.col("roas") * F.col("ad_spend")).alias("roas_spend"),
         F.count(F.lit(1)).alias("lines"),
         F.max("cum_new_revenue").alias("cum_max"),
         F.bool_or(kpi_active()).alias("any_kpi"),
@@ -118,6 +119,7 @@ def month_stats(ledger: DataFrame, unit: Sequence[str] = WORKBOOK) -> DataFrame:
         *STAT_SUMS,
         F.when(portfolio, F.col("roas_total") / F.col("lines")).otherwise(F.col("roas_total")).alias("roas_sum"),
         F.when(portfolio, F.lit(1).cast("long")).otherwise(F.col("lines")).alias("rows"),
+        "roas_spend",
         F.when(portfolio, F.col("cum_new_revenue")).otherwise(F.col("cum_max")).alias("cum_last"),
         F.when(portfolio, kpi_active()).otherwise(F.col("any_kpi")).alias("kpi_active"),
         F.when(portfolio, yoy_active()).otherwise(F.col("any_yoy")).alias("yoy_active"),

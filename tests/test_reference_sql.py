@@ -48,6 +48,7 @@ KEYS = {
     "chronological_view": ["workbook_id", "is_portfolio", "service", "position"],
     "monthly_channel_share": ["workbook_id", "is_portfolio", "service", "year", "month", "channel"],
     "monthly_yoy_deltas": ["workbook_id", "is_portfolio", "service", "month", "metric"],
+    "roas_weighting_gap": ["workbook_id", "is_portfolio", "service", "year"],
 }
 for _s in ("yoy_spend_series", "yoy_funnel_series", "yoy_cum_revenue_series", "yoy_cpa_series",
            "yoy_channel_cpa_series", "funnel_series", "revenue_series", "cpa_series"):
