@@ -10,9 +10,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Any Unicode white space: tab, line breaks, U+0085 and every Z category
-# character (U+0020, U+00A0, U+3000, ...).
+# character (U+0020, U+00A0, U+3000, ...), as a regex class.
 WHITESPACE = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
-_OUTER_WS = rf"^{WHITESPACE}+|{WHITESPACE}+$"
+
+# The same characters listed one by one, in code point order: the five
+# ASCII controls tab to carriage return, U+0020, U+0085, U+00A0, U+1680,
+# U+2000 to U+200A, U+2028, U+2029, U+202F, U+205F and U+3000.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+# Characters a readable number can contain besides inf / infinity.
+_NUMBER_CHARS = "0123456789+-.eE"
+_INFINITIES = ["inf", "+inf", "-inf", "infinity", "+infinity", "-infinity"]
 
 # A readable number: optional sign, ASCII digits with an optional point and
 # exponent, or inf / infinity in any case.  Text Spark would also accept,
@@ -23,19 +35,34 @@ ROAS_MULTIPLE_MAX = 10.0
 
 
 def strip_ws(c: Column) -> Column:
-    """Remove outer white space of any kind (``trim`` only removes U+0020)."""
-    return F.regexp_replace(c, _OUTER_WS, "")
+    """Remove outer white space of any kind (``trim`` only removes U+0020).
+
+    ``btrim`` works on code points, without a regex or a Java string per cell.
+    """
+    return F.btrim(c, F.lit(WHITESPACE_CHARS))
+
+
+def _number_of_trimmed(t: Column) -> Column:
+    """The value of trimmed text that ``READABLE`` accepts, else null.
+
+    Without a regex: text made only of sign, digit, point and exponent
+    characters is readable exactly when Spark's double cast accepts it (its
+    grammar for those characters is the pattern); other text only as inf or
+    infinity.  The cast runs once and lower-casing only for non-numeric text.
+    """
+    v = t.try_cast("double")
+    return F.when(F.translate(t, _NUMBER_CHARS, "") == "", v).when(F.lower(t).isin(_INFINITIES), v)
 
 
 def is_readable(text: Column) -> Column:
     """True when the trimmed text is a readable number (null stays null)."""
-    return strip_ws(text).rlike(READABLE)
+    t = strip_ws(text)
+    return F.when(t.isNotNull(), _number_of_trimmed(t).isNotNull())
 
 
 def read_number(text: Column) -> Column:
     """The double a readable cell holds, else null."""
-    t = strip_ws(text)
-    return F.when(t.rlike(READABLE), t.try_cast("double"))
+    return _number_of_trimmed(strip_ws(text))
 
 
 def measure(text: Column) -> Column:
@@ -76,7 +103,8 @@ def key_text(text: Column) -> Column:
 
 def year_label(text: Column) -> Column:
     """Year label: trimmed, then one trailing '.0' removed ('2025.0' -> '2025')."""
-    return F.regexp_replace(key_text(text), r"\.0$", "")
+    t = key_text(text)
+    return F.when(t.endswith(".0"), t.substr(F.lit(1), F.length(t) - 2)).otherwise(t)
 
 
 def month_ordinal(month: Column) -> Column:

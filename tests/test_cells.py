@@ -74,3 +74,19 @@ def test_card_display(spark):
                                "m string, v double")
     got = [r[0] for r in df.select(labels.kpi_display(F.col("m"), F.col("v"))).collect()]
     assert got == ["1,234원", "35명", "1234.6%", "2,500,000원"]
+
+
+def test_readable_equals_pattern(spark):
+    """The regex-free number check accepts exactly what the pattern accepts."""
+    import random
+    import re
+
+    rnd = random.Random(11)
+    alphabet = "0123456789+-.eE iInNfFtyd,%x\t　"
+    samples = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 7))) for _ in range(3000)]
+    samples += ["inf", "-Infinity", "+INF", "1.", ".5", "1e5", "1e", "e5", "+", ".", "1.2.3", "0x1p3", "1f", "NaN"]
+    pattern = re.compile(cells.READABLE.replace("(?i:inf|infinity)", "(?:[iI][nN][fF]|[iI][nN][fF][iI][nN][iI][tT][yY])"))
+    ws = "".join(cells.WHITESPACE_CHARS)
+    got = _one(spark, cells.read_number, samples)
+    for text, value in zip(samples, got):
+        assert (value is not None) == bool(pattern.fullmatch(text.strip(ws))), repr(text)
