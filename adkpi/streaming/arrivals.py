@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from ..operators import exports as export_ops
 from ..schema import SHEET_EXPORTS_SCHEMA
 from .ledger_sync import EXPORT_FIELDS
-from .store import LandingStore, WorkbookVersions
+from .store import BatchLog, LandingStore, WorkbookVersions
 
 _EXPORTS = T.StructType([f for f in SHEET_EXPORTS_SCHEMA.fields if f.name in EXPORT_FIELDS])
 COUNTS_SCHEMA = T.StructType([
@@ -46,8 +46,9 @@ class ArrivalCounts:
     def __init__(self, spark: SparkSession, exports_landing: str, state: str, files_per_batch: int = 1):
         self.spark, self.exports_landing, self.state = spark, exports_landing, state
         self.files_per_batch = files_per_batch
-        self.landed = LandingStore(spark, f"{state}/landed_exports", _EXPORTS, "workbook_id")
-        self.counts = WorkbookVersions(spark, f"{state}/counts", COUNTS_SCHEMA)
+        self.log = BatchLog(spark, f"{state}/store")
+        self.landed = LandingStore(self.log, "landed_exports", _EXPORTS, "workbook_id")
+        self.counts = WorkbookVersions(self.log, "counts", COUNTS_SCHEMA)
         self._batches = 0
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
