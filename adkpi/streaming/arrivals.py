@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from ..operators import exports as export_ops
 from ..schema import SHEET_EXPORTS_SCHEMA
 from .ledger_sync import EXPORT_FIELDS
+from .runner import BatchRunner
 from .store import BatchLog, LandingStore, WorkbookVersions
 
 _EXPORTS = T.StructType([f for f in SHEET_EXPORTS_SCHEMA.fields if f.name in EXPORT_FIELDS])
@@ -49,7 +50,7 @@ class ArrivalCounts:
         self.log = BatchLog(spark, f"{state}/store")
         self.landed = LandingStore(self.log, "landed_exports", _EXPORTS, "workbook_id")
         self.counts = WorkbookVersions(self.log, "counts", COUNTS_SCHEMA)
-        self._batches = 0
+        self._runner = BatchRunner(self.handle)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.select(*EXPORT_FIELDS).persist()
@@ -59,29 +60,16 @@ class ArrivalCounts:
             self.counts.write(batch_id, touched, day_counts(self.landed.read(touched)))
         finally:
             batch.unpersist()
-        self._batches += 1
-
-    def run(self, max_batches: int | None = None, timeout_s: float = 600.0) -> None:
-        import time
 
+    def run(self, max_batches: int | None = None) -> None:
+        """Process landed export records; with ``max_batches``, pause after
+        that many micro-batches (the next run resumes from the checkpoint)."""
         stream = (
             self.spark.readStream.schema(SHEET_EXPORTS_SCHEMA)
             .option("maxFilesPerTrigger", str(self.files_per_batch))
             .option("recursiveFileLookup", "true").parquet(self.exports_landing)
         )
-        query = (
-            stream.writeStream.foreachBatch(self.handle)
-            .option("checkpointLocation", f"{self.state}/_checkpoint")
-            .trigger(availableNow=True).start()
-        )
-        if max_batches is None:
-            query.awaitTermination(timeout_s)
-            query.stop()
-            return
-        start, deadline = self._batches, time.time() + timeout_s
-        while query.isActive and self._batches - start < max_batches and time.time() < deadline:
-            time.sleep(0.2)
-        query.stop()
+        self._runner.run(stream, f"{self.state}/_checkpoint", max_batches)
 
     def current(self) -> DataFrame:
         return self.counts.read()
