@@ -5,9 +5,12 @@ and returns the query's result as a DataFrame, without running an action.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators import audits, benchmarks, exports, history, kpis, ledger, periods, series, views
+from .plans import dashboard, storage
 from .sources import tables
 
 
@@ -290,10 +293,6 @@ def approx_active_services(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole dashboard job into the session's shared work folder and
     return the per-workbook refresh summary."""
-    import hashlib
-
-    from .plans import dashboard, storage
-
     tag = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
     root = f"{storage.work_dir(spark).rstrip('/')}/dashboard-{tag}"
     return dashboard.refresh(

@@ -72,7 +72,7 @@ def scope_rows(ledger: DataFrame, unit: Sequence[str] = WORKBOOK) -> DataFrame:
     return portfolio.select(*cols).unionByName(services.select(*cols))
 
 
-def kpi_active(df: DataFrame | None = None):
+def kpi_active():
     """Single-year activity: spend, cumulative or new revenue, or ad sign-ups."""
     return (
         (F.col("ad_spend") > 0) | (F.col("cum_new_revenue") > 0)
@@ -80,7 +80,7 @@ def kpi_active(df: DataFrame | None = None):
     )
 
 
-def yoy_active(df: DataFrame | None = None):
+def yoy_active():
     """Year-over-year activity: spend, total sign-ups or new revenue."""
     return (F.col("ad_spend") > 0) | (F.col("total_signups") > 0) | (F.col("new_revenue") > 0)
 
