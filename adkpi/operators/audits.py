@@ -194,13 +194,19 @@ def unreadable_periods(ledger: DataFrame) -> DataFrame:
 
 def cum_revenue_check(ledger: DataFrame) -> DataFrame:
     """Lines whose hand-kept cumulative new revenue is off the running sum of
-    new revenue (same workbook, service and year, months up to the line's)."""
-    w = Window.partitionBy("workbook_id", "service", "year").orderBy("month_num").rangeBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
+    new revenue (same workbook, service and year, months up to the line's).
+
+    New revenue is first summed per month ordinal, so the running sum is a
+    window over at most twelve rows per service-year, however many lines a
+    sheet holds, and joined back to the lines.
+    """
+    keys = ["workbook_id", "service", "year"]
+    lines = ledger.where(F.col("month_num").between(1, 12))
+    monthly = lines.groupBy(*keys, "month_num").agg(F.sum("new_revenue").alias("m"))
+    w = Window.partitionBy(*keys).orderBy("month_num").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = monthly.select(*keys, "month_num", F.sum("m").over(w).alias("expected"))
     return (
-        ledger.where(F.col("month_num").between(1, 12))
-        .withColumn("expected", F.sum("new_revenue").over(w))
+        lines.join(running, [*keys, "month_num"])
         .where(F.abs(F.col("cum_new_revenue") - F.col("expected")) > 0.5)
         .select("workbook_id", "row_no", "year", "month", "month_num", "service",
                 F.col("cum_new_revenue").alias("supplied"), "expected")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .kpis import _scope, comparison_frame, kept_months
-from .views import WORKBOOK
+from .views import WORKBOOK, scope_key
 
 
 def active_months(stats: DataFrame, unit: Sequence[str] = WORKBOOK) -> DataFrame:
@@ -47,9 +47,21 @@ def _attach(rows: DataFrame, months: DataFrame, keys: Sequence[str]) -> DataFram
 
 def chronological_view(rows: DataFrame, unit: Sequence[str] = WORKBOOK) -> DataFrame:
     """Both monthly views in report order with an explicit 1-based position:
-    year text, then month ordinal, then month label, then row_no."""
-    w = Window.partitionBy(*_scope(unit)).orderBy("year", "month_num", "month", "row_no")
-    return rows.select(
+    year text, then month ordinal, then month label, then row_no.
+
+    Positions are the rows before a row's month (a running count over the
+    scope's month groups, one row per month) plus its rank within the month,
+    so no task has to order all of a scope's rows.
+    """
+    month = ["year", "month_num", "month"]
+    keyed = rows.select("*", *scope_key(unit)[len(unit) + 1:])
+    group = [*unit, "is_portfolio", "_svc", *month]
+    sizes = keyed.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy(*unit, "is_portfolio", "_svc").orderBy(*month).rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = sizes.select(*group, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    ranked = keyed.withColumn("k", F.row_number().over(Window.partitionBy(*group).orderBy("row_no")))
+    return ranked.join(offsets, group).select(
         *_scope(unit), "year", "month", "month_num", "row_no",
-        F.row_number().over(w).alias("position"),
+        (F.col("offset") + F.col("k")).cast("int").alias("position"),
     )

@@ -23,6 +23,12 @@ WORKBOOK = ("workbook_id",)
 VIEW_MEASURES = MEASURES  # same 18 columns and order as the ledger
 
 
+def scope_key(unit: Sequence[str] = WORKBOOK) -> list:
+    """Scope columns with the portfolio's null service replaced, so scopes can
+    be equi-join keys (is_portfolio keeps a service named '' apart)."""
+    return [*unit, "is_portfolio", F.coalesce(F.col("service"), F.lit("")).alias("_svc")]
+
+
 def service_monthly(ledger: DataFrame, unit: Sequence[str] = WORKBOOK) -> DataFrame:
     """One row per ledger line; CPAs recomputed (hand-typed ones overwritten),
     0 when the denominator is 0 or the quotient is not finite."""
