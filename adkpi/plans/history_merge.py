@@ -5,7 +5,8 @@ copies.  Upserting by that key is therefore insert-if-absent, which needs
 no rewrite of stored data: each merge appends only keys the table lacks.
 A rerun, a file delivered twice or a resumed run after a failure appends
 nothing twice, and no line is ever deleted.  The table is partitioned by
-the export's UTC day, so a merge only reads the days its lines belong to.
+the export's UTC month, so a merge only reads the months its lines belong
+to, and of those only the two key columns.
 """
 
 from __future__ import annotations
@@ -17,11 +18,11 @@ from ..operators.ledger import EXPORT_KEY, clean_ledger
 from ..schema import LEDGER_COLUMNS
 from . import storage
 
-DAY = "export_day"
+MONTH = "export_month"
 
 
 class ExportHistory:
-    """The history table at ``path`` (Parquet, partitioned by export day)."""
+    """The history table at ``path`` (Parquet, partitioned by export month)."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -35,15 +36,22 @@ class ExportHistory:
     def merge(self, rows: DataFrame, exports: DataFrame) -> None:
         """Clean ``rows`` (raw sheet lines) and append the keys not yet stored."""
         utc_day = F.date_from_unix_date(F.floor(F.unix_micros("exported_at") / F.lit(86_400_000_000)).cast("int"))
-        fresh = clean_ledger(rows, exports).withColumn(DAY, utc_day)
-        stored = self._stored()
-        if stored is not None:
-            days = [r[0] for r in fresh.select(DAY).distinct().collect()]
-            if not days:
-                return
-            known = stored.where(F.col(DAY).isin(days)).select(*EXPORT_KEY)
-            fresh = fresh.join(known, EXPORT_KEY, "left_anti")
-        fresh.select(*LEDGER_COLUMNS, DAY).write.mode("append").partitionBy(DAY).parquet(self.path)
+        cleaned = clean_ledger(rows, exports).withColumn(MONTH, F.date_format(utc_day, "yyyy-MM"))
+        # The cleaned batch is used twice (its months, then the write): keep it.
+        cleaned.persist()
+        try:
+            new = cleaned
+            stored = self._stored()
+            if stored is not None:
+                months = [r[0] for r in cleaned.select(MONTH).distinct().collect()]
+                if not months:
+                    return
+                known = stored.where(F.col(MONTH).isin(months)).select(*EXPORT_KEY)
+                new = cleaned.join(known, EXPORT_KEY, "left_anti")
+            (new.select(*LEDGER_COLUMNS, MONTH).sortWithinPartitions(MONTH)
+             .write.mode("append").partitionBy(MONTH).parquet(self.path))
+        finally:
+            cleaned.unpersist()
 
     def read(self) -> DataFrame:
         """The merged lines, in clean_ledger's columns."""
