@@ -18,7 +18,8 @@ from ..schema import KPI_METRICS, SCOPE
 from .views import WORKBOOK
 
 
-def _scope(unit: Sequence[str]) -> list[str]:
+def scope_columns(unit: Sequence[str]) -> list[str]:
+    """Key columns of a scope: the snapshot unit, is_portfolio and service."""
     return [*unit, "is_portfolio", "service"]
 
 
@@ -60,7 +61,7 @@ def _kpis(tag: str, zero_if_empty: bool = False) -> dict[str, Column]:
 def year_kpis(stats: DataFrame, unit: Sequence[str] = WORKBOOK) -> DataFrame:
     """One row per scope and year: KPIs over the year's active months (every
     row of such a month), or over all its rows when no month is active."""
-    keys = [*_scope(unit), "year"]
+    keys = [*scope_columns(unit), "year"]
     agg = stats.groupBy(*keys).agg(
         F.bool_or("kpi_active").alias("any_active"),
         *_partials(F.col("kpi_active"), "a_"),
@@ -81,30 +82,30 @@ def roas_weighting_gap(stats: DataFrame, unit: Sequence[str] = WORKBOOK) -> Data
     A month with little spend moves the plain mean as much as a month with a
     large budget; the gap shows how far the card is from a spend-weighted view.
     """
-    keys = [*_scope(unit), "year"]
+    keys = [*scope_columns(unit), "year"]
+    sums = ["ad_spend", "roas_sum", "rows", "roas_spend", "new_revenue"]
+    agg = stats.groupBy(*keys).agg(
+        F.bool_or("kpi_active").alias("any_active"),
+        *[F.sum(F.when(F.col("kpi_active"), F.col(c))).alias(f"a_{c}") for c in sums],
+        *[F.sum(c).alias(f"t_{c}") for c in sums],
+    )
 
     def kept(c: str) -> Column:
-        return F.sum(F.when(F.col("kpi_active") | ~F.col("any_active"), F.col(c)))
+        return F.when(F.col("any_active"), F.col(f"a_{c}")).otherwise(F.col(f"t_{c}"))
 
-    w = Window.partitionBy(*keys)
-    flagged = stats.withColumn("any_active", F.bool_or("kpi_active").over(w))
-    agg = flagged.groupBy(*keys).agg(
-        kept("ad_spend").alias("spend"), kept("roas_sum").alias("roas_sum"), kept("rows").alias("rows"),
-        kept("roas_spend").alias("roas_spend"), kept("new_revenue").alias("new_revenue"),
-    )
-    spend = F.col("spend")
+    spend = kept("ad_spend")
     return agg.select(
-        *keys, "spend",
-        (F.col("roas_sum") / F.col("rows")).alias("card_roas"),
-        F.when(spend > 0, F.col("roas_spend") / spend).alias("weighted_roas"),
-        F.when(spend > 0, F.col("new_revenue") * 100 / spend).alias("revenue_roas"),
+        *keys, spend.alias("spend"),
+        (kept("roas_sum") / kept("rows")).alias("card_roas"),
+        F.when(spend > 0, kept("roas_spend") / spend).alias("weighted_roas"),
+        F.when(spend > 0, kept("new_revenue") * 100 / spend).alias("revenue_roas"),
     )
 
 
 def kept_months(stats: DataFrame, unit: Sequence[str] = WORKBOOK) -> DataFrame:
     """Months whose rows year_kpis keeps, with ``fallback`` true when the
     scope-year has no active month and all of its rows are kept."""
-    w = Window.partitionBy(*_scope(unit), "year")
+    w = Window.partitionBy(*scope_columns(unit), "year")
     return (
         stats.withColumn("fallback", ~F.bool_or("kpi_active").over(w))
         .where(F.col("kpi_active") | F.col("fallback"))
@@ -160,7 +161,7 @@ def _choose_months(tagged: DataFrame, unit: Sequence[str]) -> DataFrame:
     year-Y labels, or all of them if none is.  Both windows share the
     partitioning on (scope, Y), so they cost one shuffle.
     """
-    scope = _scope(unit)
+    scope = scope_columns(unit)
     ws = Window.partitionBy(*scope, "Y")
     wm = Window.partitionBy(*scope, "Y", "month")
     active = F.when(F.col("single"), F.col("kpi_active")).otherwise(F.col("yoy_active"))
@@ -179,7 +180,7 @@ def comparison_frame(stats: DataFrame, workbooks: DataFrame, unit: Sequence[str]
 def comparison_months(stats: DataFrame, workbooks: DataFrame, unit: Sequence[str] = WORKBOOK) -> DataFrame:
     """Per scope the report-year month labels used for both compared years."""
     frame = comparison_frame(stats, workbooks, unit)
-    return frame.where("is_cur").select(*_scope(unit), "month", "fallback")
+    return frame.where("is_cur").select(*scope_columns(unit), "month", "fallback")
 
 
 def _pair_kpis(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -201,20 +202,20 @@ def _pair_kpis(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _yoy(stats: DataFrame, workbooks: DataFrame, unit: Sequence[str]) -> DataFrame:
-    return _pair_kpis(comparison_frame(stats, workbooks, unit), [*_scope(unit), "Y"])
+    return _pair_kpis(comparison_frame(stats, workbooks, unit), [*scope_columns(unit), "Y"])
 
 
 def yoy_kpis(stats: DataFrame, workbooks: DataFrame, unit: Sequence[str] = WORKBOOK) -> DataFrame:
     """Seven rows per scope with a report-year row: KPIs over the comparison
     months of the report year and of the compare year."""
     return _yoy(stats, workbooks, unit).select(
-        *_scope(unit), "metric", "current", "prior", "diff", "pct_change"
+        *scope_columns(unit), "metric", "current", "prior", "diff", "pct_change"
     )
 
 
 def yoy_all_years(stats: DataFrame, unit: Sequence[str] = WORKBOOK) -> DataFrame:
     """YoY of every four-digit year a scope has against the year before."""
-    scope = _scope(unit)
+    scope = scope_columns(unit)
     frame = _choose_months(_tag_all_years(stats), unit)
     return _pair_kpis(frame, [*scope, "Y"]).select(
         *scope, F.col("Y").alias("year"), "metric", "current", "prior", "diff", "pct_change"
@@ -229,7 +230,7 @@ def scorecard(stats: DataFrame, workbooks: DataFrame, unit: Sequence[str] = WORK
     no comparison columns.  ``display`` is the card's value text.  Both
     modes run through one month choice and one aggregation.
     """
-    scope = _scope(unit)
+    scope = scope_columns(unit)
     frame = _choose_months(_tag_configured(stats, workbooks, yoy_only=False), unit)
     pairs = _pair_kpis(frame, [*scope, "Y", "single"])
     single = F.col("single")

@@ -7,33 +7,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .kpis import _scope, comparison_frame, kept_months
+from .kpis import scope_columns, comparison_frame, kept_months
 from .views import WORKBOOK, scope_key
 
 
 def active_months(stats: DataFrame, unit: Sequence[str] = WORKBOOK) -> DataFrame:
     """Per scope, year and month label: whether the month is active for the
     single-year KPIs and for the YoY comparison (the two tests differ)."""
-    return stats.select(*_scope(unit), "year", "month", "month_num", "kpi_active", "yoy_active")
+    return stats.select(*scope_columns(unit), "year", "month", "month_num", "kpi_active", "yoy_active")
 
 
 def kpi_basis_rows(rows: DataFrame, stats: DataFrame, unit: Sequence[str] = WORKBOOK) -> DataFrame:
     """The view rows each single-year KPI is computed from."""
-    keys = [*_scope(unit), "year", "month"]
+    keys = [*scope_columns(unit), "year", "month"]
     kept = kept_months(stats, unit).select(*keys, "fallback")
-    return _attach(rows, kept, keys).select(*_scope(unit), "year", "month", "row_no", "fallback")
+    return _attach(rows, kept, keys).select(*scope_columns(unit), "year", "month", "row_no", "fallback")
 
 
 def yoy_basis_rows(rows: DataFrame, stats: DataFrame, workbooks: DataFrame,
                    unit: Sequence[str] = WORKBOOK) -> DataFrame:
     """View rows of both compared years whose label is a comparison month."""
-    keys = [*_scope(unit), "year", "month"]
+    keys = [*scope_columns(unit), "year", "month"]
     months = comparison_frame(stats, workbooks, unit)
     role = F.explode(F.array_compact(F.array(
         F.when(F.col("is_cur"), F.lit("current")), F.when(F.col("is_pri"), F.lit("prior"))
     )))
     tagged = months.select(*keys, role.alias("role"))
-    return _attach(rows, tagged, keys).select(*_scope(unit), "role", "year", "month", "row_no")
+    return _attach(rows, tagged, keys).select(*scope_columns(unit), "role", "year", "month", "row_no")
 
 
 def _attach(rows: DataFrame, months: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -62,6 +62,6 @@ def chronological_view(rows: DataFrame, unit: Sequence[str] = WORKBOOK) -> DataF
     offsets = sizes.select(*group, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
     ranked = keyed.withColumn("k", F.row_number().over(Window.partitionBy(*group).orderBy("row_no")))
     return ranked.join(offsets, group).select(
-        *_scope(unit), "year", "month", "month_num", "row_no",
+        *scope_columns(unit), "year", "month", "month_num", "row_no",
         (F.col("offset") + F.col("k")).cast("int").alias("position"),
     )

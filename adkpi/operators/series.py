@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import ratios
 from ..schema import CHANNELS
-from .kpis import _scope, report_years
+from .kpis import scope_columns, report_years
 from .views import WORKBOOK, scope_key
 
 EOK = 100_000_000.0  # 억: money charts are drawn in units of 100 million won
@@ -23,7 +23,7 @@ EOK = 100_000_000.0  # 억: money charts are drawn in units of 100 million won
 def _long(rows: DataFrame, metrics: dict[str, Column], unit: Sequence[str]) -> DataFrame:
     values = F.array(*[F.struct(F.lit(m).alias("metric"), v.cast("double").alias("value"))
                        for m, v in metrics.items()])
-    return rows.select(*_scope(unit), "year", "month", "month_num", "row_no", F.inline(values))
+    return rows.select(*scope_columns(unit), "year", "month", "month_num", "row_no", F.inline(values))
 
 
 def yoy_rows(rows: DataFrame, workbooks: DataFrame, unit: Sequence[str] = WORKBOOK) -> DataFrame:
@@ -80,14 +80,14 @@ def _shares(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def channel_spend_share(stats: DataFrame, unit: Sequence[str] = WORKBOOK) -> DataFrame:
     """Each scope-year's Naver and Google spend over the whole year, as a
     percent of the two channels' sum (not of ad_spend)."""
-    keys = [*_scope(unit), "year"]
+    keys = [*scope_columns(unit), "year"]
     sums = stats.groupBy(*keys).agg(*[F.sum(s).alias(s) for _, s, _, _ in CHANNELS])
     return _shares(sums, keys)
 
 
 def monthly_channel_share(stats: DataFrame, unit: Sequence[str] = WORKBOOK) -> DataFrame:
     """The channel split of each scope's spend, month label by month label."""
-    return _shares(stats, [*_scope(unit), "year", "month"])
+    return _shares(stats, [*scope_columns(unit), "year", "month"])
 
 
 DELTA_METRICS = ["ad_spend", "ad_signups", "new_paid", "new_revenue"]
@@ -96,7 +96,7 @@ DELTA_METRICS = ["ad_spend", "ad_signups", "new_paid", "new_revenue"]
 def monthly_yoy_deltas(stats: DataFrame, workbooks: DataFrame, unit: Sequence[str] = WORKBOOK) -> DataFrame:
     """Each month label present in both compared years: current, prior and change."""
     years = report_years(workbooks, yoy_only=True)
-    keys = [*_scope(unit), "month"]
+    keys = [*scope_columns(unit), "month"]
     tagged = stats.join(years, "workbook_id").withColumn("is_cur", F.col("year") == F.col("Y")).withColumn(
         "is_pri", F.col("year") == F.col("P")
     ).where(F.col("is_cur") | F.col("is_pri"))
