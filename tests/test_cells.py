@@ -82,9 +82,10 @@ def test_readable_equals_pattern(spark):
     import re
 
     rnd = random.Random(11)
-    alphabet = "0123456789+-.eE iInNfFtyd,%x\t　"
-    samples = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 7))) for _ in range(3000)]
-    samples += ["inf", "-Infinity", "+INF", "1.", ".5", "1e5", "1e", "e5", "+", ".", "1.2.3", "0x1p3", "1f", "NaN"]
+    alphabet = "0123456789+-.eE iInNfFtydDaXxp,%\t　"
+    samples = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 7))) for _ in range(10000)]
+    samples += ["inf", "-Infinity", "+INF", "1.", ".5", "1e5", "1e", "e5", "+", ".", "1.2.3", "0x1p3", "1f", "NaN",
+                "1e999", "-1e999d", "Infinityd", "+NaN", "1.5D", "0X1P-2", "infinity ", " -inf", "1.e5", ".e5"]
     pattern = re.compile(cells.READABLE.replace("(?i:inf|infinity)", "(?:[iI][nN][fF]|[iI][nN][fF][iI][nN][iI][tT][yY])"))
     ws = "".join(cells.WHITESPACE_CHARS)
     got = _one(spark, cells.read_number, samples)
