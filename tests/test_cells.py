@@ -1,4 +1,7 @@
-"""Cell rules one value at a time: numbers, ROAS, labels, divisions and card texts."""
+"""Cell rules one value at a time: numbers, ROAS, labels, divisions and card texts.
+
+All cell texts below, the dirty ones included, are made up for the test.
+"""
 
 from __future__ import annotations
 
