@@ -44,8 +44,10 @@ def day_counts(exports: DataFrame) -> DataFrame:
 
 
 class ArrivalCounts:
-    def __init__(self, spark: SparkSession, exports_landing: str, state: str, files_per_batch: int = 1):
+    def __init__(self, spark: SparkSession, exports_landing: str, state: str, files_per_batch: int = 1,
+                 compact_every: int = 50):
         self.spark, self.exports_landing, self.state = spark, exports_landing, state
+        self.compact_every = compact_every
         self.files_per_batch = files_per_batch
         self.log = BatchLog(spark, f"{state}/store")
         self.landed = LandingStore(self.log, "landed_exports", _EXPORTS, "workbook_id")
@@ -58,6 +60,8 @@ class ArrivalCounts:
             self.landed.append(batch, batch_id)
             touched = batch.select("workbook_id").distinct()
             self.counts.write(batch_id, touched, day_counts(self.landed.read(touched)))
+            if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+                self.counts.compact(batch_id)
         finally:
             batch.unpersist()
 

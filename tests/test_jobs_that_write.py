@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from adkpi.operators import ledger
@@ -57,14 +58,16 @@ def test_history_merge_is_idempotent(spark):
     assert _key(got, ["export_id", "row_no", "ad_spend"]) == _key(want, ["export_id", "row_no", "ad_spend"])
 
 
-def test_sync_ignores_late_older_export_and_repeated_file(spark):
+@pytest.mark.parametrize("compact_every", [1, 50])
+def test_sync_ignores_late_older_export_and_repeated_file(spark, compact_every):
     wb, ex, rows = _two_snapshots(spark)
     land = tempfile.mkdtemp(prefix="land-")
     # Arrival order: the newer export first, then the older one late, then the newer again.
     for i, export_id in enumerate([11, 10, 11], start=1):
         ex.where(F.col("export_id") == export_id).coalesce(1).write.parquet(f"{land}/exports/{i:05d}")
         rows.where(F.col("export_id") == export_id).coalesce(1).write.parquet(f"{land}/rows/{i:05d}")
-    sync = ledger_sync.LedgerSync(spark, f"{land}/exports", f"{land}/rows", f"{land}/state")
+    sync = ledger_sync.LedgerSync(spark, f"{land}/exports", f"{land}/rows", f"{land}/state",
+                                  compact_every=compact_every)
     sync.run(max_batches=1)
     sync.run()
     got = sync.current()
