@@ -40,3 +40,19 @@ def test_clean_ledger_shuffles_once(spark, sf0001):
     plan = _plan(jobs.clean_ledger(spark, sf0001))
     exchanges = re.findall(r"\(\d+\) Exchange", plan)
     assert len(exchanges) == 1, exchanges
+
+
+@pytest.mark.parametrize("name,columns", [
+    ("period_labels", {"export_id", "row_no", "year", "month"}),
+    ("roas_audit", {"export_id", "row_no", "roas"}),
+    ("late_exports", {"export_id", "workbook_id", "exported_at", "received_at"}),
+    ("header_map", {"export_id", "header"}),
+])
+def test_scans_read_only_needed_columns(spark, sf0001, name, columns):
+    plan = _plan(getattr(jobs, name)(spark, sf0001))
+    schemas = re.findall(r"ReadSchema: struct<([^\n]*)>", plan)
+    assert schemas, plan
+    read = set()
+    for schema in schemas:
+        read |= {field.split(":")[0] for field in re.split(r",(?![^<]*>)", schema)}
+    assert read == columns, (name, read)
