@@ -35,6 +35,8 @@ from adkpi.llm.storage import checkpoint
 GATHER = 1 << 20
 #: Shingles in one block of a group that is compared in parts.
 BLOCK_SHINGLES = 1 << 17
+#: The filter lengthens a set's prefix by this part of its size.
+FILTER_SHARE = 8
 #: Shingle hashes keep 48 bits, so that a set is sorted together with its row in one 64-bit sort.
 _TOKEN = np.uint64(48)
 
@@ -76,7 +78,7 @@ class _Rule:
 
     def level(self, size):
         """Matches asked for in the filter; it never falls with the size."""
-        return np.maximum(1, size // 12)
+        return np.maximum(1, size // FILTER_SHARE)
 
     def similar(self, overlap, size, other):
         return 100 * overlap >= self.percent * (size + other - overlap)
@@ -114,7 +116,7 @@ def _prefixes(width: int, rule: _Rule):
     def settle(gathered: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         tokens, owner = (np.concatenate(c) for c in zip(*gathered))
         order, edges, shared = _shared(tokens, owner, np.zeros(len(tokens), int))
-        ask = order[~shared]
+        ask = np.sort(order[~shared])  # a text's rows stay together, which compresses well
         told = tokens[order[edges[:-1]]][shared[edges[:-1]]]
         ids, counts = _tally(owner[order[shared]])
         return pa.record_batch([
@@ -176,15 +178,20 @@ def _gather(start: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(start - ends + size, size)
 
 
-def local_links(node: np.ndarray, tokens: np.ndarray, first: np.ndarray, rule: _Rule) -> list[tuple[int, int]]:
-    """A spanning forest of the links among some sets, whose shingles come in their global order."""
+def local_links(node: np.ndarray, sizes: np.ndarray, tokens: np.ndarray, first: np.ndarray,
+                rule: _Rule) -> list[tuple[int, int]]:
+    """A spanning forest of the links among some sets.
+
+    ``sizes`` counts all shingles of each set; ``tokens`` has those that other
+    sets share, in the global order and behind the ones left out.
+    """
     order = np.argsort(tokens, kind="stable")
     edges = W.runs(tokens[order])
     holder = (np.searchsorted(first, order, side="right") - 1)
     length = np.diff(edges)
     token_id = np.empty(len(tokens), np.int64)
     token_id[order] = np.repeat(np.arange(len(length)), length)
-    sizes, group, links = np.diff(first), np.arange(len(node)), []
+    group, links = np.arange(len(node)), []
     for x in range(len(node)):
         n, ids = int(sizes[x]), token_id[first[x]: first[x + 1]]
         need, others = int(rule.need(n)), length[ids] - 1
@@ -192,9 +199,9 @@ def local_links(node: np.ndarray, tokens: np.ndarray, first: np.ndarray, rule: _
             continue
         # Sets with at least L matches are at most the matches divided by L; each costs a comparison.
         levels = np.unique(np.clip([1, n // 16, n // 6, n // 3], 1, need))
-        scanned = np.cumsum(others)[n - need + levels - 1]
+        scanned = np.cumsum(others)[len(ids) - need + levels - 1]
         level = int(levels[np.argmin(scanned + np.minimum(scanned / levels, len(node)) * n)])
-        cut = n - need + level
+        cut = len(ids) - need + level
         met = np.bincount(holder[_gather(edges[ids[:cut]], length[ids[:cut]])], minlength=len(node))
         near = np.flatnonzero((met >= level) & (sizes >= need) & (rule.need(sizes) <= n) & (group != group[x]))
         if not len(near):
@@ -210,12 +217,12 @@ def local_links(node: np.ndarray, tokens: np.ndarray, first: np.ndarray, rule: _
 def _links(rule: _Rule):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.whole_runs(batches):
-            block, node = (c.to_numpy(zero_copy_only=False) for c in batch.columns[:2])
+            block, node, size = (c.to_numpy(zero_copy_only=False) for c in batch.columns[:3])
             edges = W.runs(block)
             for a, b in zip(edges, edges[1:]):
-                tokens, row = W.list_values(batch.column(2).slice(a, b - a))
+                tokens, row = W.list_values(batch.column(3).slice(a, b - a))
                 first = np.searchsorted(row, np.arange(b - a + 1))
-                found = np.array(local_links(node[a:b], tokens, first, rule), dtype=np.int64).reshape(-1, 2)
+                found = np.array(local_links(node[a:b], size[a:b], tokens, first, rule), dtype=np.int64).reshape(-1, 2)
                 yield pa.record_batch([found[:, 0].copy(), found[:, 1].copy()], names=["a", "b"])
 
     return run
@@ -244,21 +251,19 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, doc_id:
     shared = (prefixes.repartition("token").sortWithinPartitions("token")
               .mapInArrow(_count_shared, "class long, shared int").groupBy("class").agg(F.sum("shared").alias("shared")))
     least = F.ceil(F.col("size") * percent / 100)
-    promising = (classes.join(shared, "class").where(F.col("shared") >= F.greatest(F.lit(1), F.floor(least / 12)))
-                 .select("class", "node"))
+    promising = (classes.join(shared, "class").where(F.col("shared") >= F.greatest(F.lit(1), F.floor(least / FILTER_SHARE)))
+                 .select("class", "node", "size"))
 
     pairs = (texts.join(promising, texts.doc_id == promising.node).select("text", "class", "node")
              .mapInArrow(_tokens_of(width), "token long, node long"))
+    # A shingle that only one set has can't match, wherever it stands in the order: it comes first and is left out.
     common = pairs.groupBy("token").count().where("count > 1")
-    # A shingle that only one set has matches nothing, wherever it stands; it comes first.
-    ranked = pairs.join(common, "token", "left").select("node", F.struct(F.coalesce("count", F.lit(1)).alias("count"), "token").alias("t"))
-    sets = checkpoint(ranked.groupBy("node").agg(F.sort_array(F.collect_list("t")).alias("t"))
-                      .select("node", F.col("t.token").alias("tokens"), F.col("t.count").alias("counts")))
-
-    size = F.size("tokens")
-    prefix = sets.select("node", F.explode(F.slice(
-        F.arrays_zip("tokens", "counts"), F.lit(1), (size - F.ceil(size * percent / 100) + 1).cast("int"))).alias("t")
-    ).where("t.counts > 1").select("node", F.col("t.tokens").alias("token"))
+    ranked = pairs.join(common, "token").select("node", F.struct("count", "token").alias("t"))
+    need = F.ceil(F.col("size") * percent / 100)
+    sets = checkpoint(ranked.groupBy("node").agg(F.sort_array(F.collect_list("t"))["token"].alias("tokens"))
+                      .join(promising, "node").where(F.size("tokens") >= need).select("node", "size", "tokens"))
+
+    prefix = sets.select("node", F.explode(F.slice("tokens", F.lit(1), (F.size("tokens") - need + 1).cast("int"))).alias("token"))
     hubs = prefix.groupBy("token").agg(F.min("node").alias("hub"))
     groups = components(prefix.join(hubs, "token").select(F.col("node").alias("a"), F.col("hub").alias("b")))
 
@@ -266,8 +271,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, doc_id:
                .agg(F.ceil(F.sum(F.size("tokens")) / BLOCK_SHINGLES).cast("int").alias("blocks")))
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
     blocks = (sets.join(groups, "node").join(weights, "component")
-              .select("component", "node", "tokens", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-              .select(F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("block"), "node", "tokens"))
+              .select("component", "node", "size", "tokens", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+              .select(F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("block"), "node", "size", "tokens"))
     links = blocks.repartition("block").sortWithinPartitions("block").mapInArrow(_links(rule), "a long, b long")
 
     linked = components(links)
