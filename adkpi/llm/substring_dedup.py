@@ -63,7 +63,7 @@ def _send(gathered: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     hashes, part, owner, at = (np.concatenate(c) for c in zip(*gathered))
     order, size = _groups(hashes, part)
     again = size > 1
-    single = order[~again]
+    single = np.sort(order[~again])  # a text's rows stay together, which compresses well
     first = order[again & np.append(True, (np.diff(hashes[order]) != 0) | (np.diff(part[order]) != 0))]
     known = np.sort(order[again])
     spans = np.zeros(0, dtype=np.int64)
@@ -193,7 +193,7 @@ def _cut(window: int):
 def remove_repeats(docs: DataFrame, window: int = 35, text: str = "text") -> DataFrame:
     """Cut repeated passages out of every text.
 
-    Returns one row per input row: ``row`` (the input row as a struct),
+    Returns one row per input row: ``row`` (its other columns as a struct),
     ``kept_text`` (the text without its repeated words and the white space
     behind each), ``n_words`` and ``n_removed``.  Words are runs of characters
     other than ASCII white space, compared exactly.  All places of a repeated
@@ -203,14 +203,14 @@ def remove_repeats(docs: DataFrame, window: int = 35, text: str = "text") -> Dat
     nothing.  Rows that occur more than once repeat each other.  An empty table
     gives an empty result.
     """
-    texts = docs.select(
-        F.struct(*[docs[c] for c in docs.columns]).alias("row"),
+    others = [docs[c] for c in docs.columns if c != text]
+    owned = docs.select(
+        F.struct(*others).alias("row") if others else F.struct(F.lit(None).alias("none")).alias("row"),
         F.coalesce(docs[text].cast("string"), F.lit("")).alias("text"),
-    )
-    owned = texts.select("row", "text", F.xxhash64("row").alias("owner"))
-    bare = owned.select("owner", "text")
-    anchors = _repeated(bare.mapInArrow(_sender(_anchors(window)), _SENT))
-    near = owned.join(anchors, "owner").select("owner", "text", "spans")
+    ).withColumn("owner", F.xxhash64("row", "text"))
+    anchors = _repeated(owned.select("owner", "text").mapInArrow(_sender(_anchors(window)), _SENT))
+    # Both joins take the same columns of the texts, so Spark shuffles these once.
+    near = owned.join(anchors, "owner").select("row", "text", "owner", "spans")
     windows = _repeated(near.mapInArrow(_sender(_full_windows(window)), _SENT))
     schema = owned.select("row").schema.add("kept_text", "string").add("n_words", "long").add("n_removed", "long")
-    return owned.join(windows, "owner", "left").select("row", "text", "spans").mapInArrow(_cut(window), schema)
+    return owned.join(windows, "owner", "left").select("row", "text", "owner", "spans").mapInArrow(_cut(window), schema)

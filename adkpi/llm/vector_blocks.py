@@ -1,0 +1,85 @@
+"""Blocks of vectors and query sets, for searches that score every query against many rows.
+
+Rows and queries are dealt into bounded blocks by hash, whatever their values,
+and a task gets one block of each.  No pair of vectors is ever a row of a table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from adkpi.llm import wordhash as W
+
+#: Vectors in a block of rows, and in a block of queries.
+ROWS, QUERIES = 1024, 4096
+
+
+def usable(vectors: DataFrame, vec_id: str, embedding: str) -> DataFrame:
+    """``vec_id`` and ``embedding`` (array of double) of the rows whose vector has only finite numbers."""
+    found = vectors.select(vectors[vec_id].cast("long").alias("vec_id"), vectors[embedding].cast("array<double>").alias("embedding"))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return found.where(F.col("embedding").isNotNull() & (F.size("embedding") > 0) & finite)
+
+
+def matrix(column: pa.Array) -> np.ndarray:
+    """A list column as a matrix; shorter vectors are filled up with zeros."""
+    values, row = W.list_values(column)
+    length = np.bincount(row, minlength=len(column))
+    if len(length) and length.min() == length.max():
+        return values.reshape(len(column), -1)
+    out = np.zeros((len(column), length.max(initial=0)))
+    out[row, np.arange(len(row)) - np.repeat(np.cumsum(length) - length, length)] = values
+    return out
+
+
+def blocks(count: int, size: int) -> int:
+    return max(1, -(-count // size))
+
+
+def search_blocks(sent: DataFrame, search: Callable, k: int, score_type: str) -> DataFrame:
+    """Search every block and keep each query's ``k`` best: query_id, rank, vec_id, score.
+
+    ``sent`` has the columns block, is_query, vec_id, embedding and any others.
+    ``search(rows, queries)`` gets the two parts of a block as record batches and
+    returns query ids, vector ids and scores.  Ties go to the smaller vec_id.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in W.whole_runs(batches):
+            edges = W.runs(batch.column(0).to_numpy())
+            asks = batch.column(1).to_numpy(zero_copy_only=False)
+            for a, b in zip(edges, edges[1:]):
+                middle = a + int(np.count_nonzero(~asks[a:b]))
+                if a < middle < b:
+                    yield pa.record_batch(list(map(pa.array, search(batch.slice(a, middle - a), batch.slice(middle, b - middle)))),
+                                          names=["query_id", "vec_id", "score"])
+
+    found = (sent.repartition("block").sortWithinPartitions("block", "is_query")
+             .mapInArrow(run, f"query_id long, vec_id long, score {score_type}"))
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
+def pair_up(rows: DataFrame, is_query: Column) -> DataFrame:
+    """Send every block of rows to every block of queries."""
+    counts = rows.agg(F.count("*"), F.count(F.when(is_query, 1))).first()
+    n_rows, n_queries = blocks(counts[0], ROWS), blocks(counts[1], QUERIES)
+    own = F.xxhash64("vec_id")
+    kept = rows.select(F.explode(F.sequence(F.lit(0), F.lit(n_queries - 1))).alias("q"), F.pmod(own, F.lit(n_rows)).alias("r"), F.lit(False).alias("is_query"), "vec_id", "embedding")
+    asked = rows.where(is_query).select(F.pmod(own, F.lit(n_queries)).alias("q"), F.explode(F.sequence(F.lit(0), F.lit(n_rows - 1))).alias("r"), F.lit(True).alias("is_query"), "vec_id", "embedding")
+    return kept.union(asked).select((F.col("q") * n_rows + F.col("r")).alias("block"), "is_query", "vec_id", "embedding")
+
+
+def top(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """Positions of the k largest scores, ties by the smaller id."""
+    if len(ids) > 4 * k:
+        least = np.partition(scores, len(scores) - k)[len(scores) - k]
+        keep = np.flatnonzero(scores >= least)
+        return keep[np.lexsort((ids[keep], -scores[keep]))[:k]]
+    return np.lexsort((ids, -scores))[:k]
