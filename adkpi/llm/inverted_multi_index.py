@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from adkpi.llm.vector_blocks import QUERIES, ROWS, blocks, matrix, search_blocks, top, usable
 
 #: Centroids for each half, and the vectors they are fitted to at most.
-CENTROIDS, SAMPLE = 16, 20_000
+CENTROIDS, SAMPLE = 64, 20_000
 #: Part of all different vectors that the visited cells hold.
-VISITED = 0.35
+VISITED = 0.5
 
 
 def fit_centroids(points: np.ndarray, count: int, rounds: int = 12) -> np.ndarray:

@@ -4,19 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's ``spark.checkpoint.dir`` and read it from there.
-
-    Where the session names no folder, one below its warehouse is used, which a
-    cluster shares as well.
-    """
-    spark = df.sparkSession
+def shared_folder(spark: SparkSession) -> str:
+    """The session's ``spark.checkpoint.dir``; where none is set, a folder below the
+    warehouse, which a cluster shares as well, becomes the session's."""
     context = spark.sparkContext
     if not context.getCheckpointDir():
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        context.setCheckpointDir(configured or os.path.join(warehouse, "checkpoints"))
+        context.setCheckpointDir(configured or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "checkpoints"))
+    return context.getCheckpointDir()
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared folder and read it from there."""
+    shared_folder(df.sparkSession)
     return df.checkpoint()
