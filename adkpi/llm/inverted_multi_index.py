@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adkpi.llm.vector_blocks import QUERIES, ROWS, blocks, matrix, search_blocks, top, usable
+from adkpi.llm.vector_scan import Best, aligned, matrix, search_rows, usable
+from adkpi.llm.wordhash import list_values
 
 #: Centroids for each half, and the vectors they are fitted to at most.
 CENTROIDS, SAMPLE = 64, 20_000
@@ -58,22 +59,23 @@ def visit(first: np.ndarray, second: np.ndarray, entries: np.ndarray, wanted: fl
     return cells
 
 
-def _rerank(k: int):
-    def run(rows: pa.RecordBatch, queries: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        points, asked = matrix(rows.column("embedding")), matrix(queries.column("embedding"))
-        width = max(points.shape[1], asked.shape[1])
-        points, asked = (np.pad(m, ((0, 0), (0, width - m.shape[1]))) for m in (points, asked))
-        ids, own = rows.column("vec_id").to_numpy(), queries.column("vec_id").to_numpy()
-        cells = rows.column("cells").flatten().to_numpy()
-        scores = asked @ points.T
-        found = []
-        for query, score, visited in zip(own, scores, queries.column("cells")):
-            at = np.flatnonzero(np.isin(cells, visited.values.to_numpy()) & (ids != query))
-            at = at[top(ids[at], score[at], k)]
-            found.append((np.full(len(at), query), ids[at], score[at]))
-        return tuple(np.concatenate(c) for c in zip(*found))
+def _start(cells: int):
+    def start(queries: pa.RecordBatch):
+        asked = matrix(queries.column("embedding"))
+        visited = np.zeros((len(asked), cells), dtype=bool)
+        cell, query = list_values(queries.column("cells"))
+        visited[query, cell] = True
 
-    return run
+        def rerank(rows: pa.RecordBatch, best: Best) -> None:
+            points, wanted = aligned(matrix(rows.column("embedding")), asked)
+            ids, held = rows.column("vec_id").to_numpy(), visited[:, list_values(rows.column("cells"))[0]]
+            for i, score in enumerate(wanted @ points.T):
+                at = np.flatnonzero((score >= best.beaten(i)) & held[i] & (ids != best.own[i]))
+                best.offer(i, ids[at], score[at])
+
+        return rerank
+
+    return start
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int, vec_id: str = "vec_id", embedding: str = "embedding",
@@ -108,36 +110,16 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int, vec_id: str
 
     indexed = rows.withColumn("cell", cell_of("embedding"))
     # Copies of a vector count once, or a frequent one would use up a query's visits.
-    held = indexed.groupBy("cell", F.xxhash64("embedding")).count().groupBy("cell").agg(F.count("*").alias("different"), F.sum("count").alias("rows")).toPandas()
-    entries, sizes = np.zeros(grid), np.zeros(grid, dtype=np.int64)
-    entries[held["cell"]], sizes[held["cell"]] = held["different"], held["rows"]
-
-    # Small cells share a block of rows, large ones have several.
-    group = np.cumsum(sizes) // ROWS
-    group = np.unique(group, return_inverse=True)[1]
-    parts = np.maximum(1, -(-np.bincount(group, weights=sizes) // (2 * ROWS))).astype(int)
-    first_block = np.cumsum(parts) - parts
-    n_blocks = int(parts.sum())
-    n_queries = blocks(rows.where(is_query).count(), QUERIES)
+    held = (indexed.select("cell", F.xxhash64("embedding").alias("vector")).distinct()
+            .groupBy("cell").count().toPandas())
+    entries = np.zeros(grid)
+    entries[held["cell"]] = held["count"]
 
     @F.pandas_udf("array<int>")
     def visits(series: pd.Series) -> pd.Series:
         first, second = halves(series)
-        return pd.Series([visit(a, b, entries, visited * entries.sum()) for a, b in zip(-first @ books[0].T, -second @ books[1].T)])
-
-    @F.pandas_udf("array<long>")
-    def blocks_of(cells: pd.Series) -> pd.Series:
-        return pd.Series([np.concatenate([first_block[g] + np.arange(parts[g]) for g in np.unique(group[c])] or [np.zeros(0, int)]) for c in cells])
-
-    @F.pandas_udf("long")
-    def block_of(cell: pd.Series, own: pd.Series) -> pd.Series:
-        at = group[cell.to_numpy()]
-        return pd.Series(first_block[at] + own.to_numpy() % parts[at])
-
-    own = F.xxhash64("vec_id")
-    kept = indexed.select(F.explode(F.sequence(F.lit(0), F.lit(n_queries - 1))).alias("q"), block_of("cell", own).alias("r"),
-                          F.lit(False).alias("is_query"), "vec_id", "embedding", F.array("cell").alias("cells"))
-    asked = rows.where(is_query).withColumn("cells", visits("embedding")).select(
-        F.pmod(own, F.lit(n_queries)).alias("q"), F.explode(blocks_of("cells")).alias("r"), F.lit(True).alias("is_query"), "vec_id", "embedding", "cells")
-    sent = kept.union(asked).select((F.col("q") * n_blocks + F.col("r")).alias("block"), "is_query", "vec_id", "embedding", "cells")
-    return search_blocks(sent, _rerank(k), k, "double")
+        near = zip(-first @ books[0].T, -second @ books[1].T)
+        return pd.Series([visit(a, b, entries, visited * entries.sum()) for a, b in near])
+
+    queries = rows.where(is_query).withColumn("cells", visits("embedding"))
+    return search_rows(indexed.select("vec_id", "embedding", F.array("cell").alias("cells")), queries, _start(grid), k, "double")

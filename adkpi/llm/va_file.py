@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adkpi.llm.vector_blocks import matrix, pair_up, search_blocks, top, usable
+from adkpi.llm.vector_scan import Best, aligned, matrix, search_rows, usable
 
 #: Low bits of a component that its cell leaves out.
 CELL_BITS = 5
@@ -21,31 +21,25 @@ CELL_BITS = 5
 READ = 64
 
 
-def _search(k: int):
-    def run(rows: pa.RecordBatch, queries: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        exact, asked = matrix(rows.column("embedding")).astype(np.int64), matrix(queries.column("embedding")).astype(np.int64)
-        width = max(exact.shape[1], asked.shape[1])
-        exact, asked = (np.pad(m, ((0, 0), (0, width - m.shape[1]))) for m in (exact, asked))
-        ids, query_ids = rows.column("vec_id").to_numpy(), queries.column("vec_id").to_numpy()
+def _start(queries: pa.RecordBatch):
+    asked = matrix(queries.column("embedding")).astype(np.int64)
+
+    def read(rows: pa.RecordBatch, best: Best) -> None:
+        exact, wanted = aligned(matrix(rows.column("embedding")).astype(np.int64), asked)
+        ids = rows.column("vec_id").to_numpy()
         cells = (exact >> CELL_BITS).astype(np.float64)
         # Within its cell a component exceeds the cell's start by 0 to 2**CELL_BITS - 1.
-        upper = (asked.astype(np.float64) @ cells.T) * 2**CELL_BITS + (2**CELL_BITS - 1) * np.maximum(asked, 0).sum(axis=1)[:, None]
-        found = []
-        for query, own, bound in zip(asked, query_ids, upper):
-            order = np.argsort(-bound, kind="stable")
-            order = order[ids[order] != own]
-            best_ids, best = np.zeros(0, np.int64), np.zeros(0, np.int64)
-            for at in range(0, len(order), READ):
-                if len(best) == k and bound[order[at]] < best[-1]:
+        upper = (wanted.astype(np.float64) @ cells.T) * 2**CELL_BITS + (2**CELL_BITS - 1) * np.maximum(wanted, 0).sum(axis=1)[:, None]
+        for i, (query, bound) in enumerate(zip(wanted, upper)):
+            open_ = np.flatnonzero((bound >= best.beaten(i)) & (ids != best.own[i]))
+            open_ = open_[np.argsort(-bound[open_], kind="stable")]
+            for at in range(0, len(open_), READ):
+                if bound[open_[at]] < best.beaten(i):
                     break
-                read = order[at: at + READ]
-                best_ids, best = np.append(best_ids, ids[read]), np.append(best, exact[read] @ query)
-                keep = top(best_ids, best, k)
-                best_ids, best = best_ids[keep], best[keep]
-            found.append((np.full(len(best), own), best_ids, best))
-        return tuple(np.concatenate(c) for c in zip(*found))
+                chosen = open_[at: at + READ]
+                best.offer(i, ids[chosen], exact[chosen] @ query)
 
-    return run
+    return read
 
 
 def exact_neighbours(vectors: DataFrame, is_query: Column, k: int, vec_id: str = "vec_id", embedding: str = "embedding",
@@ -59,4 +53,4 @@ def exact_neighbours(vectors: DataFrame, is_query: Column, k: int, vec_id: str =
     vectors are filled up with zeros.  No queries give an empty result.
     """
     rows = usable(vectors, vec_id, embedding).withColumn("embedding", F.transform("embedding", lambda x: F.floor(x * scale)))
-    return search_blocks(pair_up(rows, is_query), _search(k), k, "long")
+    return search_rows(rows, rows.where(is_query), _start, k, "long")
