@@ -30,12 +30,6 @@ def _words_sha256(text: pd.Series) -> pd.Series:
     return text.map(lambda t: hashlib.sha256(b" ".join(t.encode().split())).hexdigest())
 
 
-@F.pandas_udf("string")
-def _ids_sha256(ids: pd.Series) -> pd.Series:
-    """SHA-256 of the decimal ids joined by one space."""
-    return ids.map(lambda i: hashlib.sha256(" ".join(map(str, i.tolist())).encode()).hexdigest())
-
-
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the passages of 35 words that occur more than once."""
     kept = remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"), window=35)
@@ -51,8 +45,8 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens in the word vocabulary and the text they decode to, as counts and digests."""
     coded = encode_and_decode(_table(spark, data_dir, "documents").select("doc_id", "text"))
     return coded.select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
-        _ids_sha256("token_ids").alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+        "row.doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
