@@ -37,7 +37,9 @@ GATHER = 1 << 20
 # which it starts.  ``at`` below 0 marks rows that need no comparing: MARKER
 # says that a hash repeats within the task that sent it, and SETTLED - at is a
 # start already known to repeat, with the number of successive ones in ``part``.
-_SENT = "hash long, part int, owner long, at int"
+# ``part`` and ``at`` share one column, and ``owner`` comes last, next to the same
+# owner in the row behind it: so the rows take little room in a shuffle.
+_SENT = "hash long, place long, owner long"
 _MARKER, _SETTLED = -1, -2
 
 
@@ -71,12 +73,13 @@ def _send(gathered: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
         spans = W.runs(owner[known], at[known] - np.arange(len(known)))
     heads = known[spans[:-1]] if len(spans) else known
     spread = W.mix(owner[heads].view(np.uint64) + at[heads].astype(np.uint64)).view(np.int64)
+    part = np.concatenate([part[single], part[first], np.diff(spans)]).astype(np.int64)
+    at = np.concatenate([at[single], np.full(len(first), _MARKER), _SETTLED - at[heads]]).astype(np.int64)
     return pa.record_batch([
         np.concatenate([hashes[single], hashes[first], spread]),
-        np.concatenate([part[single], part[first], np.diff(spans).astype(np.int32)]),
+        part << 32 | at & 0xFFFFFFFF,
         np.concatenate([owner[single], np.zeros(len(first), np.int64), owner[heads]]),
-        np.concatenate([at[single], np.full(len(first), _MARKER, np.int32), _SETTLED - at[heads]]),
-    ], names=["hash", "part", "owner", "at"])
+    ], names=["hash", "place", "owner"])
 
 
 def _sender(pick):
@@ -146,7 +149,8 @@ def _full_windows(window: int):
 
 def _receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Starts whose hash came from more than one place, as (owner, start << 32 | successive starts)."""
-    for hashes, part, owner, at in map(W.columns, W.whole_runs(batches)):
+    for hashes, place, owner in map(W.columns, W.whole_runs(batches)):
+        part, at = (place >> 32).astype(np.int32), place.astype(np.int32)
         settled = at <= _SETTLED
         known = (owner[settled], (_SETTLED - at[settled]).astype(np.int64) << 32 | part[settled])
         hashes, part, owner, at = (c[~settled] for c in (hashes, part, owner, at))
