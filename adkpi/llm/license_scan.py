@@ -106,7 +106,7 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", p
     apart = F.col("exact") | (F.col("start") - F.lag("start").over(along) > SLACK)
     places = votes.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("place", F.sum("apart").over(along))
     spans = places.groupBy(*row, *notice, "place").agg(F.min("start").alias("start"), F.sum("votes").alias("votes"))
-    share = F.least(F.lit(1.0), F.col("votes") / F.col("runs"))
+    share = F.when(F.col("runs").isNotNull(), F.least(F.lit(1.0), F.col("votes") / F.col("runs")))
     found = spans.withColumn("share", F.when(share >= F.when(F.col("exact"), 1.0).otherwise(LEAST_SHARE), share))
     base = F.col("exact") & F.col("share").isNotNull()
 
