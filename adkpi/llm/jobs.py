@@ -7,6 +7,7 @@ import hashlib
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from adkpi.llm.best_fit_packing import pack_documents
 from adkpi.llm.bpe_stream import encode_and_decode
@@ -24,7 +25,7 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _words_sha256(text: pd.Series) -> pd.Series:
     """SHA-256 of the words joined by one space."""
     return text.map(lambda t: hashlib.sha256(b" ".join(t.encode().split())).hexdigest())
