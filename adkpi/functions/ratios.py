@@ -38,4 +38,4 @@ def infinite(n: Column, d: Column) -> Column:
 
 def change_pct(current: Column, prior: Column) -> Column:
     """100 * (current - prior) / prior, null when prior is 0."""
-    return F.when(prior != 0, (current - prior) / prior * 100)
+    return F.when(prior != 0, (current - prior) * 100 / prior)

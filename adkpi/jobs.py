@@ -8,8 +8,10 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from .operators import audits, benchmarks, exports, history, kpis, ledger, periods, series, views
+from .functions.cells import strip_ws
+from .operators import audits, benchmarks, exports, history, kpis, ledger, periods, planning, series, views
 from .plans import dashboard, storage
 from .sources import tables
 
@@ -304,3 +306,20 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def roas_weighting_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plain-mean card ROAS against spend-weighted and revenue-based ROAS."""
     return kpis.roas_weighting_gap(_stats(spark, data_dir))
+
+
+def service_share_of_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each service's share of its workbook's monthly spend and sign-ups."""
+    return planning.service_share_of_portfolio(_current(spark, data_dir))
+
+
+def channel_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What one more sign-up costs, per service and ad channel."""
+    return planning.channel_response(_current(spark, data_dir))
+
+
+def tab_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels that a tab without rows may have meant, for configured and requested tabs."""
+    asked = spark.read.parquet(tables.table_path(data_dir, "tab_requests")).select(
+        "workbook_id", strip_ws(F.col("label")).alias("service")).where("service is not null")
+    return planning.tab_name_suggestions(_current(spark, data_dir), kpis.trimmed_tabs(tables.workbooks(spark, data_dir)).unionByName(asked))

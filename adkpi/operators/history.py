@@ -54,9 +54,11 @@ def kpi_revisions(per_export: DataFrame, exports: DataFrame, bucket_seconds: int
         F.bool_or(~F.col("is_cur")).alias("has_pre"),
     )
     scale = F.greatest(F.abs("current"), F.abs("previous"))
-    changed = (F.col("has_cur") != F.col("has_pre")) | (
+    # Equal infinite values are no change; a finite value against an infinite one is.
+    differ = F.when(F.col("current") == F.col("previous"), False).when(scale == float("inf"), True).otherwise(
         F.abs(F.col("current") - F.col("previous")) > F.lit(1e-9) * scale
     )
+    changed = (F.col("has_cur") != F.col("has_pre")) | differ
     return agg.where(changed).select(
         "workbook_id", F.col("pair").alias("export_id"), F.col("other").alias("previous_export_id"),
         "is_portfolio", "service", "metric", "previous", "current",

@@ -138,13 +138,13 @@ def _tag_configured(stats: DataFrame, workbooks: DataFrame, yoy_only: bool = Tru
 def _tag_all_years(stats: DataFrame) -> DataFrame:
     """Each month-stat row as the current side of its own four-digit year Y and
     as the prior side of year Y + 1 (when its year is that number's text)."""
-    as_int = F.col("year").try_cast("int")
+    calendar = r"^[0-9]{4}$"
+    as_int = F.when(F.col("year").rlike(calendar), F.col("year").try_cast("int"))
     nxt = (as_int + 1).cast("string")
     roles = F.array(
         F.struct(F.col("year").alias("Y"), F.lit(True).alias("is_cur"), F.lit(False).alias("is_pri")),
         F.struct(nxt.alias("Y"), F.lit(False).alias("is_cur"), F.lit(True).alias("is_pri")),
     )
-    calendar = r"^[0-9]{4}$"
     return (
         stats.select("*", F.inline(roles))
         .where(F.col("Y").rlike(calendar))

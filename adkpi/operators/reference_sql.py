@@ -338,12 +338,12 @@ SELECT workbook_id, row_no, year, month, month_num, service,
        CASE WHEN bad_y AND bad_m THEN 'both' WHEN bad_y THEN 'year' ELSE 'month' END AS reason
 FROM f WHERE bad_y OR bad_m"""
 
-CUM_REVENUE_CHECK = f"""WITH {BASE}, c AS (SELECT * FROM cur WHERE month_num BETWEEN 1 AND 12),
+CUM_REVENUE_CHECK = f"""WITH {BASE}, c AS (SELECT * FROM cur WHERE month_num BETWEEN 0 AND 12),
 x AS (SELECT a.workbook_id, a.row_no, a.year, a.month, a.month_num, a.service, a.cum_new_revenue AS supplied,
              (SELECT sum(b.new_revenue) FROM c b WHERE b.workbook_id = a.workbook_id AND b.service = a.service
                 AND b.year = a.year AND b.month_num <= a.month_num) AS expected
       FROM c a)
-SELECT * FROM x WHERE abs(supplied - expected) > 0.5"""
+SELECT * FROM x WHERE month_num > 0 AND supplied <> expected AND abs(supplied - expected) > 0.5"""
 
 _TABS = f"""tabs AS (SELECT DISTINCT workbook_id, {_strip('t')} AS service
           FROM (SELECT workbook_id, unnest(tab_services) AS t FROM workbooks) WHERE t IS NOT NULL)"""

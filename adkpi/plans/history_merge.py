@@ -13,9 +13,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators.ledger import EXPORT_KEY, clean_ledger
-from ..schema import LEDGER_COLUMNS
+from ..schema import LEDGER_COLUMNS, SHEET_EXPORTS_SCHEMA, SHEET_ROWS_SCHEMA
 from . import storage
 
 MONTH = "export_month"
@@ -31,27 +32,24 @@ class ExportHistory:
     def _stored(self) -> DataFrame | None:
         if not storage.exists(self.spark, self.path):
             return None
-        return self.spark.read.parquet(self.path)
+        empty = clean_ledger(self.spark.createDataFrame([], SHEET_ROWS_SCHEMA), self.spark.createDataFrame([], SHEET_EXPORTS_SCHEMA))
+        schema = T.StructType([*empty.select(*LEDGER_COLUMNS).schema.fields, T.StructField(MONTH, T.StringType())])
+        return self.spark.read.schema(schema).parquet(self.path)
 
     def merge(self, rows: DataFrame, exports: DataFrame) -> None:
         """Clean ``rows`` (raw sheet lines) and append the keys not yet stored."""
         utc_day = F.date_from_unix_date(F.floor(F.unix_micros("exported_at") / F.lit(86_400_000_000)).cast("int"))
-        cleaned = clean_ledger(rows, exports).withColumn(MONTH, F.date_format(utc_day, "yyyy-MM"))
-        # The cleaned batch is used twice (its months, then the write): keep it.
-        cleaned.persist()
-        try:
-            new = cleaned
-            stored = self._stored()
-            if stored is not None:
-                months = [r[0] for r in cleaned.select(MONTH).distinct().collect()]
-                if not months:
-                    return
-                known = stored.where(F.col(MONTH).isin(months)).select(*EXPORT_KEY)
-                new = cleaned.join(known, EXPORT_KEY, "left_anti")
-            (new.select(*LEDGER_COLUMNS, MONTH).sortWithinPartitions(MONTH)
-             .write.mode("append").partitionBy(MONTH).parquet(self.path))
-        finally:
-            cleaned.unpersist()
+        month = F.date_format(utc_day, "yyyy-MM")
+        new = clean_ledger(rows, exports).withColumn(MONTH, month)
+        stored = self._stored()
+        if stored is not None:
+            months = [r[0] for r in exports.select(month).distinct().collect()]
+            if not months:
+                return
+            known = stored.where(F.col(MONTH).isin(months)).select(*EXPORT_KEY)
+            new = new.join(known, EXPORT_KEY, "left_anti")
+        (new.select(*LEDGER_COLUMNS, MONTH).sortWithinPartitions(MONTH)
+         .write.mode("append").partitionBy(MONTH).parquet(self.path))
 
     def read(self) -> DataFrame:
         """The merged lines, in clean_ledger's columns."""

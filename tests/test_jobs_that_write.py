@@ -59,11 +59,12 @@ def test_history_merge_is_idempotent(spark):
 
 
 @pytest.mark.parametrize("compact_every", [1, 50])
-def test_sync_ignores_late_older_export_and_repeated_file(spark, compact_every):
+@pytest.mark.parametrize("arrivals", [[11, 10], [11, 10, 11]])
+def test_sync_ignores_late_older_export_and_repeated_file(spark, compact_every, arrivals):
     wb, ex, rows = _two_snapshots(spark)
     land = tempfile.mkdtemp(prefix="land-")
-    # Arrival order: the newer export first, then the older one late, then the newer again.
-    for i, export_id in enumerate([11, 10, 11], start=1):
+    # The newer export arrives first, then the older one late, and maybe the newer again.
+    for i, export_id in enumerate(arrivals, start=1):
         ex.where(F.col("export_id") == export_id).coalesce(1).write.parquet(f"{land}/exports/{i:05d}")
         rows.where(F.col("export_id") == export_id).coalesce(1).write.parquet(f"{land}/rows/{i:05d}")
     sync = ledger_sync.LedgerSync(spark, f"{land}/exports", f"{land}/rows", f"{land}/state",
@@ -75,3 +76,13 @@ def test_sync_ignores_late_older_export_and_repeated_file(spark, compact_every):
     assert got.columns == LEDGER_COLUMNS
     assert _key(got, ["export_id", "row_no", "ad_spend"]) == _key(want, ["export_id", "row_no", "ad_spend"])
     assert {r["export_id"] for r in got.collect()} == {11}
+    assert {r["export_id"] for r in sync.ledger.index().collect()} == {11}
+
+
+def test_history_merge_starts_from_an_empty_merge(spark):
+    wb, ex, rows = _two_snapshots(spark)
+    history = history_merge.ExportHistory(spark, tempfile.mkdtemp(prefix="history-") + "/table")
+    history.merge(rows.limit(0), ex)
+    history.merge(rows, ex)
+    history.merge(rows, ex)
+    assert history.read().count() == ledger.clean_ledger(rows, ex).count()
