@@ -1,6 +1,7 @@
 """Command line for the jobs a data team schedules.
 
     spark-submit adkpi/cli.py refresh --tables /landing --out /reports
+    spark-submit adkpi/cli.py refresh --tables /landing --csv /landing/csv --year 2026 --compare 2025 --out /reports
     spark-submit adkpi/cli.py report scorecard --tables /landing --out /reports/scorecard
     spark-submit adkpi/cli.py merge --tables /landing --history /warehouse/export_history
     spark-submit adkpi/cli.py sync --exports /landing/exports --rows /landing/rows --state /state/ledger
@@ -29,7 +30,7 @@ from adkpi.streaming import ledger_sync
 
 REPORTS = {
     name: fn for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-    if fn.__module__ == jobs.__name__ and not name.startswith("_") and name != "dashboard_refresh"
+    if fn.__module__ == jobs.__name__ and not name.startswith("_") and not name.startswith("dashboard_")
 }
 
 
@@ -39,6 +40,9 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("refresh", help="write every dashboard table")
     p.add_argument("--tables", required=True)
     p.add_argument("--out", required=True)
+    p.add_argument("--csv", help="folder of CSV export files to read instead of sheet_rows")
+    p.add_argument("--year", type=int, help="report year of this run, instead of each workbook's own")
+    p.add_argument("--compare", type=int, help="year to compare --year with")
     p = sub.add_parser("report", help="write one report")
     p.add_argument("name", choices=sorted(REPORTS))
     p.add_argument("--tables", required=True)
@@ -51,11 +55,18 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--rows", required=True)
     p.add_argument("--state", required=True)
     args = parser.parse_args(argv)
+    if args.command == "refresh" and args.compare and not args.year:
+        parser.error("--compare needs --year")
 
     spark = SparkSession.builder.appName(f"adkpi-{args.command}").getOrCreate()
     if args.command == "refresh":
-        dashboard.refresh(spark, tables.workbooks(spark, args.tables), tables.sheet_exports(spark, args.tables),
-                          tables.sheet_rows(spark, args.tables), args.out)
+        workbooks, exports = tables.workbooks(spark, args.tables), tables.sheet_exports(spark, args.tables)
+        if args.year:
+            workbooks = dashboard.with_years(workbooks, args.year, args.compare)
+        if args.csv:
+            dashboard.refresh_from_csv(spark, workbooks, exports, args.csv, args.out)
+        else:
+            dashboard.refresh(spark, workbooks, exports, tables.sheet_rows(spark, args.tables), args.out)
     elif args.command == "report":
         run = storage.new_run(args.out)
         REPORTS[args.name](spark, args.tables).write.parquet(f"{run}/{args.name}")

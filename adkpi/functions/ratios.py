@@ -17,8 +17,13 @@ from .cells import is_finite
 INF = float("inf")
 
 
+def above_zero(x: Column) -> Column:
+    """True above 0; NaN, which Spark orders above every number, is not."""
+    return (x > 0) & ~F.isnan(x)
+
+
 def positive(n: Column, d: Column) -> Column:
-    return F.when(d > 0, n / d).otherwise(F.lit(0.0))
+    return F.when(above_zero(d), n / d).otherwise(F.lit(0.0))
 
 
 def finite(n: Column, d: Column) -> Column:

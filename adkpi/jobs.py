@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.cells import strip_ws
-from .operators import audits, benchmarks, exports, history, kpis, ledger, periods, planning, series, views
+from .operators import audits, benchmarks, exports, history, kpis, ledger, periods, planning, repairs, series, views
 from .plans import dashboard, storage
+from .schema import SCOPE
 from .sources import tables
 
 
@@ -96,15 +97,12 @@ def no_data_tabs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_basis_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """View rows behind each single-year KPI."""
-    current = _current(spark, data_dir)
-    return periods.kpi_basis_rows(views.scope_rows(current), views.month_stats(current))
+    return periods.kpi_basis_rows(_rows(spark, data_dir))
 
 
 def yoy_basis_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """View rows behind each YoY comparison, by role."""
-    current = _current(spark, data_dir)
-    return periods.yoy_basis_rows(views.scope_rows(current), views.month_stats(current),
-                                  tables.workbooks(spark, data_dir))
+    return periods.yoy_basis_rows(_rows(spark, data_dir), tables.workbooks(spark, data_dir))
 
 
 def chronological_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,17 +290,38 @@ def approx_active_services(spark: SparkSession, data_dir: str) -> DataFrame:
     return benchmarks.approx_active_services(_current(spark, data_dir))
 
 
+def _output_root(spark: SparkSession, data_dir: str, name: str) -> str:
+    tag = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
+    return f"{storage.work_dir(spark).rstrip('/')}/{name}-{tag}"
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole dashboard job into the session's shared work folder and
     return the per-workbook refresh summary."""
-    tag = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
-    root = f"{storage.work_dir(spark).rstrip('/')}/dashboard-{tag}"
     return dashboard.refresh(
         spark, tables.workbooks(spark, data_dir), tables.sheet_exports(spark, data_dir),
-        tables.sheet_rows(spark, data_dir), root,
+        tables.sheet_rows(spark, data_dir), _output_root(spark, data_dir, "dashboard"),
     )
 
 
+def dashboard_for_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards for the dashboard menu's three choices: 2026 against 2025, 2025 alone and 2026 alone."""
+    rows, exp = _raw(spark, data_dir)
+    cards = dashboard.cards_for_years(
+        spark, exp, rows, [(2026, 2025), (2025, None), (2026, None)], _output_root(spark, data_dir, "dashboard-years"))
+    return cards.select(*SCOPE, "mode", "year", "metric", "current", "prior")
+
+
+def repaired_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each card as shown and as it would be without misread numbers and periods."""
+    return repairs.repaired_scorecard(ledger.current_lines(*_raw(spark, data_dir)), tables.workbooks(spark, data_dir))
+
+
+def month_settling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long a month's figures keep changing after the month."""
+    return history.month_settling(*_raw(spark, data_dir))
+
+
 def roas_weighting_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plain-mean card ROAS against spend-weighted and revenue-based ROAS."""
     return kpis.roas_weighting_gap(_stats(spark, data_dir))

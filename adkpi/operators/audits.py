@@ -196,18 +196,15 @@ def cum_revenue_check(ledger: DataFrame) -> DataFrame:
     """Lines whose hand-kept cumulative new revenue is off the running sum of
     new revenue (same workbook, service and year, months up to the line's).
 
-    New revenue is first summed per month ordinal, so the running sum is a
-    window over at most thirteen rows per service-year, however many lines a
-    sheet holds, and joined back to the lines.  Lines without a month number
-    (0) come first in their year: they count, but are not checked.
+    Lines without a month number (0) come first in their year: they count, but
+    are not checked.
     """
-    keys = ["workbook_id", "service", "year"]
-    lines = ledger.where(F.col("month_num").between(0, 12))
-    monthly = lines.groupBy(*keys, "month_num").agg(F.sum("new_revenue").alias("m"))
-    w = Window.partitionBy(*keys).orderBy("month_num").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = monthly.select(*keys, "month_num", F.sum("m").over(w).alias("expected"))
+    # A range of months, so that all lines of the same month are in the sum.
+    so_far = Window.partitionBy("workbook_id", "service", "year").orderBy("month_num").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
     return (
-        lines.where("month_num > 0").join(running, [*keys, "month_num"])
+        ledger.where(F.col("month_num").between(0, 12))
+        .withColumn("expected", F.sum("new_revenue").over(so_far)).where("month_num > 0")
         .where((F.col("cum_new_revenue") != F.col("expected")) & (F.abs(F.col("cum_new_revenue") - F.col("expected")) > 0.5))
         .select("workbook_id", "row_no", "year", "month", "month_num", "service",
                 F.col("cum_new_revenue").alias("supplied"), "expected")

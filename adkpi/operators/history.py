@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import cells
 from ..schema import KPI_METRICS
 from . import kpis, views
 from .exports import DAY_SECONDS, neighbours
+from .ledger import distinct_lines, latest_snapshot
 
 SNAPSHOT = ("workbook_id", "export_id", "exported_at")
 
@@ -63,3 +65,48 @@ def kpi_revisions(per_export: DataFrame, exports: DataFrame, bucket_seconds: int
         "workbook_id", F.col("pair").alias("export_id"), F.col("other").alias("previous_export_id"),
         "is_portfolio", "service", "metric", "previous", "current",
     )
+
+
+SETTLING_METRICS = ["ad_spend", "ad_signups", "new_paid", "new_revenue"]
+
+
+def month_settling(rows: DataFrame, exports: DataFrame) -> DataFrame:
+    """How often, and by how much, a month's figures still differed from today's
+    when the month was ``age`` months old, per workbook and metric.
+
+    Every export is compared with its workbook's current one over all calendar
+    months that either holds.  A month's sums are sent to the comparisons they
+    take part in: those of an older export to its own, those of the current
+    export to each older one's.
+    """
+    month = cells.month_ordinal(cells.key_text(F.col("month")))
+    lines = distinct_lines(rows, ["year", "month", *SETTLING_METRICS]).select(
+        "export_id", cells.year_label(F.col("year")).alias("year"), month.alias("month_num"),
+        *[cells.measure(F.col(m)).alias(m) for m in SETTLING_METRICS])
+    monthly = (
+        lines.where(cells.is_calendar_year(F.col("year")) & F.col("month_num").between(1, 12))
+        .groupBy("export_id", (F.col("year").cast("int") * 12 + F.col("month_num")).alias("month"))
+        .agg(*[F.sum(m).alias(m) for m in SETTLING_METRICS])
+    )
+    latest = latest_snapshot(exports).select("workbook_id", F.col("export_id").alias("latest_id"))
+    day = F.date_from_unix_date(F.floor(F.unix_micros("exported_at") / 86_400_000_000).cast("int"))
+    sides = F.array(F.struct(F.col("export_id").alias("source"), F.lit(False).alias("now")),
+                    F.struct(F.col("latest_id").alias("source"), F.lit(True).alias("now")))
+    links = exports.join(latest, "workbook_id").where("export_id != latest_id").select(
+        "workbook_id", F.col("export_id").alias("pair"), (F.year(day) * 12 + F.month(day)).alias("taken"), F.inline(sides))
+    values = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in SETTLING_METRICS])
+
+    def side(now: bool):
+        return F.sum(F.when(F.col("now") == now, F.col("value")).otherwise(0.0))
+
+    compared = (
+        monthly.join(links, monthly.export_id == links.source).where("taken >= month")
+        .select("workbook_id", "pair", "month", (F.col("taken") - F.col("month")).alias("age"), "now", F.inline(values))
+        .groupBy("workbook_id", "pair", "month", "age", "metric").agg(side(False).alias("then"), side(True).alias("today"))
+    )
+    scale = F.greatest(F.abs("then"), F.abs("today"))
+    same = (F.col("then") == F.col("today")) | (
+        (scale < float("inf")) & (F.abs(F.col("then") - F.col("today")) <= F.lit(1e-9) * scale))
+    return compared.groupBy("workbook_id", "metric", "age").agg(
+        F.count(F.lit(1)).alias("compared"), F.count_if(same).alias("settled"),
+        F.sum("then").alias("value_then"), F.sum("today").alias("value_now"))

@@ -102,16 +102,6 @@ def roas_weighting_gap(stats: DataFrame, unit: Sequence[str] = WORKBOOK) -> Data
     )
 
 
-def kept_months(stats: DataFrame, unit: Sequence[str] = WORKBOOK) -> DataFrame:
-    """Months whose rows year_kpis keeps, with ``fallback`` true when the
-    scope-year has no active month and all of its rows are kept."""
-    w = Window.partitionBy(*scope_columns(unit), "year")
-    return (
-        stats.withColumn("fallback", ~F.bool_or("kpi_active").over(w))
-        .where(F.col("kpi_active") | F.col("fallback"))
-    )
-
-
 def report_years(workbooks: DataFrame, yoy_only: bool = False) -> DataFrame:
     """Per workbook the report year Y and compare year P as text."""
     wb = workbooks.select(
@@ -261,27 +251,31 @@ def trimmed_tabs(workbooks: DataFrame) -> DataFrame:
     )
 
 
+def _tabs(workbooks: DataFrame) -> DataFrame:
+    """The scope behind each dashboard tab: the portfolio and the tabbed services."""
+    return (
+        workbooks.select("workbook_id", F.lit(True).alias("is_portfolio"), F.lit(None).cast("string").alias("service"))
+        .unionByName(trimmed_tabs(workbooks).withColumn("is_portfolio", F.lit(False)))
+    )
+
+
 def tab_scorecard(cards: DataFrame, workbooks: DataFrame) -> DataFrame:
     """Scorecard rows of the portfolio and of services that have a tab."""
-    tabs = trimmed_tabs(workbooks)
-    services = cards.where(~F.col("is_portfolio")).join(tabs, ["workbook_id", "service"], "left_semi")
-    return cards.where(F.col("is_portfolio")).unionByName(services)
+    tabs = _tabs(workbooks)
+    return cards.join(tabs, [cards[c].eqNullSafe(tabs[c]) for c in SCOPE], "left_semi")
 
 
 def no_data_tabs(stats: DataFrame, workbooks: DataFrame) -> DataFrame:
     """Tabs (portfolio and tabbed services) without a view row in the report year."""
-    wb = report_years(workbooks)
-    tabs = (
-        wb.select("workbook_id", F.lit(True).alias("is_portfolio"), F.lit(None).cast("string").alias("service"))
-        .unionByName(trimmed_tabs(workbooks).select("workbook_id", F.lit(False).alias("is_portfolio"), "service"))
-    )
+    wb, tabs = report_years(workbooks), _tabs(workbooks)
     seen = (
         stats.join(wb.select("workbook_id", F.col("Y").alias("year")), ["workbook_id", "year"], "left_semi")
         .select(*SCOPE, F.lit(True).alias("seen")).distinct()
     )
     mode = F.when(F.col("P").isNotNull(), F.lit("yoy")).otherwise(F.lit("single"))
+    # Spark would push an anti join below the union of tabs and read the ledger twice.
     return (
-        tabs.join(seen, [tabs[c].eqNullSafe(seen[c]) for c in SCOPE], "left_anti")
-        .join(wb, "workbook_id")
+        tabs.join(seen, [tabs[c].eqNullSafe(seen[c]) for c in SCOPE], "left").where("seen is null")
+        .select(*[tabs[c] for c in SCOPE]).join(wb, "workbook_id")
         .select(*SCOPE, mode.alias("mode"))
     )

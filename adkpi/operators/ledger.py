@@ -54,16 +54,17 @@ def with_export(lines: DataFrame, exports: DataFrame) -> DataFrame:
     return lines.join(exports.select("export_id", "workbook_id", "exported_at"), "export_id")
 
 
-def clean_lines(lines: DataFrame) -> DataFrame:
+def clean_lines(lines: DataFrame, *kept: str) -> DataFrame:
     """Type the raw cells of lines that carry workbook_id and exported_at.
 
     Keys are trimmed of any Unicode white space (null -> ''), the year loses
     one trailing '.0', measures become doubles with unreadable text as 0,
     ROAS multiples are scaled to percent and channel CPAs are filled from
-    spend / sign-ups unless typed by hand.  No line is dropped.
+    spend / sign-ups unless typed by hand.  No line is dropped.  ``kept`` names
+    further columns to keep.
     """
     parsed = lines.select(
-        "workbook_id", "export_id", "exported_at", "row_no",
+        *kept, "workbook_id", "export_id", "exported_at", "row_no",
         cells.year_label(F.col("year")).alias("year"),
         cells.key_text(F.col("month")).alias("month"),
         cells.key_text(F.col("service")).alias("service"),
@@ -79,7 +80,7 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     }
     return parsed.withColumns(cpa).withColumn(
         "month_num", cells.month_ordinal(F.col("month"))
-    ).select(*LEDGER_COLUMNS)
+    ).select(*kept, *LEDGER_COLUMNS)
 
 
 def clean_ledger(rows: DataFrame, exports: DataFrame) -> DataFrame:

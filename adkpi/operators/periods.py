@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .kpis import scope_columns, comparison_frame, kept_months
-from .views import WORKBOOK, scope_key
+from .kpis import comparison_frame, scope_columns
+from .views import WORKBOOK, kpi_active, yoy_active
 
 
 def active_months(stats: DataFrame, unit: Sequence[str] = WORKBOOK) -> DataFrame:
@@ -17,51 +17,35 @@ def active_months(stats: DataFrame, unit: Sequence[str] = WORKBOOK) -> DataFrame
     return stats.select(*scope_columns(unit), "year", "month", "month_num", "kpi_active", "yoy_active")
 
 
-def kpi_basis_rows(rows: DataFrame, stats: DataFrame, unit: Sequence[str] = WORKBOOK) -> DataFrame:
-    """The view rows each single-year KPI is computed from."""
-    keys = [*scope_columns(unit), "year", "month"]
-    kept = kept_months(stats, unit).select(*keys, "fallback")
-    return _attach(rows, kept, keys).select(*scope_columns(unit), "year", "month", "row_no", "fallback")
+def kpi_basis_rows(rows: DataFrame, unit: Sequence[str] = WORKBOOK) -> DataFrame:
+    """The view rows each single-year KPI is computed from: all rows of the
+    year's active months, or every row of the year (``fallback``) without one.
 
+    Both windows share the partitioning on (scope, year): at most one sheet's
+    lines of a year.
+    """
+    year = [*scope_columns(unit), "year"]
+    return (
+        rows.withColumn("fallback", ~F.bool_or(kpi_active()).over(Window.partitionBy(*year)))
+        .withColumn("active", F.bool_or(kpi_active()).over(Window.partitionBy(*year, "month")))
+        .where(F.col("active") | F.col("fallback"))
+        .select(*year, "month", "row_no", "fallback")
+    )
 
-def yoy_basis_rows(rows: DataFrame, stats: DataFrame, workbooks: DataFrame,
-                   unit: Sequence[str] = WORKBOOK) -> DataFrame:
+
+def yoy_basis_rows(rows: DataFrame, workbooks: DataFrame, unit: Sequence[str] = WORKBOOK) -> DataFrame:
     """View rows of both compared years whose label is a comparison month."""
-    keys = [*scope_columns(unit), "year", "month"]
-    months = comparison_frame(stats, workbooks, unit)
+    flagged = rows.withColumns({"kpi_active": kpi_active(), "yoy_active": yoy_active()})
     role = F.explode(F.array_compact(F.array(
         F.when(F.col("is_cur"), F.lit("current")), F.when(F.col("is_pri"), F.lit("prior"))
     )))
-    tagged = months.select(*keys, role.alias("role"))
-    return _attach(rows, tagged, keys).select(*scope_columns(unit), "role", "year", "month", "row_no")
-
-
-def _attach(rows: DataFrame, months: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """View rows of the given (scope, year, month) groups; service is null on
-    portfolio rows, so the match is null-safe."""
-    renamed = months.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
-                            *[c for c in months.columns if c not in keys])
-    cond = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys]
-    return rows.join(renamed, cond, "inner").drop(*[f"_k_{k}" for k in keys])
+    return comparison_frame(flagged, workbooks, unit).select("*", role.alias("role")).select(
+        *scope_columns(unit), "role", "year", "month", "row_no")
 
 
 def chronological_view(rows: DataFrame, unit: Sequence[str] = WORKBOOK) -> DataFrame:
     """Both monthly views in report order with an explicit 1-based position:
-    year text, then month ordinal, then month label, then row_no.
-
-    Positions are the rows before a row's month (a running count over the
-    scope's month groups, one row per month) plus its rank within the month,
-    so no task has to order all of a scope's rows.
-    """
-    month = ["year", "month_num", "month"]
-    keyed = rows.select("*", *scope_key(unit)[len(unit) + 1:])
-    group = [*unit, "is_portfolio", "_svc", *month]
-    sizes = keyed.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
-    before = Window.partitionBy(*unit, "is_portfolio", "_svc").orderBy(*month).rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = sizes.select(*group, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    ranked = keyed.withColumn("k", F.row_number().over(Window.partitionBy(*group).orderBy("row_no")))
-    return ranked.join(offsets, group).select(
-        *scope_columns(unit), "year", "month", "month_num", "row_no",
-        (F.col("offset") + F.col("k")).cast("int").alias("position"),
-    )
+    year text, then month ordinal, then month label, then row_no."""
+    order = Window.partitionBy(*scope_columns(unit)).orderBy("year", "month_num", "month", "row_no")
+    return rows.select(
+        *scope_columns(unit), "year", "month", "month_num", "row_no", F.row_number().over(order).alias("position"))

@@ -47,7 +47,9 @@ def tab_name_suggestions(ledger: DataFrame, tabs: DataFrame) -> DataFrame:
     def folded(label: str) -> Column:
         return F.lower(F.regexp_replace(label, cells.WHITESPACE, ""))
 
-    missing = tabs.distinct().join(labels, ["workbook_id", "service"], "left_anti").select(
-        "workbook_id", F.col("service").alias("tab"), folded("service").alias("folded"))
-    return missing.join(labels.withColumn("folded", folded("service")), ["workbook_id", "folded"]).select(
+    asked = tabs.distinct().select("workbook_id", F.col("service").alias("tab"), folded("service").alias("folded"))
+    found = asked.join(labels.withColumn("folded", folded("service")), ["workbook_id", "folded"])
+    # A tab with lines of its own is among its matches.
+    has_lines = F.bool_or(F.col("tab") == F.col("service")).over(Window.partitionBy("workbook_id", "tab"))
+    return found.withColumn("has_lines", has_lines).where("not has_lines").select(
         "workbook_id", "tab", F.col("service").alias("suggestion"), "lines")

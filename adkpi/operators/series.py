@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import ratios
 from ..schema import CHANNELS
-from .kpis import scope_columns, report_years
-from .views import WORKBOOK, scope_key
+from .kpis import report_years, scope_columns
+from .views import WORKBOOK
 
 EOK = 100_000_000.0  # 억: money charts are drawn in units of 100 million won
 
@@ -27,17 +27,13 @@ def _long(rows: DataFrame, metrics: dict[str, Column], unit: Sequence[str]) -> D
 
 
 def yoy_rows(rows: DataFrame, workbooks: DataFrame, unit: Sequence[str] = WORKBOOK) -> DataFrame:
-    """View rows of the report and compare year, for scopes with a report-year
-    row.  The gate is an aggregated scope list joined back, which adaptive
-    execution can split when one scope is hot, rather than a window that
-    would hold all of a scope's rows in one task."""
+    """View rows of the report and compare year, for scopes with a report-year row."""
     years = report_years(workbooks, yoy_only=True)
-    tagged = rows.join(years, "workbook_id").where(
-        (F.col("year") == F.col("Y")) | (F.col("year") == F.col("P"))
-    ).select("*", *scope_key(unit)[len(unit) + 1:])
-    keys = [*unit, "is_portfolio", "_svc"]
-    gate = tagged.where(F.col("year") == F.col("Y")).select(*keys).distinct()
-    return tagged.join(gate, keys, "left_semi").drop("Y", "P", "_svc")
+    reported = F.bool_or(F.col("year") == F.col("Y")).over(Window.partitionBy(*scope_columns(unit)))
+    return (
+        rows.join(years, "workbook_id").where((F.col("year") == F.col("Y")) | (F.col("year") == F.col("P")))
+        .withColumn("reported", reported).where("reported").drop("Y", "P", "reported")
+    )
 
 
 # Chart -> (metric, view column, divisor).

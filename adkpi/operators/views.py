@@ -11,8 +11,10 @@ columns of a snapshot: ``workbook_id`` for the current ledger, or
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import cells, ratios
@@ -23,12 +25,6 @@ WORKBOOK = ("workbook_id",)
 VIEW_MEASURES = MEASURES  # same 18 columns and order as the ledger
 
 
-def scope_key(unit: Sequence[str] = WORKBOOK) -> list:
-    """Scope columns with the portfolio's null service replaced, so scopes can
-    be equi-join keys (is_portfolio keeps a service named '' apart)."""
-    return [*unit, "is_portfolio", F.coalesce(F.col("service"), F.lit("")).alias("_svc")]
-
-
 def service_monthly(ledger: DataFrame, unit: Sequence[str] = WORKBOOK) -> DataFrame:
     """One row per ledger line; CPAs recomputed (hand-typed ones overwritten),
     0 when the denominator is 0 or the quotient is not finite."""
@@ -65,30 +61,45 @@ def portfolio_monthly(ledger: DataFrame, unit: Sequence[str] = WORKBOOK) -> Data
 
 def scope_rows(ledger: DataFrame, unit: Sequence[str] = WORKBOOK) -> DataFrame:
     """View rows of every scope in one frame: portfolio rows have row_no and
-    service null, service rows their line's row_no."""
-    cols = [*unit, "is_portfolio", "service", "row_no", "year", "month", "month_num", *VIEW_MEASURES]
-    portfolio = portfolio_monthly(ledger, unit).select(
-        *unit,
-        F.lit(True).alias("is_portfolio"),
-        F.lit(None).cast("string").alias("service"),
-        F.lit(None).cast("int").alias("row_no"),
-        "year", "month", "month_num", *VIEW_MEASURES,
+    service null, service rows their line's row_no.
+
+    Both views come from one grouping-sets aggregation, in which a service row
+    is a group of one line, so the ledger is read once.
+    """
+    keys = [*unit, "year", "month"]
+    sums = ledger.groupingSets([[*keys, "row_no", "service"], keys], *keys, "row_no", "service").agg(
+        *[F.sum(c).alias(c) for c in ADDITIVE], F.avg("roas").alias("roas"),
+        F.max("conversion_rate").alias("line_rate"), (F.grouping("row_no") == 1).alias("is_portfolio"),
     )
-    services = service_monthly(ledger, unit).withColumn("is_portfolio", F.lit(False))
-    return portfolio.select(*cols).unionByName(services.select(*cols))
+
+    def cpa(n: str, d: str) -> Column:
+        n, d = F.col(n), F.col(d)
+        return F.when(F.col("is_portfolio"), ratios.infinite(n, d)).otherwise(ratios.finite(n, d))
+
+    derived = {
+        "month_num": cells.month_ordinal(F.col("month")),
+        "ad_cpa": cpa("ad_spend", "ad_signups"),
+        "paid_cpa": cpa("ad_spend", "new_paid"),
+        "conversion_rate": F.when(F.col("is_portfolio"), ratios.infinite(F.col("new_paid") * 100, F.col("ad_signups")))
+        .otherwise(F.col("line_rate")),
+        **{cpa_col: ratios.finite(F.col(s), F.col(n)) for _, s, n, cpa_col in CHANNELS},
+    }
+    return sums.withColumns(derived).select(
+        *unit, "is_portfolio", "service", "row_no", "year", "month", "month_num", *VIEW_MEASURES)
+
+
+def _any_above_zero(*columns: str) -> Column:
+    return reduce(or_, (ratios.above_zero(F.col(c)) for c in columns))
 
 
 def kpi_active():
     """Single-year activity: spend, cumulative or new revenue, or ad sign-ups."""
-    return (
-        (F.col("ad_spend") > 0) | (F.col("cum_new_revenue") > 0)
-        | (F.col("new_revenue") > 0) | (F.col("ad_signups") > 0)
-    )
+    return _any_above_zero("ad_spend", "cum_new_revenue", "new_revenue", "ad_signups")
 
 
 def yoy_active():
     """Year-over-year activity: spend, total sign-ups or new revenue."""
-    return (F.col("ad_spend") > 0) | (F.col("total_signups") > 0) | (F.col("new_revenue") > 0)
+    return _any_above_zero("ad_spend", "total_signups", "new_revenue")
 
 
 STAT_SUMS = ["ad_spend", "ad_signups", "new_paid", "total_signups", "new_revenue",

@@ -9,11 +9,15 @@ outputs together and a rerun on the same input gives identical outputs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import kpis, ledger, series, views
 from ..schema import SCOPE
+from ..sources import csv_exports
 from . import storage
 
 SERIES_TABLES = {
@@ -30,28 +34,88 @@ SINGLE_SERIES_TABLES = {
 }
 
 
+def _write(df: DataFrame, run: str, name: str) -> DataFrame:
+    df.write.parquet(f"{run}/{name}")
+    return df.sparkSession.read.parquet(f"{run}/{name}")
+
+
 def refresh(spark: SparkSession, workbooks: DataFrame, exports: DataFrame, rows: DataFrame,
             root: str) -> DataFrame:
     """Write all dashboard tables into a new run under ``root`` and return one
     row per workbook with a current export: its export, mode, scopes and cards."""
     run = storage.new_run(root)
+    result = _write_tables(workbooks, exports, rows, run)
+    storage.mark_complete(spark, run)
+    return result
+
+
+def refresh_from_csv(spark: SparkSession, workbooks: DataFrame, exports: DataFrame, csv_root: str,
+                     root: str) -> DataFrame:
+    """The same tables from a folder of CSV export files.
+
+    ``exports`` says which workbook a file belongs to and when it was exported.
+    Each workbook shows its newest readable file; files with colliding headers
+    are listed in the output table ``rejected_files``.
+    """
+    run = storage.new_run(root)
+    files = _write(csv_exports.csv_files(spark, csv_root), run, "_csv_files")
+    _write(files.where(F.size("collisions") > 0), run, "rejected_files")
+    accepted = exports.join(files.where(F.size("collisions") == 0), "export_id", "left_semi")
+    result = _write_tables(workbooks, accepted, csv_exports.read_csv_exports(spark, csv_root), run)
+    storage.mark_complete(spark, run)
+    return result
+
+
+def with_years(workbooks: DataFrame, report_year: int, compare_year: int | None = None) -> DataFrame:
+    """The workbooks set to one report year and, for the year-over-year mode, a compare year."""
+    return workbooks.withColumns({"report_year": F.lit(report_year), "compare_year": F.lit(compare_year).cast("int")})
 
-    def write(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{run}/{name}")
-        return spark.read.parquet(f"{run}/{name}")
-
-    current = write(ledger.current_ledger(rows, exports), "current_ledger")
-    write(views.portfolio_monthly(current), "portfolio_monthly")
-    write(views.service_monthly(current), "service_monthly")
-    scope_rows = write(views.scope_rows(current), "_scope_rows")
-    stats = write(views.month_stats(current), "_month_stats")
-    cards = write(kpis.scorecard(stats, workbooks), "scorecard")
-    write(series.channel_spend_share(stats), "channel_spend_share")
-    write(series.monthly_channel_share(stats), "monthly_channel_share")
+
+def cards_for_years(spark: SparkSession, exports: DataFrame, rows: DataFrame,
+                    choices: Sequence[tuple[int, int | None]], root: str) -> DataFrame:
+    """Write the scorecard and chart series of every (report year, compare year)
+    in ``choices``, each in its own folder of one run, and return all cards.
+
+    The current ledger is read once for all choices.
+    """
+    run = storage.new_run(root)
+    current = _write(ledger.current_ledger(rows, exports), run, "current_ledger")
+    scope_rows = _write(views.scope_rows(current), run, "_scope_rows")
+    stats = _write(views.month_stats(current), run, "_month_stats")
+    cards = []
+    for report_year, compare_year in choices:
+        workbooks = with_years(exports.select("workbook_id").distinct(), report_year, compare_year)
+        folder = f"{run}/{report_year}" + (f"-{compare_year}" if compare_year else "")
+        cards.append(_write(kpis.scorecard(stats, workbooks), folder, "scorecard"))
+        if compare_year:
+            _write_yoy_series(scope_rows, workbooks, folder)
+        else:
+            _write_series(scope_rows.where(F.col("year") == str(report_year)), folder)
+    storage.mark_complete(spark, run)
+    return reduce(DataFrame.unionByName, cards)
+
+
+def _write_yoy_series(scope_rows: DataFrame, workbooks: DataFrame, run: str) -> None:
     for name, kind in SERIES_TABLES.items():
-        write(series.yoy_series(scope_rows, workbooks, kind), name)
+        _write(series.yoy_series(scope_rows, workbooks, kind), run, name)
+
+
+def _write_series(scope_rows: DataFrame, run: str) -> None:
     for name, kind in SINGLE_SERIES_TABLES.items():
-        write(series.series(scope_rows, kind), name)
+        _write(series.series(scope_rows, kind), run, name)
+
+
+def _write_tables(workbooks: DataFrame, exports: DataFrame, rows: DataFrame, run: str) -> DataFrame:
+    current = _write(ledger.current_ledger(rows, exports), run, "current_ledger")
+    _write(views.portfolio_monthly(current), run, "portfolio_monthly")
+    _write(views.service_monthly(current), run, "service_monthly")
+    scope_rows = _write(views.scope_rows(current), run, "_scope_rows")
+    stats = _write(views.month_stats(current), run, "_month_stats")
+    cards = _write(kpis.scorecard(stats, workbooks), run, "scorecard")
+    _write(series.channel_spend_share(stats), run, "channel_spend_share")
+    _write(series.monthly_channel_share(stats), run, "monthly_channel_share")
+    _write_yoy_series(scope_rows, workbooks, run)
+    _write_series(scope_rows, run)
 
     per_workbook = cards.groupBy("workbook_id").agg(
         F.count(F.lit(1)).alias("cards"),
@@ -68,9 +132,7 @@ def refresh(spark: SparkSession, workbooks: DataFrame, exports: DataFrame, rows:
             F.coalesce("cards", F.lit(0)).cast("long").alias("cards"),
         )
     )
-    result = write(summary, "refresh_summary")
-    storage.mark_complete(spark, run)
-    return result
+    return _write(summary, run, "refresh_summary")
 
 
 def read_output(spark: SparkSession, root: str, name: str) -> DataFrame:

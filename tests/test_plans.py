@@ -9,7 +9,7 @@ import pytest
 
 from adkpi import jobs
 
-WRITERS = {"dashboard_refresh"}
+WRITERS = {"dashboard_refresh", "dashboard_for_years"}
 BATCH = sorted(
     name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
     if fn.__module__ == jobs.__name__ and not name.startswith("_") and name not in WRITERS
@@ -27,13 +27,11 @@ def test_no_python_udf_and_no_cartesian(spark, sf0001, name):
         assert node not in plan, (name, node)
 
 
-@pytest.mark.parametrize("name", ["scorecard", "year_kpis", "yoy_kpis", "channel_spend_share", "current_ledger"])
+@pytest.mark.parametrize("name", BATCH)
 def test_reports_read_sheet_rows_once(spark, sf0001, name):
     plan = _plan(getattr(jobs, name)(spark, sf0001))
-    scans = re.findall(r"Scan parquet .*?sheet_rows\.parquet", plan)
-    assert len(re.findall(r"\(\d+\) Scan parquet", plan)) >= 1
-    rows_scans = [m for m in re.findall(r"Location: InMemoryFileIndex \[[^\]]*\]", plan) if "sheet_rows" in m]
-    assert len(rows_scans) == 1, (name, len(rows_scans), scans)
+    scans = [m for m in re.findall(r"Location: InMemoryFileIndex \[[^\]]*\]", plan) if "sheet_rows" in m]
+    assert len(scans) <= 1, (name, len(scans))
 
 
 def test_clean_ledger_shuffles_once(spark, sf0001):
