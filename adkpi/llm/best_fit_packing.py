@@ -105,4 +105,6 @@ def pack_documents(docs: DataFrame, capacity: int = 16_384, doc_id: str = "doc_i
 
     schema = slim.select("doc_id").schema.add("piece", "integer").add("begin", "long").add("size", "long").add("sequence", "long").add("position", "long")
     parts = max(1, math.ceil(total[0] / PART))
-    return pieces.repartition(parts, "doc_id", "piece").mapInPandas(run, schema)
+    # In a fixed random order, so that a task that is run again packs as it did before.
+    dealt = pieces.repartition(parts, "doc_id", "piece").sortWithinPartitions(F.xxhash64("doc_id", "piece"), "doc_id", "piece", "cluster", "bytes")
+    return dealt.mapInPandas(run, schema)
