@@ -120,3 +120,20 @@ def test_pipeline_keeps_clean_documents(spark, docs, tmp_path):
         kept = stage(spark, kept, str(tmp_path))
         assert kept.columns == plain.columns
     assert set(range(11, 25)) <= {r.doc_id for r in kept.collect()}
+
+
+def test_pipeline_on_odd_rows(spark, tmp_path):
+    """Of repeated rows one stays with its whole text, documents without an id stay, and no rows give no rows."""
+    import corpus_pipeline
+
+    texts = _texts()
+    rows = [(1, texts[0], None, None, None)] * 3 + [(None, texts[1], "xx", "s", 1)] * 2 + [
+        (2, texts[2], "xx", "s", 1), (2, texts[3], "xx", "s", 1), (3, None, "xx", "s", None), (4, "", "xx", "s", 0), (5, "7 !", None, None, 3)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    unlabelled = [(i, text, None, source, n) for i, text, _, source, n in rows]
+    left = [(None, 1), (1, 0), (2, 2), (2, 3)]
+    for name, given, left in (("labelled", rows, left), ("unlabelled", unlabelled, left), ("empty", [], [])):
+        folder = f"{tmp_path}/{name}"
+        spark.createDataFrame(given, schema).write.parquet(f"{folder}/documents.parquet")
+        packed = corpus_pipeline.run(spark, folder).collect()
+        assert sorted((r.doc_id or 0, r.size) for r in packed) == sorted((i or 0, len(texts[t].encode())) for i, t in left)
