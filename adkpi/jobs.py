@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.cells import strip_ws
-from .operators import audits, benchmarks, exports, history, kpis, ledger, periods, planning, repairs, series, views
+from .operators import audits, benchmarks, exports, history, kpis, ledger, periods, planning, repairs, series, versions, views
 from .plans import dashboard, storage
 from .schema import SCOPE
 from .sources import tables
@@ -267,6 +267,15 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.snapshot_diff(ledger.clean_ledger(rows, exp), exp)
 
 
+def ledger_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all snapshots as line versions with the time they were valid, and return that table."""
+    rows, exp = _raw(spark, data_dir)
+    run = storage.new_run(_output_root(spark, data_dir, "ledger-versions"))
+    versions.ledger_versions(ledger.clean_ledger(rows, exp), exp).write.parquet(run)
+    storage.mark_complete(spark, run)
+    return spark.read.parquet(run)
+
+
 def kpis_per_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report-year KPIs of every snapshot."""
     rows, exp = _raw(spark, data_dir)

@@ -3,7 +3,7 @@ freshness, and what each snapshot changed against the one before.
 
 A single workbook can be exported far more often than the rest, so nothing
 here puts all exports of a workbook into one window partition.  Ordering
-within a workbook is split by time buckets (one day by default): windows
+within a workbook is split by time buckets (one hour by default): windows
 run per (workbook, bucket) and a second, much smaller window links each
 bucket to its neighbour.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..schema import MEASURES
 from .ledger import latest_snapshot
 
-DAY_SECONDS = 86_400
+BUCKET_SECONDS = 3_600
 
 
 def _micros(c: str) -> Column:
@@ -76,7 +76,7 @@ def _bucket(micros: Column, bucket_seconds: int) -> Column:
     return F.floor(micros / F.lit(bucket_seconds * 1_000_000))
 
 
-def neighbours(exports: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+def neighbours(exports: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Each export with the previous and next export of its workbook in
     (exported_at, export_id) order; null at either end."""
     order = ["exported_at", "export_id"]
@@ -103,55 +103,52 @@ def neighbours(exports: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFra
     )
 
 
-def _newer(a_ex: Column, a_id: Column, b_ex: Column, b_id: Column) -> Column:
-    """Export a is newer than export b by (exported_at, export_id)."""
-    return (a_ex > b_ex) | ((a_ex == b_ex) & (a_id > b_id))
+def positions(exports: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Exports with ``position``, their number (from 0) in the workbook's
+    (exported_at, export_id) order, and ``of``, the workbook's exports."""
+    cell = ["workbook_id", "bucket"]
+    e = exports.withColumn("bucket", _bucket(_micros("exported_at"), bucket_seconds))
+    inside = F.row_number().over(Window.partitionBy(*cell).orderBy("exported_at", "export_id"))
+    workbook = Window.partitionBy("workbook_id")
+    earlier = workbook.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = e.groupBy(*cell).agg(F.count(F.lit(1)).alias("n")).select(
+        *cell, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"), F.sum("n").over(workbook).alias("of"))
+    return e.withColumn("inside", inside).join(sizes, cell).select(
+        *exports.columns, (F.col("before") + F.col("inside") - 1).alias("position"), "of")
 
 
-def late_exports(exports: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+def late_exports(exports: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Exports that landed after a newer export of the same workbook had landed.
 
-    An overtaker F of export E is newer than E and received strictly before
-    it.  Either F landed while E was under way (exported_E <= received_F <
-    received_E), found by an equi-join on (workbook, time bucket) with E
-    spread over the buckets of its own delay, or F was received before it
-    was exported, found the same way with F spread over its own interval.
-    Candidate pairs are thus bounded by delays, never by workbook size.
+    Overtakers are counted, not paired.  The positions of an export and a newer
+    one agree down to some binary digit, where the newer one has 1 and the
+    other 0.  So each export takes part once per digit, in the group of those
+    that agree above it, and an export with 0 there counts the members with 1
+    that landed before it.  Work grows with n log n for a workbook of n exports.
     """
-    e = exports.select(
-        "workbook_id", "export_id", "exported_at", "received_at",
-        _micros("exported_at").alias("ex"), _micros("received_at").alias("rx"),
-    )
-    def b(c: Column) -> Column:
-        return _bucket(c, bucket_seconds)
-
-    probe = e.where(F.col("rx") > F.col("ex")).select(
-        "workbook_id", "export_id", "ex", "rx",
-        F.explode(F.sequence(b(F.col("ex")), b(F.col("rx") - 1))).alias("bucket"),
-    )
-    landed = e.select("workbook_id", F.col("export_id").alias("f_id"), F.col("ex").alias("f_ex"),
-                      F.col("rx").alias("f_rx"), b(F.col("rx")).alias("bucket"))
-    during = probe.join(landed, ["workbook_id", "bucket"]).where(
-        (F.col("f_rx") >= F.col("ex")) & (F.col("f_rx") < F.col("rx"))
-        & _newer(F.col("f_ex"), F.col("f_id"), F.col("ex"), F.col("export_id"))
-    ).select("workbook_id", "export_id", "f_id")
-    early = e.where(F.col("rx") < F.col("ex")).select(
-        "workbook_id", F.col("export_id").alias("f_id"), F.col("ex").alias("f_ex"), F.col("rx").alias("f_rx"),
-        F.explode(F.sequence(b(F.col("rx")), b(F.col("ex")))).alias("bucket"),
-    )
-    targets = e.select("workbook_id", "export_id", "ex", "rx", b(F.col("ex")).alias("bucket"))
-    before = targets.join(early, ["workbook_id", "bucket"]).where(
-        (F.col("f_rx") < F.col("ex")) & (F.col("f_rx") < F.col("rx"))
-        & _newer(F.col("f_ex"), F.col("f_id"), F.col("ex"), F.col("export_id"))
-    ).select("workbook_id", "export_id", "f_id")
-    counts = during.unionByName(before).groupBy("export_id").agg(F.count(F.lit(1)).alias("overtaken_by"))
-    return counts.join(exports, "export_id").select(
-        "export_id", "workbook_id", "exported_at", "received_at", "overtaken_by",
-        lag_seconds().alias("lag_seconds"),
-    )
-
-
-def snapshot_diff(ledger: DataFrame, exports: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+    known = exports.where("workbook_id is not null and exported_at is not null and received_at is not null")
+    fields = ["workbook_id", "export_id", "exported_at", "received_at"]
+    digits = F.sequence(F.lit(0), F.length(F.bin(F.col("of") - 1)) - 1)
+    group, cell = ["workbook_id", "digit", "above"], ["workbook_id", "digit", "above", "bucket"]
+    halves = (
+        positions(known.select(*fields), bucket_seconds).where("of > 1")
+        .select(*fields, "position", _micros("received_at").alias("landed"), F.explode(digits).alias("digit"))
+        .withColumn("above", F.expr("shiftright(position, digit + 1)"))
+        .withColumn("newer", F.expr("shiftright(position, digit) & 1"))
+        .withColumn("bucket", _bucket(F.col("landed"), bucket_seconds))
+    )
+    inside = Window.partitionBy(*cell).orderBy("landed").rangeBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*group).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    cells = halves.groupBy(*cell).agg(F.sum("newer").alias("n")).select(*cell, F.sum("n").over(earlier).alias("before"))
+    overtakers = F.coalesce("inside", F.lit(0)) + F.coalesce("before", F.lit(0))
+    return (
+        halves.withColumn("inside", F.sum("newer").over(inside)).join(cells, cell).where("newer = 0")
+        .groupBy(*fields, "position").agg(F.sum(overtakers).alias("overtaken_by")).where("overtaken_by > 0")
+        .select("export_id", "workbook_id", "exported_at", "received_at", "overtaken_by", lag_seconds().alias("lag_seconds"))
+    )
+
+
+def snapshot_diff(ledger: DataFrame, exports: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """What each export changed against the previous export of its workbook.
 
     Lines are keyed by cleaned (year, month, service); a key is 'changed'

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions import cells
 from ..schema import KPI_METRICS
 from . import kpis, views
-from .exports import DAY_SECONDS, neighbours
+from .exports import BUCKET_SECONDS, neighbours
 from .ledger import distinct_lines, latest_snapshot
 
 SNAPSHOT = ("workbook_id", "export_id", "exported_at")
@@ -28,7 +28,7 @@ def kpis_per_export(ledger: DataFrame, workbooks: DataFrame) -> DataFrame:
     )
 
 
-def kpi_revisions(per_export: DataFrame, exports: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+def kpi_revisions(per_export: DataFrame, exports: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """KPIs that changed between consecutive snapshots of a workbook.
 
     Each export's KPI rows go to the comparison with its predecessor (as

@@ -400,6 +400,18 @@ SELECT workbook_id, export_id, previous_export_id, year, month, service,
        CASE WHEN pn = 0 THEN 'added' WHEN cn = 0 THEN 'removed' ELSE 'changed' END AS change
 FROM multiset_diff WHERE pn = 0 OR cn = 0 OR differs"""
 
+LEDGER_VERSIONS = f"""WITH {BASE},
+ordered AS (SELECT workbook_id, export_id, exported_at, row_number() OVER w AS k, lead(exported_at) OVER w AS next_at
+            FROM sheet_exports WINDOW w AS (PARTITION BY workbook_id ORDER BY exported_at, export_id)),
+held AS (SELECT workbook_id, export_id, year, month, service, {', '.join(MEASURES)}, count(*) AS copies FROM clean GROUP BY ALL),
+runs AS (SELECT h.*, o.exported_at, o.next_at, o.k,
+                o.k - row_number() OVER (PARTITION BY h.workbook_id, year, month, service, {', '.join(MEASURES)}, copies ORDER BY o.k) AS run
+         FROM held h JOIN ordered o USING (export_id))
+SELECT workbook_id, year, month, service, {', '.join(MEASURES)}, copies,
+       arg_min(export_id, k) AS first_export_id, arg_max(export_id, k) AS last_export_id, count(*) AS exports,
+       min(exported_at) AS valid_from, arg_max(struct_pack(t := next_at), k).t AS valid_to
+FROM runs GROUP BY workbook_id, year, month, service, {', '.join(MEASURES)}, copies, run"""
+
 _PER_EXPORT = f"""
 pe_lines AS (SELECT c.* FROM clean c JOIN workbooks w ON w.workbook_id = c.workbook_id AND c.year = w.report_year::VARCHAR),
 pe_pm AS (SELECT workbook_id, export_id, exported_at, year, month, {_month_num('month')} AS month_num,
@@ -555,6 +567,7 @@ QUERIES.update({
     "late_exports": LATE_EXPORTS,
     "export_freshness": EXPORT_FRESHNESS,
     "snapshot_diff": SNAPSHOT_DIFF,
+    "ledger_versions": LEDGER_VERSIONS,
     "kpis_per_export": KPIS_PER_EXPORT,
     "kpi_revisions": KPI_REVISIONS,
     "no_data_tabs": NO_DATA_TABS,

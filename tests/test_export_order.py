@@ -52,3 +52,15 @@ def test_neighbours_brute_force(spark):
                 prev = ordered[i - 1][0] if i else None
                 nxt = ordered[i + 1][0] if i + 1 < len(ordered) else None
                 assert got[d[0]] == (prev, nxt), (bucket, d[0])
+
+
+def test_busy_workbook_is_counted_without_pairs(spark):
+    """Thousands of exports of one workbook within a day, landing in any order."""
+    rnd = random.Random(3)
+    data = []
+    for i in range(3000):
+        taken = T0 + dt.timedelta(seconds=rnd.randrange(86_400))
+        data.append((i, 1, taken, taken + dt.timedelta(seconds=rnd.randrange(40_000)), "x", []))
+    late = exports.late_exports(spark.createDataFrame(data, SHEET_EXPORTS_SCHEMA))
+    want = {e[0]: n for e in data if (n := sum(f[3] < e[3] and _newer(f, e) for f in data))}
+    assert {r["export_id"]: r["overtaken_by"] for r in late.collect()} == want

@@ -8,6 +8,7 @@ import pytest
 
 from adkpi import jobs
 from adkpi.operators import reference_sql
+from adkpi.schema import MEASURES
 
 from .conftest import assert_same_rows, data_root, duck_views, rows_of
 
@@ -39,6 +40,7 @@ KEYS = {
     "late_exports": ["export_id"],
     "export_freshness": ["workbook_id"],
     "snapshot_diff": ["export_id", "year", "month", "service"],
+    "ledger_versions": ["workbook_id", "year", "month", "service", *MEASURES, "first_export_id"],
     "kpis_per_export": ["export_id", "is_portfolio", "service"],
     "kpi_revisions": ["export_id", "is_portfolio", "service", "metric"],
     "no_data_tabs": ["workbook_id", "is_portfolio", "service"],
