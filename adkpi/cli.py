@@ -2,7 +2,7 @@
 
     spark-submit adkpi/cli.py refresh --tables /landing --out /reports
     spark-submit adkpi/cli.py refresh --tables /landing --csv /landing/csv --year 2026 --compare 2025 --out /reports
-    spark-submit adkpi/cli.py report scorecard --tables /landing --out /reports/scorecard
+    spark-submit adkpi/cli.py report scorecard --tables /landing --year 2026 --compare 2025 --out /reports/scorecard
     spark-submit adkpi/cli.py merge --tables /landing --history /warehouse/export_history
     spark-submit adkpi/cli.py sync --exports /landing/exports --rows /landing/rows --state /state/ledger
 
@@ -34,6 +34,11 @@ REPORTS = {
 }
 
 
+def _add_years(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--year", type=int, help="report year of this run, instead of each workbook's own")
+    parser.add_argument("--compare", type=int, help="year to compare --year with")
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="adkpi")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -41,12 +46,12 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--tables", required=True)
     p.add_argument("--out", required=True)
     p.add_argument("--csv", help="folder of CSV export files to read instead of sheet_rows")
-    p.add_argument("--year", type=int, help="report year of this run, instead of each workbook's own")
-    p.add_argument("--compare", type=int, help="year to compare --year with")
+    _add_years(p)
     p = sub.add_parser("report", help="write one report")
     p.add_argument("name", choices=sorted(REPORTS))
     p.add_argument("--tables", required=True)
     p.add_argument("--out", required=True)
+    _add_years(p)
     p = sub.add_parser("merge", help="merge landed lines into the export history")
     p.add_argument("--tables", required=True)
     p.add_argument("--history", required=True)
@@ -55,21 +60,25 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--rows", required=True)
     p.add_argument("--state", required=True)
     args = parser.parse_args(argv)
-    if args.command == "refresh" and args.compare and not args.year:
+    year, compare = getattr(args, "year", None), getattr(args, "compare", None)
+    if compare and not year:
         parser.error("--compare needs --year")
+    if args.command == "report" and year and args.name != "scorecard":
+        parser.error("only the scorecard takes --year")
 
     spark = SparkSession.builder.appName(f"adkpi-{args.command}").getOrCreate()
     if args.command == "refresh":
         workbooks, exports = tables.workbooks(spark, args.tables), tables.sheet_exports(spark, args.tables)
-        if args.year:
-            workbooks = dashboard.with_years(workbooks, args.year, args.compare)
+        if year:
+            workbooks = dashboard.with_years(workbooks, year, compare)
         if args.csv:
             dashboard.refresh_from_csv(spark, workbooks, exports, args.csv, args.out)
         else:
             dashboard.refresh(spark, workbooks, exports, tables.sheet_rows(spark, args.tables), args.out)
     elif args.command == "report":
         run = storage.new_run(args.out)
-        REPORTS[args.name](spark, args.tables).write.parquet(f"{run}/{args.name}")
+        chosen = {"report_year": year, "compare_year": compare} if year else {}
+        REPORTS[args.name](spark, args.tables, **chosen).write.parquet(f"{run}/{args.name}")
         storage.mark_complete(spark, run)
     elif args.command == "merge":
         history_merge.ExportHistory(spark, args.history).merge(

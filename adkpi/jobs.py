@@ -79,9 +79,13 @@ def yoy_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.yoy_all_years(_stats(spark, data_dir))
 
 
-def scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every workbook's KPI cards in its configured mode."""
-    return kpis.scorecard(_stats(spark, data_dir), tables.workbooks(spark, data_dir))
+def scorecard(spark: SparkSession, data_dir: str, report_year: int | None = None,
+              compare_year: int | None = None) -> DataFrame:
+    """Every KPI card, for each workbook's own years or for those given."""
+    workbooks = tables.workbooks(spark, data_dir)
+    if report_year:
+        workbooks = dashboard.with_years(workbooks, report_year, compare_year)
+    return kpis.scorecard(_stats(spark, data_dir), workbooks)
 
 
 def tab_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
