@@ -89,8 +89,8 @@ def _describe(width: int):
         for batch in batches:
             for piece in W.text_slices(batch, "text"):
                 tokens, first = shingle_sets(piece.column("text"), width)
-                yield pa.record_batch([piece.column("doc_id"), pa.array(np.diff(first)), pa.array(_class_ids(tokens, first))],
-                                      names=["doc_id", "n_shingles", "class"])
+                yield pa.record_batch([piece.column("doc_id"), piece.column("digest"), pa.array(np.diff(first)), pa.array(_class_ids(tokens, first))],
+                                      names=["doc_id", "digest", "n_shingles", "class"])
 
     return run
 
@@ -166,8 +166,8 @@ def _tokens_of(width: int):
                 wanted = piece.column("class").to_numpy(zero_copy_only=False)
                 row = np.repeat(np.arange(len(wanted)), np.diff(first))
                 keep = (_class_ids(tokens, first) == wanted)[row]
-                node = piece.column("node").to_numpy(zero_copy_only=False)
-                yield pa.record_batch([tokens[keep].view(np.int64), node[row[keep]]], names=["token", "node"])
+                owner = piece.column("set").to_numpy(zero_copy_only=False)
+                yield pa.record_batch([tokens[keep].view(np.int64), owner[row[keep]]], names=["token", "set"])
 
     return run
 
@@ -242,35 +242,38 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, doc_id:
     empty result.
     """
     rule = _Rule(percent)
-    texts = docs.select(docs[doc_id].cast("long").alias("doc_id"), docs[text].cast("string").alias("text"))
-    described = checkpoint(texts.mapInArrow(_describe(width), "doc_id long, n_shingles long, class long"))
+    texts = (docs.select(docs[doc_id].cast("long").alias("doc_id"), docs[text].cast("string").alias("text"))
+             .withColumn("digest", F.xxhash64("text")))
+    described = checkpoint(texts.mapInArrow(_describe(width), "doc_id long, digest long, n_shingles long, class long"))
     classes = (described.where("n_shingles > 0 and doc_id is not null").groupBy("class")
-               .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("size")))
+               .agg(F.min("doc_id").alias("node"), F.min_by("digest", "doc_id").alias("digest"), F.first("n_shingles").alias("size")))
 
     prefixes = texts.mapInArrow(_prefixes(width, rule), "token long, owner long, shared int")
     shared = (prefixes.repartition("token").sortWithinPartitions("token")
               .mapInArrow(_count_shared, "class long, shared int").groupBy("class").agg(F.sum("shared").alias("shared")))
     least = F.ceil(F.col("size") * percent / 100)
-    promising = (classes.join(shared, "class").where(F.col("shared") >= F.greatest(F.lit(1), F.floor(least / FILTER_SHARE)))
-                 .select("class", "node", "size"))
+    promising = checkpoint(classes.join(shared, "class").where(F.col("shared") >= F.greatest(F.lit(1), F.floor(least / FILTER_SHARE)))
+                           .select("class", "node", "digest", "size", F.monotonically_increasing_id().alias("set")))
 
-    pairs = (texts.join(promising, texts.doc_id == promising.node).select("text", "class", "node")
-             .mapInArrow(_tokens_of(width), "token long, node long"))
+    # One text stands for each set: a row stored twice would count every shingle twice, and a doc_id may have several sets.
+    pairs = (texts.withColumnRenamed("doc_id", "node").join(promising, ["node", "digest"]).dropDuplicates(["node", "digest"])
+             .select("text", "class", "set").mapInArrow(_tokens_of(width), "token long, set long"))
     # A shingle that only one set has can't match, wherever it stands in the order: it comes first and is left out.
     common = pairs.groupBy("token").count().where("count > 1")
-    ranked = pairs.join(common, "token").select("node", F.struct("count", "token").alias("t"))
+    ranked = pairs.join(common, "token").select("set", F.struct("count", "token").alias("t"))
     need = F.ceil(F.col("size") * percent / 100)
-    sets = checkpoint(ranked.groupBy("node").agg(F.sort_array(F.collect_list("t"))["token"].alias("tokens"))
-                      .join(promising, "node").where(F.size("tokens") >= need).select("node", "size", "tokens"))
+    sets = checkpoint(ranked.groupBy("set").agg(F.sort_array(F.collect_list("t"))["token"].alias("tokens"))
+                      .join(promising, "set").where(F.size("tokens") >= need).select("set", "node", "size", "tokens"))
 
-    prefix = sets.select("node", F.explode(F.slice("tokens", F.lit(1), (F.size("tokens") - need + 1).cast("int"))).alias("token"))
-    hubs = prefix.groupBy("token").agg(F.min("node").alias("hub"))
-    groups = components(prefix.join(hubs, "token").select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    prefix = sets.select("set", F.explode(F.slice("tokens", F.lit(1), (F.size("tokens") - need + 1).cast("int"))).alias("token"))
+    hubs = prefix.groupBy("token").agg(F.min("set").alias("hub"))
+    groups = (components(prefix.join(hubs, "token").select(F.col("set").alias("a"), F.col("hub").alias("b")))
+              .withColumnRenamed("node", "set"))
 
-    weights = (sets.join(groups, "node").groupBy("component")
+    weights = (sets.join(groups, "set").groupBy("component")
                .agg(F.ceil(F.sum(F.size("tokens")) / BLOCK_SHINGLES).cast("int").alias("blocks")))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    blocks = (sets.join(groups, "node").join(weights, "component")
+    own = F.pmod(F.xxhash64("set"), F.col("blocks"))
+    blocks = (sets.join(groups, "set").join(weights, "component")
               .select("component", "node", "size", "tokens", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
               .select(F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("block"), "node", "size", "tokens"))
     links = blocks.repartition("block").sortWithinPartitions("block").mapInArrow(_links(rule), "a long, b long")

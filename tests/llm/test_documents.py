@@ -64,6 +64,23 @@ def test_near_duplicates_find_every_link(docs):
     assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_rows_stored_twice_are_no_nearer(spark):
+    """Two texts with 46 of 100 shingles in common stay apart, however often each is stored."""
+    common = [f"c{i}" for i in range(50)]
+    texts = [" ".join(common + [f"{name}{i}" for i in range(54)]) for name in "ab"]
+    rows = [(i, text) for i, text in enumerate(texts)] * 2
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == [(0, 100, 0)] * 2 + [(1, 100, 1)] * 2
+
+
+def test_texts_under_one_id_are_compared_apart(spark):
+    """A text made of halves of two others is near neither, also where both have the same id."""
+    a, b = ([f"{name}{i}" for i in range(104)] for name in "ab")
+    rows = [(1, " ".join(a)), (1, " ".join(b)), (2, " ".join(a[:52] + b[:52]))]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(1, 1), (1, 1), (2, 2)]
+
+
 def test_licences(spark):
     # Notices made up for the test, one of them with a word left out.
     rows = [(1, "x Under the MIT-License. under the mit license"), (2, None), (3, "cc by"),
