@@ -154,3 +154,13 @@ def test_pipeline_on_odd_rows(spark, tmp_path):
         spark.createDataFrame(given, schema).write.parquet(f"{folder}/documents.parquet")
         packed = corpus_pipeline.run(spark, folder).collect()
         assert sorted((r.doc_id or 0, r.size) for r in packed) == sorted((i or 0, len(texts[t].encode())) for i, t in left)
+
+
+@pytest.mark.parametrize("copy", ["exact", "near"])
+def test_pipeline_decides_by_text_where_ids_clash(spark, copy):
+    import corpus_pipeline
+
+    a, b, c = _texts()[:3]
+    rows = [(3, a), (7, a if copy == "exact" else a + " end"), (7, b), (None, b), (None, c)]
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(3, a), (7, b), (None, c)} and kept.count() == 3
