@@ -3,7 +3,8 @@
 Both halves of the vectors are quantised separately, so two short lists of
 centroids make a fine grid of cells.  A query visits cells in the order of the
 summed distance of their two centroids, taken from a heap, until the cells hold
-a given share of all vectors, and ranks the entries of these cells exactly.
+a given share of all vectors and enough rows for a full answer, and ranks the
+entries of these cells exactly.
 """
 
 from __future__ import annotations
@@ -42,16 +43,17 @@ def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.argmin((centres**2).sum(axis=1) - 2 * points @ centres.T, axis=1)
 
 
-def visit(first: np.ndarray, second: np.ndarray, entries: np.ndarray, wanted: float) -> list[int]:
-    """Cells in the order of their summed distances, until they hold ``wanted`` entries."""
+def visit(first: np.ndarray, second: np.ndarray, entries: np.ndarray, wanted: float, rows: np.ndarray, least: int) -> list[int]:
+    """Cells in the order of their summed distances, until they hold ``wanted`` entries and ``least`` rows."""
     a, b = np.argsort(first), np.argsort(second)
-    heap, seen, cells, held = [(first[a[0]] + second[b[0]], 0, 0)], {(0, 0)}, [], 0
-    while heap and held < wanted:
+    heap, seen, cells, held, found = [(first[a[0]] + second[b[0]], 0, 0)], {(0, 0)}, [], 0, 0
+    while heap and (held < wanted or found < least):
         _, i, j = heapq.heappop(heap)
         cell = int(a[i]) * len(b) + int(b[j])
         if entries[cell]:
             cells.append(cell)
             held += entries[cell]
+            found += rows[cell]
         for x, y in ((i + 1, j), (i, j + 1)):
             if x < len(a) and y < len(b) and (x, y) not in seen:
                 seen.add((x, y))
@@ -69,9 +71,11 @@ def _start(cells: int):
         def rerank(rows: pa.RecordBatch, best: Best) -> None:
             points, wanted = aligned(matrix(rows.column("embedding")), asked)
             ids, held = rows.column("vec_id").to_numpy(), visited[:, list_values(rows.column("cells"))[0]]
-            for i, score in enumerate(wanted @ points.T):
-                at = np.flatnonzero((score >= best.beaten(i)) & held[i] & (ids != best.own[i]))
-                best.offer(i, ids[at], score[at])
+            for i, query in enumerate(wanted):
+                at = np.flatnonzero(held[i] & (ids != best.own[i]))
+                score = points[at] @ query
+                good = score >= best.beaten(i)
+                best.offer(i, ids[at[good]], score[good])
 
         return rerank
 
@@ -82,6 +86,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int, vec_id: str
                        visited: float = VISITED) -> DataFrame:
     """About the ``k`` rows with the largest inner product for every query row, its own id left out.
 
+    A query has fewer than ``k`` only where the table has no more other rows.
+
     Every row is indexed; only the centroids are fitted to a sample of at most
     SAMPLE vectors.  ``is_query`` is a condition on ``vec_id``.  Returns
     query_id, rank (from 1), vec_id and score (double), ties to the smaller
@@ -110,16 +116,16 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int, vec_id: str
 
     indexed = rows.withColumn("cell", cell_of("embedding"))
     # Copies of a vector count once, or a frequent one would use up a query's visits.
-    held = (indexed.select("cell", F.xxhash64("embedding").alias("vector")).distinct()
-            .groupBy("cell").count().toPandas())
-    entries = np.zeros(grid)
-    entries[held["cell"]] = held["count"]
+    held = (indexed.groupBy("cell", F.xxhash64("embedding").alias("vector")).agg(F.count("*").alias("n"))
+            .groupBy("cell").agg(F.count("*").alias("vectors"), F.sum("n").alias("n")).toPandas())
+    entries, n_rows = np.zeros(grid), np.zeros(grid)
+    entries[held["cell"]], n_rows[held["cell"]] = held["vectors"], held["n"]
 
     @F.pandas_udf("array<int>")
     def visits(series: pd.Series) -> pd.Series:
         first, second = halves(series)
         near = zip(-first @ books[0].T, -second @ books[1].T)
-        return pd.Series([visit(a, b, entries, visited * entries.sum()) for a, b in near])
+        return pd.Series([visit(a, b, entries, visited * entries.sum(), n_rows, k + 1) for a, b in near])
 
     queries = rows.where(is_query).withColumn("cells", visits("embedding"))
     return search_rows(indexed.select("vec_id", "embedding", F.array("cell").alias("cells")), queries, _start(grid), k, "double")

@@ -75,3 +75,12 @@ def test_approximate_neighbours(vectors):
     hits = sum(r.vec_id in dict(_best(points, r.query_id, 7)) for r in got)
     assert len(got) == 84 and hits >= 0.9 * 84
     assert nearest_neighbours(table.limit(0), F.col("vec_id") % 50 == 0, 7).count() == 0
+
+
+@pytest.mark.parametrize("different, copies", [(15, 1), (3, 1), (15, 4), (30, 1)])
+def test_approximate_neighbours_fill_every_answer(spark, different, copies):
+    """Small tables give k rows for each query, or all others if there are fewer."""
+    points = np.random.default_rng(6).normal(size=(different, 8)).tolist() * copies
+    table = spark.createDataFrame(list(enumerate(points)), "vec_id long, embedding array<double>")
+    got = nearest_neighbours(table, F.col("vec_id") % 5 == 0, 20).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in got} == {q: min(20, len(points) - 1) for q in range(0, len(points), 5)}
