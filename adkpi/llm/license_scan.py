@@ -4,7 +4,7 @@ Every run of three words of a text is joined to the places where known notices
 have it.  A match at word q of the text and word p of a notice votes for the
 diagonal q - p, the place where the notice would begin.  Where words were added
 or left out, a notice leaves several neighbouring diagonals, which are merged;
-the merged span is accepted if enough of the notice stands in it.
+the merged span is accepted if enough different runs of the notice stand in it.
 
 Everything is a DataFrame expression; the notices are a short fixed list, so
 their side of the join is broadcast.
@@ -41,6 +41,31 @@ NOTICES = {
     "cc-by": "This work is licensed under a Creative Commons Attribution",
 }
 
+#: Later paragraphs of the notices, for texts that quote a licence without its opening.  Wording that
+#: other licences share is left out, as it would name the wrong one.
+PARAGRAPHS = [
+    ("mit", "The above copyright notice and this permission notice shall be included in all copies or substantial portions "
+            "of the Software"),
+    ("mit", "purpose and noninfringement. In no event shall the authors or copyright holders be liable for any claim, damages "
+            "or other liability, whether in an action of contract, tort or otherwise"),
+    ("apache-2", "Unless required by applicable law or agreed to in writing, software distributed under the License is "
+                 "distributed on an as is basis, without warranties or conditions of any kind, either express or implied"),
+    ("apache-2", "See the License for the specific language governing permissions and limitations under the License"),
+    ("bsd", "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+            "following disclaimer"),
+    ("bsd", "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+            "following disclaimer in the documentation and/or other materials provided with the distribution"),
+    ("bsd", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+            "products derived from this software without specific prior written permission"),
+    ("bsd", "This software is provided by the copyright holders and contributors as is and any express or implied warranties"),
+    ("gpl-notice", "This program is distributed in the hope that it will be useful, but without any warranty; without even "
+                   "the implied warranty of merchantability or fitness for a particular purpose"),
+    ("gpl-notice", "You should have received a copy of the GNU General Public License along with this program"),
+    ("mpl-2", "If a copy of the MPL was not distributed with this file, You can obtain one at"),
+    ("isc", "provided that the above copyright notice and this permission notice appear in all copies"),
+    ("isc", "The software is provided as is and the author disclaims all warranties with regard to this software"),
+]
+
 #: Words in a run.
 RUN = 3
 #: Diagonals at most this far apart belong to one place.
@@ -86,7 +111,7 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", p
     """
     known = _runs(docs.sparkSession, [
         *((label, phrase, True) for phrase, label in (PHRASES if phrases is None else phrases).items()),
-        *((label, notice, False) for label, notice in (NOTICES if notices is None else notices).items())])
+        *((label, notice, False) for label, notice in ([*NOTICES.items(), *PARAGRAPHS] if notices is None else notices.items()))])
     texts = docs.select(docs[doc_id].alias("doc_id"), words(F.coalesce(docs[text].cast("string"), F.lit(""))).alias("words"))
     placed = (texts.withColumn("row", F.monotonically_increasing_id()).withColumn("n_words", F.size("words").cast("long"))
               .select("row", "doc_id", "n_words", "words", F.posexplode_outer("words").alias("q", "w0")))
@@ -100,12 +125,14 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", p
     # One row stays for a text without matches.
     votes = (matches.where(same | (F.coalesce("q", F.lit(0)) == 0))
              .groupBy(*row, *[F.when(same, F.col(c)).alias(c) for c in notice], F.when(same, F.col("q") - F.col("p")).alias("start"))
-             .agg(F.count("p").alias("votes")))
+             .agg(F.collect_set(F.when(same, F.col("p"))).alias("found")))
 
     along = Window.partitionBy("row", "notice").orderBy("start")
     apart = F.col("exact") | (F.col("start") - F.lag("start").over(along) > SLACK)
     places = votes.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("place", F.sum("apart").over(along))
-    spans = places.groupBy(*row, *notice, "place").agg(F.min("start").alias("start"), F.sum("votes").alias("votes"))
+    # A run that recurs within a span is still one part of the notice.
+    spans = (places.select(*row, *notice, "place", "start", F.explode_outer("found").alias("p"))
+             .groupBy(*row, *notice, "place").agg(F.min("start").alias("start"), F.size(F.collect_set("p")).alias("votes")))
     share = F.when(F.col("runs").isNotNull(), F.least(F.lit(1.0), F.col("votes") / F.col("runs")))
     found = spans.withColumn("share", F.when(share >= F.when(F.col("exact"), 1.0).otherwise(LEAST_SHARE), share))
     base = F.col("exact") & F.col("share").isNotNull()

@@ -91,6 +91,13 @@ def test_licences(spark):
     assert (got[3].labels, got[4].base_labels, got[4].labels) == ("", "", "mit")
 
 
+def test_licences_need_different_parts_of_a_notice(spark):
+    """One recurring run is no notice; a later paragraph without the opening is."""
+    rows = [(1, "gnu general public " * 4), (2, "x The above copyright notice and this permission notice shall be included in all copies.")]
+    got = {r.doc_id: r.labels for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: "", 2: "mit"}
+
+
 def test_languages_and_their_mixtures(spark):
     labelled = spark.createDataFrame([("the cat and the dog " * 9, "a"), ("über größe für schön " * 9, "b"), (None, "a"), ("x", None)], "text string, lang string")
     texts = [(1, "the dog and the cat"), (2, "schön über größe"), (3, None), (4, "12 !?"), (5, "the cat and the dog " * 20 + "für schön über größe " * 9)]
