@@ -171,3 +171,12 @@ def test_pipeline_decides_by_text_where_ids_clash(spark, copy):
     rows = [(3, a), (7, a if copy == "exact" else a + " end"), (7, b), (None, b), (None, c)]
     kept = corpus_pipeline.keep_one_of_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
     assert {(r.doc_id, r.text) for r in kept.collect()} == {(3, a), (7, b), (None, c)} and kept.count() == 3
+
+
+def test_pipeline_keeps_the_languages_asked_for(spark):
+    import corpus_pipeline
+
+    rows = [(1, "the cat and the dog " * 9, "a"), (2, "über größe für schön " * 9, "b"), (3, "12 !?", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {str(names): {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "", names).collect()} for names in (None, ["b"])}
+    assert kept == {"None": {1, 2}, "['b']": {2}}
