@@ -15,6 +15,7 @@ from adkpi.llm.chat_tree import build_forest, read_back
 from adkpi.llm.feistel_shards import assign_shards
 from adkpi.llm.inverted_multi_index import nearest_neighbours
 from adkpi.llm.language_mixture import identify, learn
+from adkpi.llm.lexical_scan import rank_documents
 from adkpi.llm.license_scan import scan_licenses
 from adkpi.llm.ngram_jaccard import near_duplicates
 from adkpi.llm.substring_dedup import remove_repeats
@@ -79,6 +80,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_neighbours(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
 
 
+def matching_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that share the weightiest terms with each benchmark item."""
+    return rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), k=20)
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in a reproducible random order over eight shards of equal length."""
     docs = _table(spark, data_dir, "documents").select(
