@@ -18,6 +18,7 @@ from adkpi.llm.language_mixture import identify, learn
 from adkpi.llm.lexical_scan import rank_documents
 from adkpi.llm.license_scan import scan_licenses
 from adkpi.llm.ngram_jaccard import near_duplicates
+from adkpi.llm.streaming_dedup import deduplicate
 from adkpi.llm.substring_dedup import remove_repeats
 from adkpi.llm.va_file import exact_neighbours
 
@@ -80,6 +81,12 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_neighbours(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
 
 
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are copies of others but for white space, and which of them stays."""
+    found = deduplicate(spark, f"{data_dir}/documents.parquet")
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
 def matching_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 documents that share the weightiest terms with each benchmark item."""
     return rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), k=20)
