@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType
 from adkpi.llm.best_fit_packing import pack_documents
 from adkpi.llm.bpe_stream import encode_and_decode
 from adkpi.llm.chat_tree import build_forest, read_back
+from adkpi.llm.collocations import collocations
 from adkpi.llm.feistel_shards import assign_shards
 from adkpi.llm.inverted_multi_index import nearest_neighbours
 from adkpi.llm.language_mixture import identify, learn
@@ -81,6 +82,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_neighbours(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
 
 
+def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 firmest phrases of two or three words."""
+    return collocations(_table(spark, data_dir, "documents"), least=10, share=50, top=2000)
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are copies of others but for white space, and which of them stays."""
     found = deduplicate(spark, f"{data_dir}/documents.parquet")

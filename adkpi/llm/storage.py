@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's ``spark.checkpoint.dir``; where none is set, a folder below the
-    warehouse, which a cluster shares as well, becomes the session's."""
+    """The session's ``spark.checkpoint.dir``.
+
+    A local session without one gets a folder below its warehouse; on a cluster the
+    setting is required, since the default warehouse lies on one machine's disk.
+    """
     context = spark.sparkContext
     if not context.getCheckpointDir():
         configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         context.setCheckpointDir(configured or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "checkpoints"))
     return context.getCheckpointDir()
 
@@ -21,3 +27,10 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared folder and read it from there."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def written(df: DataFrame) -> DataFrame:
+    """The same as a Parquet table, which is smaller and read by columns, but stays until someone removes it."""
+    path = f"{shared_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
