@@ -85,22 +85,26 @@ def decide(spark: SparkSession, files: str, state: str, doc_id: str = "doc_id",
 
     # A text with very many copies is compared in several parts, each with its own copy of the text that stays.
     parts = F.ceil(F.col("n") / COPIES)
-    hits = (_content(spark.read.parquet(files), doc_id, text, digest).join(known.where("n > 1"), "digest")
-            .withColumn("part", F.pmod(F.xxhash64("place"), parts)))
+    hits = checkpoint(_content(spark.read.parquet(files), doc_id, text, digest).join(known.where("n > 1"), "digest")
+                      .withColumn("part", F.pmod(F.xxhash64("place"), parts)))
     stays = hits.where("place = keep_place").select(
         "digest", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"), F.col("content").alias("stored"))
     checked = checkpoint(hits.join(stays, ["digest", "part"]).select(
         "doc_id", "place", "digest", "keep_id", "keep_place", "n", F.when(F.col("content") != F.col("stored"), F.col("content")).alias("other")))
 
-    # Different texts with one digest make groups of their own.
+    alike = checked.where("other is null").select(
+        "doc_id", "keep_id", F.col("n").alias("group_size"), (F.col("place") == F.col("keep_place")).alias("kept"), "digest")
     others = checked.where("other is not null")
+    if others.isEmpty():
+        return single.select(columns).union(alike)
+
+    # Different texts with one digest make groups of their own.
     strangers = others.groupBy("digest").agg(F.count("*").alias("strangers"))
-    alike = checked.where("other is null").join(strangers, "digest", "left").select(
-        "doc_id", "keep_id", (F.col("n") - F.coalesce("strangers", F.lit(0))).alias("group_size"), (F.col("place") == F.col("keep_place")).alias("kept"), "digest")
+    alike = alike.join(strangers, "digest", "left").withColumn("group_size", F.col("group_size") - F.coalesce("strangers", F.lit(0)))
     groups = others.groupBy("digest", "other").agg(_first().alias("first"), F.count("*").alias("group_size"))
     apart = others.select("doc_id", "place", "digest", "other").join(groups, ["digest", "other"]).select(
         "doc_id", F.col("first.doc_id").alias("keep_id"), "group_size", (F.col("place") == F.col("first.place")).alias("kept"), "digest")
-    return single.select(columns).union(alike.select(columns)).union(apart.select(columns))
+    return single.select(columns).union(alike.select(columns)).union(apart)
 
 
 def deduplicate(spark: SparkSession, files: str, state: str | None = None, doc_id: str = "doc_id", text: str = "text",
