@@ -59,6 +59,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--exports", required=True)
     p.add_argument("--rows", required=True)
     p.add_argument("--state", required=True)
+    p.add_argument("--landing", action="store_true", help="files are still landing: keep the old sheet where a new one's lines came just now")
     args = parser.parse_args(argv)
     year, compare = getattr(args, "year", None), getattr(args, "compare", None)
     if compare and not year:
@@ -84,7 +85,7 @@ def main(argv: list[str] | None = None) -> None:
         history_merge.ExportHistory(spark, args.history).merge(
             tables.sheet_rows(spark, args.tables), tables.sheet_exports(spark, args.tables))
     elif args.command == "sync":
-        ledger_sync.LedgerSync(spark, args.exports, args.rows, args.state).run()
+        ledger_sync.LedgerSync(spark, args.exports, args.rows, args.state).run(ended=not args.landing)
 
 
 if __name__ == "__main__":

@@ -9,10 +9,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from adkpi.operators import ledger
+from adkpi.operators import kpis, ledger, views
 from adkpi.plans import dashboard, history_merge, storage
 from adkpi.schema import LEDGER_COLUMNS, SHEET_EXPORTS_SCHEMA
-from adkpi.streaming import ledger_sync
+from adkpi.streaming import ledger_sync, scorecard_stream
 
 from .golden import HEADER, T0, golden_tables
 
@@ -79,6 +79,42 @@ def test_sync_ignores_late_older_export_and_repeated_file(spark, compact_every,
     assert {r["export_id"] for r in sync.ledger.index().collect()} == {11}
 
 
+def test_readers_never_see_part_of_a_sheet(spark):
+    """A sheet whose lines take three micro-batches to land replaces the old one at once."""
+    wb, ex, rows = _two_snapshots(spark)
+    other = ex.where("export_id = 10").withColumns({"export_id": F.lit(20).cast("long"), "workbook_id": F.lit(2).cast("long")})
+    new, old = rows.where("export_id = 11"), rows.where("export_id = 10")
+    others = old.withColumn("export_id", F.lit(20).cast("long"))
+    # Lines of the new sheet land before, with and after its record, made up for the test.
+    steps = [(ex.where("export_id = 10"), old), (other, new.where("row_no < 4")), (ex.where("export_id = 11"), new.where("row_no in (4, 5)")),
+             (other, new.where("row_no > 5")), (other, others), (other, others)]
+    land = tempfile.mkdtemp(prefix="whole-")
+    stream = scorecard_stream.ScorecardStream(spark, f"{land}/exports", f"{land}/rows", f"{land}/state", wb)
+
+    def content(*tables):
+        return [sorted(map(str, t.where("workbook_id = 1").drop("exported_at").collect())) for t in tables]
+
+    def sheet(export_id):
+        then = ledger.current_ledger(rows, ex.where(F.col("export_id") == export_id))
+        return content(then, kpis.scorecard(views.month_stats(then), wb))
+
+    def shown():
+        return content(ledger_sync.LedgerSync.current(stream), stream.current())
+
+    seen = []
+    for i, (records, lines) in enumerate(steps):
+        records.coalesce(1).write.parquet(f"{land}/exports/{i:05d}")
+        lines.coalesce(1).write.parquet(f"{land}/rows/{i:05d}")
+        stream.run(ended=False)
+        seen.append(shown())
+    assert seen == [[[], []]] + [sheet(10)] * 3 + [sheet(11)] * 2
+    # The new sheet is read from the batches that brought it, and from no other folder.
+    files = stream.whole_rows(stream.ledger.index().where("workbook_id = 1")).inputFiles()
+    assert {f.split("batch=")[1].split("/")[0] for f in files if "landed_lines" in f} == {"1", "2", "3"}
+    stream.run()
+    assert stream.waiting().isEmpty() and shown() == sheet(11)
+
+
 def test_history_merge_starts_from_an_empty_merge(spark):
     wb, ex, rows = _two_snapshots(spark)
     history = history_merge.ExportHistory(spark, tempfile.mkdtemp(prefix="history-") + "/table")
