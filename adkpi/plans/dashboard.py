@@ -58,10 +58,11 @@ def refresh_from_csv(spark: SparkSession, workbooks: DataFrame, exports: DataFra
     are listed in the output table ``rejected_files``.
     """
     run = storage.new_run(root)
-    files = _write(csv_exports.csv_files(spark, csv_root), run, "_csv_files")
+    records = _write(csv_exports.read_records(spark, csv_root), run, "_csv_records")
+    files = csv_exports.files_of(records)
     _write(files.where(F.size("collisions") > 0), run, "rejected_files")
     accepted = exports.join(files.where(F.size("collisions") == 0), "export_id", "left_semi")
-    result = _write_tables(workbooks, accepted, csv_exports.read_csv_exports(spark, csv_root), run)
+    result = _write_tables(workbooks, accepted, csv_exports.lines_of(records), run)
     storage.mark_complete(spark, run)
     return result
 
