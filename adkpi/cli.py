@@ -1,6 +1,7 @@
 """Command line for the jobs a data team schedules.
 
     spark-submit adkpi/cli.py refresh --tables /landing --out /reports
+    spark-submit adkpi/cli.py refresh --tables /landing --changed --out /reports
     spark-submit adkpi/cli.py refresh --tables /landing --csv /landing/csv --year 2026 --compare 2025 --out /reports
     spark-submit adkpi/cli.py report scorecard --tables /landing --year 2026 --compare 2025 --out /reports/scorecard
     spark-submit adkpi/cli.py merge --tables /landing --history /warehouse/export_history
@@ -46,6 +47,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--tables", required=True)
     p.add_argument("--out", required=True)
     p.add_argument("--csv", help="folder of CSV export files to read instead of sheet_rows")
+    p.add_argument("--changed", action="store_true", help="renew only the workbooks whose current export changed since the last refresh")
     _add_years(p)
     p = sub.add_parser("report", help="write one report")
     p.add_argument("name", choices=sorted(REPORTS))
@@ -64,6 +66,8 @@ def main(argv: list[str] | None = None) -> None:
     year, compare = getattr(args, "year", None), getattr(args, "compare", None)
     if compare and not year:
         parser.error("--compare needs --year")
+    if getattr(args, "changed", False) and (year or args.csv):
+        parser.error("--changed takes neither --year nor --csv")
     if args.command == "report" and year and args.name != "scorecard":
         parser.error("only the scorecard takes --year")
 
@@ -75,7 +79,8 @@ def main(argv: list[str] | None = None) -> None:
         if args.csv:
             dashboard.refresh_from_csv(spark, workbooks, exports, args.csv, args.out)
         else:
-            dashboard.refresh(spark, workbooks, exports, tables.sheet_rows(spark, args.tables), args.out)
+            refresh = dashboard.refresh_changed if args.changed else dashboard.refresh
+            refresh(spark, workbooks, exports, tables.sheet_rows(spark, args.tables), args.out)
     elif args.command == "report":
         run = storage.new_run(args.out)
         chosen = {"report_year": year, "compare_year": compare} if year else {}

@@ -44,3 +44,10 @@ def infinite(n: Column, d: Column) -> Column:
 def change_pct(current: Column, prior: Column) -> Column:
     """100 * (current - prior) / prior, null when prior is 0."""
     return F.when(prior != 0, (current - prior) * 100 / prior)
+
+
+def differs(a: Column, b: Column) -> Column:
+    """Whether two values are more than 1e-9 apart relative to the larger one; null equals only null."""
+    scale = F.greatest(F.abs(a), F.abs(b))
+    apart = (scale == float("inf")) | (F.abs(a - b) > F.lit(1e-9) * scale)
+    return ~a.eqNullSafe(b) & F.coalesce(apart, F.lit(True))

@@ -5,6 +5,9 @@ is derived from that written copy, so all of a workbook's outputs come from
 one snapshot.  Outputs go to a fresh run folder that is marked complete
 last: readers take the newest complete run, so a refresh replaces all
 outputs together and a rerun on the same input gives identical outputs.
+
+``refresh_changed`` writes a run that holds only the workbooks whose current
+export changed.  Readers take each workbook from the newest run that has it.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import ratios
 from ..operators import kpis, ledger, series, views
 from ..schema import SCOPE
 from ..sources import csv_exports
@@ -33,6 +37,11 @@ SINGLE_SERIES_TABLES = {
     "cpa_series": "all_cpa",
 }
 
+#: Table of the workbooks that a run renews; a run without one holds all workbooks.
+RENEWED = "_renewed"
+#: Runs of changed workbooks that readers put together before they are merged into one.
+MERGE_AFTER = 24
+
 
 def _write(df: DataFrame, run: str, name: str) -> DataFrame:
     df.write.parquet(f"{run}/{name}")
@@ -136,9 +145,80 @@ def _write_tables(workbooks: DataFrame, exports: DataFrame, rows: DataFrame, run
     return _write(summary, run, "refresh_summary")
 
 
+def refresh_changed(spark: SparkSession, workbooks: DataFrame, exports: DataFrame, rows: DataFrame,
+                    root: str) -> DataFrame:
+    """Renew the workbooks under ``root`` whose current export is not the one shown.
+
+    Returns one row per renewed workbook: the export that was shown (null for a new
+    workbook), the one shown now, and the number of cards that appeared, went or
+    changed their value.  If nothing changed, nothing is written.  The shown tables
+    then equal those of a full refresh, as long as ``workbooks`` is the same; after a
+    change of report years a full refresh is needed.
+    """
+    shown = read_output(spark, root, "refresh_summary").select("workbook_id", F.col("export_id").alias("previous_export_id"))
+    changed = (
+        ledger.latest_snapshot(exports).join(shown, "workbook_id", "left")
+        .where(~F.col("export_id").eqNullSafe(F.col("previous_export_id"))).select("workbook_id", "previous_export_id", "export_id")
+    )
+    if changed.isEmpty():
+        return changed.withColumn("cards_changed", F.lit(0).cast("long"))
+    run = storage.new_run(root)
+    changed = _write(changed, run, RENEWED)
+    _write_tables(workbooks.join(changed, "workbook_id", "left_semi"), exports.join(changed, ["workbook_id", "export_id"], "left_semi"), rows, run)
+    old, new = read_output(spark, root, "scorecard").join(changed, "workbook_id", "left_semi"), spark.read.parquet(f"{run}/scorecard")
+    renewals = _write(changed.join(_changed_cards(old, new), "workbook_id", "left").fillna(0, "cards_changed"), run, "renewals")
+    storage.mark_complete(spark, run)
+    if len(_runs(spark, root)) > MERGE_AFTER:
+        merge_runs(spark, root)
+    return renewals
+
+
+def _changed_cards(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Cards per workbook that only one side has or whose values differ."""
+    sides = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+
+    def value(name: str, is_new: bool):
+        return F.max(F.when(F.col("is_new") == is_new, F.col(name)))
+
+    both = F.count(F.lit(1)) == 2
+    same = both & ~ratios.differs(value("current", False), value("current", True)) & ~ratios.differs(value("prior", False), value("prior", True))
+    cards = sides.groupBy(*SCOPE, "metric").agg(same.alias("same"))
+    return cards.groupBy("workbook_id").agg(F.count_if(~F.col("same")).alias("cards_changed"))
+
+
+def merge_runs(spark: SparkSession, root: str) -> None:
+    """Write what readers see under ``root`` as one run, so that they need to open no other."""
+    run = storage.new_run(root)
+    for folder in storage.folders(spark, _runs(spark, root)[0]):
+        name = folder.rsplit("/", 1)[-1]
+        _write(read_output(spark, root, name), run, name)
+    storage.mark_complete(spark, run)
+
+
+def _runs(spark: SparkSession, root: str) -> list[str]:
+    """The newest complete run of all workbooks and the later ones of changed workbooks."""
+    runs: list[str] = []
+    for run in reversed(storage.complete_runs(spark, root)):
+        runs.insert(0, run)
+        if not storage.exists(spark, f"{run}/{RENEWED}"):
+            return runs
+    return []
+
+
 def read_output(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """An output table of the newest complete refresh under ``root``."""
-    run = storage.latest_run(spark, root)
-    if run is None:
+    """An output table as the complete refreshes under ``root`` left it."""
+    runs = _runs(spark, root)
+    if not runs:
         raise FileNotFoundError(f"no complete dashboard run under {root}")
-    return spark.read.parquet(f"{run}/{name}")
+    shown, renewed = None, None
+    for run in reversed(runs):
+        if not storage.exists(spark, f"{run}/{name}"):
+            continue
+        table = spark.read.parquet(f"{run}/{name}")
+        if renewed is not None:
+            table = table.join(renewed, "workbook_id", "left_anti")
+        shown = table if shown is None else table.unionByName(shown)
+        if run != runs[0]:
+            ids = spark.read.parquet(f"{run}/{RENEWED}").select("workbook_id")
+            renewed = ids if renewed is None else renewed.union(ids)
+    return shown

@@ -45,6 +45,33 @@ def test_refresh_writes_one_snapshot_and_reruns_identically(spark):
     assert run and os.path.exists(os.path.join(run.replace("file:", ""), storage.COMPLETE))
 
 
+def test_refreshing_what_changed_equals_a_full_refresh(spark):
+    """One new export renews one workbook; the other's files stay as they are."""
+    wb, ex, rows = _two_snapshots(spark)
+
+    def second(df, *ids):
+        return df.unionByName(df.withColumns({i: F.col(i) + 100 for i in ids}))
+
+    wb, rows = second(wb, "workbook_id"), second(rows, "export_id")
+    ex = second(ex, "workbook_id", "export_id")
+    root, full = tempfile.mkdtemp(prefix="changed-"), tempfile.mkdtemp(prefix="full-")
+    dashboard.refresh(spark, wb, ex.where("export_id <> 11"), rows, root)
+    got = dashboard.refresh_changed(spark, wb, ex, rows, root).collect()
+    before = [r.asDict() for r in got]
+    assert [(r["workbook_id"], r["previous_export_id"], r["export_id"]) for r in before] == [(1, 10, 11)] and 0 < before[0]["cards_changed"] <= 28
+    run = storage.latest_run(spark, root)
+    assert {r.workbook_id for r in spark.read.parquet(f"{run}/current_ledger").collect()} == {1}
+    assert dashboard.refresh_changed(spark, wb, ex, rows, root).isEmpty() and storage.latest_run(spark, root) == run
+    dashboard.refresh(spark, wb, ex, rows, full)
+    names = [f.rsplit("/", 1)[-1] for f in storage.folders(spark, storage.latest_run(spark, full))]
+    for merged in (False, True):
+        if merged:
+            dashboard.merge_runs(spark, root)
+        for name in names:
+            mine, whole = (sorted(map(str, dashboard.read_output(spark, r, name).collect())) for r in (root, full))
+            assert mine == whole, name
+
+
 def test_history_merge_is_idempotent(spark):
     wb, ex, rows = _two_snapshots(spark)
     h = history_merge.ExportHistory(spark, os.path.join(tempfile.mkdtemp(prefix="hist-"), "t"))
