@@ -35,12 +35,8 @@ from adkpi.llm.wordhash import text_slices
 
 #: Symbols read beyond the lookahead before tokens are emitted.
 READ_AHEAD = 64
-#: Encoded pieces a process remembers; all are forgotten when more come.
-REMEMBERED = 300_000
-#: Characters of a piece that is merged together with others; longer ones are streamed.
-SHORT = 40
-#: More than any token id.
-_WIDE = 1 << 31
+#: Characters of encoded pieces that a process remembers; all are forgotten when more come.
+REMEMBERED = 2_000_000
 _BEYOND_LATIN = regex.compile("[^\\u0000-\\u024f\\u2010-\\u2027]")
 #: Token ids that the decoder turns to text at a time.
 DECODED_AT_ONCE = 4096
@@ -83,14 +79,7 @@ class WordBpe:
         self.byte_character = byte_characters()
         names = {i: t for t, i in self.ids.items()} | {i: t for t, i in special.items()}
         self.token_bytes = {i: t.encode() for i, t in names.items()}
-        self.known: dict[str, bytes] = dict(self.special)
-        pairs = np.array([[self.ids[a], self.ids[b]] for a, b in merges], dtype=np.int64).reshape(-1, 2)
-        keys = pairs[:, 0] * _WIDE + pairs[:, 1]
-        self.pair_ranks = np.argsort(keys)
-        self.pair_keys = keys[self.pair_ranks]
-        self.merged_ids = np.array([self.ids[a + b] for a, b in merges], dtype=np.int64)
-        self.byte_ids, self.last_byte_ids = (
-            np.array([self.ids[self.byte_character[b] + end] for b in range(256)]) for end in ("", self.end))
+        self.known, self.remembered = dict(self.special), 0
         self.library = Tokenizer.from_str(definition)
         self.byte_of = str.maketrans({c: chr(b) for b, c in self.byte_character.items()})
 
@@ -141,58 +130,23 @@ class WordBpe:
         characters = piece.translate(self.byte_character) if piece.isascii() else piece.encode().decode("latin-1").translate(self.byte_character)
         return [*characters[:-1], characters[-1] + self.end]
 
-    def _rank_pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        key = left.astype(np.int64) * _WIDE + right
-        at = np.minimum(np.searchsorted(self.pair_keys, key), len(self.pair_keys) - 1)
-        return np.where(self.pair_keys[at] == key, self.pair_ranks[at], len(self.rank))
-
-    def merge_many(self, pieces: list[str]) -> list[bytes]:
-        """Token ids of many short pieces: in every round each piece merges its earliest pair."""
-        raw = [p.encode() for p in pieces]
-        size = np.array([len(r) for r in raw])
-        inside = np.arange(size.max()) < size[:, None]
-        tokens = np.full(inside.shape, -1, dtype=np.int64)
-        tokens[inside] = self.byte_ids[np.frombuffer(b"".join(raw), dtype=np.uint8)]
-        tokens[np.arange(len(raw)), size - 1] = self.last_byte_ids[[r[-1] for r in raw]]
-        order, open_, out = self._rank_pairs(tokens[:, :-1], tokens[:, 1:]), np.arange(len(raw)), [b""] * len(raw)
-        while True:
-            row = np.arange(len(open_))
-            at = order.argmin(axis=1) if order.shape[1] else np.zeros(len(row), np.int64)
-            best = order[row, at] if order.shape[1] else np.full(len(row), len(self.rank))
-            for i in np.flatnonzero(best == len(self.rank)):
-                out[open_[i]] = tokens[i][tokens[i] >= 0].astype(np.int32).tobytes()
-            go = best < len(self.rank)
-            if not go.any():
-                return out
-            open_, at, best, tokens, order = open_[go], at[go], best[go], tokens[go], order[go]
-            row, column = np.arange(len(open_)), np.arange(tokens.shape[1] - 1)
-            tokens = np.where(column <= at[:, None], tokens[:, :-1], tokens[:, 1:])
-            tokens[row, at] = self.merged_ids[best]
-            order = np.where(column[:-1] < at[:, None], order[:, :-1], order[:, 1:])
-            has = at > 0
-            order[row[has], at[has] - 1] = self._rank_pairs(tokens[row[has], at[has] - 1], tokens[row[has], at[has]])
-            has = at < order.shape[1]
-            order[row[has], at[has]] = self._rank_pairs(tokens[row[has], at[has]], tokens[row[has], at[has] + 1])
-
     def encode_piece(self, piece: str) -> bytes:
         """Token ids of one piece of any length."""
-        return array("i", map(self.ids.__getitem__, self.transduce(self._symbols(piece)))).tobytes()
+        ids = array("i", map(self.ids.__getitem__, self.transduce(self._symbols(piece)))).tobytes()
+        if self.remembered > REMEMBERED:
+            self.known, self.remembered = dict(self.special), 0
+        self.known[piece], self.remembered = ids, self.remembered + len(piece)
+        return ids
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text; strings of special tokens count as those tokens."""
-        split = []
+        out = []
         for text in texts:
             pieces = []
             for part in self.specials.split(text) if self.specials else [text]:
                 pieces += [part] if part in self.special else self.split(part)
-            split.append(pieces)
-        if len(self.known) >= REMEMBERED:
-            self.known = dict(self.special)
-        new = {p for pieces in split for p in pieces if p not in self.known and len(p) <= SHORT}
-        if new:
-            self.known.update(zip(new, self.merge_many(list(new))))
-        known = self.known.get
-        return [np.frombuffer(b"".join([known(p) or self.encode_piece(p) for p in pieces]), dtype=np.int32) for pieces in split]
+            out.append(np.frombuffer(b"".join([self.known.get(p) or self.encode_piece(p) for p in pieces]), dtype=np.int32))
+        return out
 
     def decode(self, ids: Iterable[int]) -> str:
         """Token strings joined by one space, as for vocabulary files without a decoder section."""
