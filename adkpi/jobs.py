@@ -280,9 +280,15 @@ def ledger_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(run)
 
 
-def kpis_per_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report-year KPIs of every snapshot."""
+def kpis_per_export(spark: SparkSession, data_dir: str, line_versions: str | None = None) -> DataFrame:
+    """Report-year KPIs of every snapshot.
+
+    ``line_versions`` names a table that ``ledger_versions`` wrote; it is then read
+    instead of all sheet lines.
+    """
     rows, exp = _raw(spark, data_dir)
+    if line_versions:
+        return history.kpis_from_versions(spark.read.parquet(line_versions), exp, tables.workbooks(spark, data_dir))
     return history.kpis_per_export(ledger.clean_ledger(rows, exp), tables.workbooks(spark, data_dir))
 
 

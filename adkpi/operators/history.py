@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions import cells
 from ..schema import KPI_METRICS
 from . import kpis, views
-from .exports import BUCKET_SECONDS, neighbours
+from .exports import BUCKET_SECONDS, neighbours, positions
 from .ledger import distinct_lines, latest_snapshot
 
 SNAPSHOT = ("workbook_id", "export_id", "exported_at")
@@ -28,6 +28,36 @@ def kpis_per_export(ledger: DataFrame, workbooks: DataFrame) -> DataFrame:
     )
 
 
+def kpis_from_versions(versions: DataFrame, exports: DataFrame, workbooks: DataFrame) -> DataFrame:
+    """The same KPIs from line versions (``versions.ledger_versions``).
+
+    They change only with the exports at which a line of the report year begins or
+    ends, so they are computed once for each such state of the sheet, and every
+    export shows its state's KPIs.
+    """
+    years = workbooks.select("workbook_id", F.col("report_year").cast("string").alias("year"))
+    order = positions(exports.select("workbook_id", "export_id", "exported_at")).withColumnRenamed("of", "all")
+    begin = order.select(F.col("export_id").alias("first_export_id"), F.col("position").alias("begins"))
+    lines = (versions.join(years, ["workbook_id", "year"], "left_semi").join(begin, "first_export_id")
+             .withColumn("ends", F.col("begins") + F.col("exports")))
+
+    changes = lines.select("workbook_id", F.explode(F.array("begins", "ends")).alias("position")).distinct()
+    states = positions(order.join(changes, ["workbook_id", "position"]).withColumnRenamed("position", "begins")).withColumnRenamed("position", "state")
+    following = states.select("workbook_id", F.col("begins").alias("ends"), F.col("state").alias("until"))
+    held = (lines.join(states.select("workbook_id", "begins", "state", "of"), ["workbook_id", "begins"]).join(following, ["workbook_id", "ends"], "left")
+            .withColumn("state", F.explode(F.sequence("state", F.coalesce("until", "of") - 1)))
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))))
+    unit = ("workbook_id", "state")
+    found = kpis.year_kpis(views.month_stats(held, unit), unit)
+
+    ends = following.select("workbook_id", (F.col("until") - 1).alias("state"), "ends")
+    shown = (states.select("workbook_id", "state", "begins", "all").join(ends, ["workbook_id", "state"], "left")
+             .select("workbook_id", "state", F.explode(F.sequence("begins", F.coalesce("ends", "all") - 1)).alias("position"))
+             .join(order, ["workbook_id", "position"]))
+    return found.join(shown, ["workbook_id", "state"]).select(
+        "export_id", "workbook_id", "exported_at", "is_portfolio", "service", *KPI_METRICS)
+
+
 def kpi_revisions(per_export: DataFrame, exports: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """KPIs that changed between consecutive snapshots of a workbook.
 

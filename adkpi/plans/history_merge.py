@@ -43,7 +43,8 @@ class ExportHistory:
         new = clean_ledger(rows, exports).withColumn(MONTH, month)
         stored = self._stored()
         if stored is not None:
-            months = [r[0] for r in exports.select(month).distinct().collect()]
+            own = exports.join(rows.select("export_id").distinct(), "export_id", "left_semi")
+            months = [r[0] for r in own.select(month).distinct().collect()]
             if not months:
                 return
             known = stored.where(F.col(MONTH).isin(months)).select(*EXPORT_KEY)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from adkpi import jobs
 from adkpi.operators import versions
 from adkpi.sources import tables
@@ -15,3 +17,14 @@ def test_every_snapshot_can_be_rebuilt(spark, sf0001):
         rebuilt = versions.lines_of_exports(table, exports, exports)
         assert rebuilt.exceptAll(lines).isEmpty() and lines.exceptAll(rebuilt).isEmpty()
         assert table.count() < lines.count()
+
+
+def test_kpis_from_versions_equal_those_from_snapshots(spark, sf0001, tmp_path):
+    path = str(tmp_path / "versions")
+    versions.ledger_versions(jobs.clean_ledger(spark, sf0001), tables.sheet_exports(spark, sf0001)).write.parquet(path)
+    found = jobs.kpis_per_export(spark, sf0001, path)
+    assert not any("sheet_rows" in f for f in found.inputFiles())
+    got, want = ({(r.export_id, r.is_portfolio, r.service): r[2:3] + r[5:] for r in df.collect()} for df in (found, jobs.kpis_per_export(spark, sf0001)))
+    assert got.keys() == want.keys() and len(want) > 100
+    for key, values in want.items():
+        assert all(a == b or isinstance(a, float) and math.isclose(a, b, rel_tol=1e-9) for a, b in zip(got[key], values)), key
