@@ -65,7 +65,7 @@ def pack_documents(docs: DataFrame, capacity: int = 16_384, doc_id: str = "doc_i
     Sizes are UTF-8 bytes, the most tokens that any byte-level vocabulary can
     make of a text.  Longer texts are cut into pieces of full sequences and a
     rest.  ``cluster`` names a column of duplicate clusters; without it equal
-    texts are one.
+    texts are one.  Empty texts are no copies of each other.
 
     Returns one row per piece: ``doc_id``, ``piece`` (from 0), ``begin`` and
     ``size`` (bytes within the text), ``sequence`` and ``position``.  Null and
@@ -76,7 +76,7 @@ def pack_documents(docs: DataFrame, capacity: int = 16_384, doc_id: str = "doc_i
     size = F.coalesce(F.octet_length(docs[text]), F.lit(0)).cast("long")
     slim = docs.select(
         docs[doc_id].alias("doc_id"), size.alias("bytes"), F.xxhash64(docs[source].cast("string")).alias("source"),
-        F.xxhash64(docs[cluster] if cluster else docs[text]).alias("cluster"))
+        F.when(size == 0, F.xxhash64(docs[doc_id], F.lit("empty"))).otherwise(F.xxhash64(docs[cluster] if cluster else docs[text])).alias("cluster"))
     sources = slim.groupBy("source").agg(F.count("*").alias("n"))
     total = slim.agg(F.count("*"), F.sum(F.least("bytes", F.lit(capacity)))).first()
     each = capacity * total[0] / max(total[1] or 1, 1)  # documents in an average sequence

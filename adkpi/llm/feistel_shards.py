@@ -47,13 +47,15 @@ def assign_shards(docs: DataFrame, order: list[str], shards: int, seed: int = 0)
     equal in all of them are interchangeable.  Nulls come first.  Input columns
     of the added names are replaced.  An empty table gives an empty result.
     """
-    plain = docs.drop("row_number", "shard", "slot")
-    numbered, size = running_total(plain.withColumn("_one", F.lit(1)), order, "_one", "row_number")
+    added = ["row_number", "shard", "slot"]
+    # The rows travel as one column, so that no name of theirs can clash.
+    plain = docs.select(F.struct(*[docs[c] for c in docs.columns if c not in added]).alias("row"), F.lit(1).cast("long").alias("one"),
+                        *[docs[c].alias(f"key{i}") for i, c in enumerate(order)])
+    numbered, size = running_total(plain, [f"key{i}" for i in range(len(order))], "one", "number")
 
     @F.pandas_udf("long")
     def place(number: pd.Series) -> pd.Series:
         return pd.Series(permute(number.to_numpy(), size, seed))
 
-    return (numbered.withColumn("_place", place("row_number"))
-            .withColumn("shard", (F.col("_place") % shards).cast("int"))
-            .withColumn("slot", F.floor(F.col("_place") / shards)).drop("_place", "_one"))
+    return numbered.withColumn("place", place("number")).select(
+        "row.*", F.col("number").alias("row_number"), (F.col("place") % shards).cast("int").alias("shard"), F.floor(F.col("place") / shards).alias("slot"))

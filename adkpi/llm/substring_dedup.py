@@ -168,7 +168,8 @@ def _repeated(sent: DataFrame) -> DataFrame:
     """Per text, the starts of windows that occur again."""
     together = sent.repartition("hash").sortWithinPartitions("hash")
     found = together.mapInArrow(_receive, "owner long, span long")
-    return found.groupBy("owner").agg(F.collect_list("span").alias("spans"))
+    # Rows that are stored many times answer alike, each for all of them.
+    return found.groupBy("owner").agg(F.collect_set("span").alias("spans"))
 
 
 def _cut(window: int):

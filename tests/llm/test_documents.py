@@ -129,6 +129,27 @@ def test_packing_separates_copies_and_fills_no_sequence_twice(docs):
         assert len({texts[r.doc_id] for r in parts}) == len(parts)
 
 
+def test_shards_keep_columns_of_any_name(spark):
+    names = ["doc_id", "_part", "_before", "_start", "_one", "one", "row", "key0", "slot"]
+    rows = assign_shards(spark.createDataFrame([tuple(range(i, i + 9)) for i in range(20)], names), ["doc_id"], 3).collect()
+    assert all(tuple(r)[:8] == tuple(range(r.doc_id, r.doc_id + 8)) for r in rows)
+    assert {(r.shard, r.slot) for r in rows} == {(i % 3, i // 3) for i in range(20)}
+
+
+def test_empty_texts_share_sequences(spark):
+    rows = [(i, None if i % 2 else "", "s") for i in range(200)] + [(200, "short", "s")]
+    packed = pack_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"), capacity=1000).collect()
+    assert len(packed) == 201 and len({r.sequence for r in packed}) < 10
+
+
+def test_repeated_rows_answer_once(spark):
+    """Thousands of copies of one text keep one list of repeated spans."""
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text)] * 20_000, "doc_id long, text string")
+    got = remove_repeats(docs).groupBy("n_words", "n_removed", "kept_text").count().collect()
+    assert [tuple(r) for r in got] == [(60, 60, "", 20_000)]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     results = [remove_repeats(none), near_duplicates(none), scan_licenses(none), identify(none, {}), assign_shards(none, ["doc_id"], 4), pack_documents(none)]
