@@ -2,6 +2,7 @@
 
     spark-submit adkpi/cli.py refresh --tables /landing --out /reports
     spark-submit adkpi/cli.py refresh --tables /landing --changed --out /reports
+    spark-submit adkpi/cli.py refresh --tables /landing --guarded --out /reports-guarded
     spark-submit adkpi/cli.py refresh --tables /landing --csv /landing/csv --year 2026 --compare 2025 --out /reports
     spark-submit adkpi/cli.py report scorecard --tables /landing --year 2026 --compare 2025 --out /reports/scorecard
     spark-submit adkpi/cli.py merge --tables /landing --history /warehouse/export_history
@@ -31,7 +32,7 @@ from adkpi.streaming import ledger_sync
 
 REPORTS = {
     name: fn for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-    if fn.__module__ == jobs.__name__ and not name.startswith("_") and not name.startswith("dashboard_")
+    if fn.__module__ == jobs.__name__ and not name.startswith("_") and not name.startswith(("dashboard_", "guarded_"))
 }
 
 
@@ -48,6 +49,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--out", required=True)
     p.add_argument("--csv", help="folder of CSV export files to read instead of sheet_rows")
     p.add_argument("--changed", action="store_true", help="renew only the workbooks whose current export changed since the last refresh")
+    p.add_argument("--guarded", action="store_true", help="hold broken exports back and show each workbook's newest sound one")
     _add_years(p)
     p = sub.add_parser("report", help="write one report")
     p.add_argument("name", choices=sorted(REPORTS))
@@ -68,6 +70,8 @@ def main(argv: list[str] | None = None) -> None:
         parser.error("--compare needs --year")
     if getattr(args, "changed", False) and (year or args.csv):
         parser.error("--changed takes neither --year nor --csv")
+    if getattr(args, "guarded", False) and (args.changed or args.csv):
+        parser.error("--guarded takes neither --changed nor --csv")
     if args.command == "report" and year and args.name != "scorecard":
         parser.error("only the scorecard takes --year")
 
@@ -79,7 +83,7 @@ def main(argv: list[str] | None = None) -> None:
         if args.csv:
             dashboard.refresh_from_csv(spark, workbooks, exports, args.csv, args.out)
         else:
-            refresh = dashboard.refresh_changed if args.changed else dashboard.refresh
+            refresh = dashboard.refresh_changed if args.changed else dashboard.guarded_refresh if args.guarded else dashboard.refresh
             refresh(spark, workbooks, exports, tables.sheet_rows(spark, args.tables), args.out)
     elif args.command == "report":
         run = storage.new_run(args.out)

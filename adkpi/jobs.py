@@ -323,6 +323,14 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def guarded_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the dashboard job on sound exports only and return, per export, why it is held back."""
+    return dashboard.guarded_refresh(
+        spark, tables.workbooks(spark, data_dir), tables.sheet_exports(spark, data_dir),
+        tables.sheet_rows(spark, data_dir), _output_root(spark, data_dir, "dashboard-guarded"),
+    )
+
+
 def dashboard_for_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cards for the dashboard menu's three choices: 2026 against 2025, 2025 alone and 2026 alone."""
     rows, exp = _raw(spark, data_dir)
@@ -356,6 +364,21 @@ def channel_response(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.channel_response(_current(spark, data_dir))
 
 
+def budget_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The split of each workbook's ad budget that promises the most sign-ups."""
+    return planning.budget_plan(_current(spark, data_dir), tables.workbooks(spark, data_dir))
+
+
+def year_end_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where spend, sign-ups, paying customers and revenue will end the report year."""
+    return planning.year_end_forecast(_current(spark, data_dir), tables.workbooks(spark, data_dir))
+
+
+def cpa_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which services moved the cost per ad sign-up, by their price or by their share."""
+    return kpis.cpa_change_drivers(_stats(spark, data_dir), tables.workbooks(spark, data_dir))
+
+
 def tab_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels that a tab without rows may have meant, for configured and requested tabs."""
     asked = spark.read.parquet(tables.table_path(data_dir, "tab_requests")).select(

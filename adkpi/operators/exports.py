@@ -117,6 +117,21 @@ def positions(exports: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataF
         *exports.columns, (F.col("before") + F.col("inside") - 1).alias("position"), "of")
 
 
+def last_known(exports: DataFrame, value: str, name: str, with_own: bool = False,
+               bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Add ``name``: the last ``value`` that is not null among the workbook's earlier
+    exports, or the export's own value if it has one and ``with_own`` is set."""
+    order, cell = ["exported_at", "export_id"], ["workbook_id", "bucket"]
+    e = exports.withColumn("bucket", _bucket(_micros("exported_at"), bucket_seconds))
+    inside = Window.partitionBy(*cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if with_own else -1)
+    across = Window.partitionBy("workbook_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    known = F.when(F.col(value).isNotNull(), F.struct(*order, F.col(value).alias("value")))
+    ends = e.groupBy(*cell).agg(F.max(known)["value"].alias("latest")).select(
+        *cell, F.last("latest", ignorenulls=True).over(across).alias("before"))
+    return e.withColumn("inside", F.last(value, ignorenulls=True).over(inside)).join(ends, cell).select(
+        *exports.columns, F.coalesce("inside", "before").alias(name))
+
+
 def late_exports(exports: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Exports that landed after a newer export of the same workbook had landed.
 

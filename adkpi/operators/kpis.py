@@ -8,12 +8,14 @@ row is revisited.  Scopes are grouped by key, never looped over.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import labels, ratios
-from ..functions.cells import strip_ws
+from ..functions.cells import is_finite, strip_ws
 from ..schema import KPI_METRICS, SCOPE
 from .views import WORKBOOK
 
@@ -203,6 +205,52 @@ def yoy_kpis(stats: DataFrame, workbooks: DataFrame, unit: Sequence[str] = WORKB
     )
 
 
+def cpa_change_drivers(stats: DataFrame, workbooks: DataFrame) -> DataFrame:
+    """Why a workbook's cost per ad sign-up changed against the compare year, per service.
+
+    ``price_effect`` is the part of a service that got dearer or cheaper,
+    ``mix_effect`` the part of its share of the sign-ups; over all services they add
+    up to the change of the portfolio's ``cpa_ad`` card, so both use the portfolio's
+    comparison months.  A workbook without ad sign-ups in one of the years, or with
+    sums that are not finite, has no rows.
+    """
+    book, month = Window.partitionBy("workbook_id"), Window.partitionBy("workbook_id", "month")
+    current = F.col("is_portfolio") & F.col("is_cur")
+    counted = (
+        _tag_configured(stats, workbooks)
+        .withColumn("fallback", ~F.bool_or(current & F.col("yoy_active")).over(book))
+        .withColumn("chosen", F.bool_or(current & (F.col("yoy_active") | F.col("fallback"))).over(month))
+        .where("chosen and not is_portfolio")
+    )
+
+    def total(measure: str, year: str) -> Column:
+        return F.sum(F.when(F.col(year), F.col(measure)).otherwise(0.0))
+
+    services = counted.groupBy("workbook_id", "service").agg(
+        total("ad_spend", "is_cur").alias("s1"), total("ad_signups", "is_cur").alias("a1"),
+        total("ad_spend", "is_pri").alias("s0"), total("ad_signups", "is_pri").alias("a0"))
+    sums = services.withColumns({f"all_{c}": F.sum(c).over(book) for c in ("s1", "a1", "s0", "a0")})
+    finite = [is_finite(F.col(f"all_{c}")) for c in ("s1", "a1", "s0", "a0")]
+    sums = sums.where(reduce(and_, finite)).where("all_a1 > 0 and all_a0 > 0")
+
+    def per(amount: str, signups: str) -> Column:
+        return F.when(F.col(signups) > 0, F.col(amount) / F.col(signups))
+
+    share1, share0 = per("a1", "all_a1"), per("a0", "all_a0")
+    price = F.coalesce((F.col("cpa_current") - F.col("cpa_prior")) * (share0 + share1) / 2, F.lit(0.0))
+    mix = (per("s1", "all_a1") - per("s0", "all_a0")
+           - (share1 - share0) * (per("all_s0", "all_a0") + per("all_s1", "all_a1")) / 2 - F.col("price_effect"))
+
+    def effect(name: str) -> Column:
+        return F.when(F.abs(name) > 1e-6, F.col(name)).otherwise(0.0).alias(name)
+
+    return (
+        sums.withColumns({"cpa_current": per("s1", "a1"), "cpa_prior": per("s0", "a0")})
+        .withColumn("price_effect", price).withColumn("mix_effect", mix)
+        .select("workbook_id", "service", "cpa_current", "cpa_prior", effect("price_effect"), effect("mix_effect"))
+    )
+
+
 def yoy_all_years(stats: DataFrame, unit: Sequence[str] = WORKBOOK) -> DataFrame:
     """YoY of every four-digit year a scope has against the year before."""
     scope = scope_columns(unit)

@@ -605,3 +605,61 @@ SELECT workbook_id, is_portfolio, service, year, sum(ad_spend) AS spend, avg(roa
 FROM kept GROUP BY ALL"""
 
 QUERIES["roas_weighting_gap"] = ROAS_WEIGHTING_GAP
+
+_SHOWN = ["year", "month", "service", "ad_spend", "naver_spend", "google_spend", "ad_signups", "naver_signups",
+          "google_signups", "total_signups", "new_paid", "new_revenue", "roas", "cum_new_revenue"]
+_SHOWN_LIST = ", ".join(f"'{source}'" for source, name in SOURCE_HEADERS if name in _SHOWN)
+_IN_ORDER = "PARTITION BY workbook_id ORDER BY exported_at, export_id ROWS BETWEEN UNBOUNDED PRECEDING AND"
+GUARDED_REFRESH = f"""WITH r AS (SELECT export_id, unnest(header) AS raw FROM sheet_exports),
+h AS (SELECT export_id, replace({_strip('raw')}, ' ', '') AS norm, count(*) AS c FROM r GROUP BY ALL),
+f AS (SELECT export_id, count(*) FILTER (WHERE norm IN ({_SHOWN_LIST})) AS found,
+             bool_or(c > 1 AND list_contains({_SRC_LIST}, norm)) AS clash FROM h GROUP BY export_id),
+n AS (SELECT export_id, count(DISTINCT row_no) AS lines FROM sheet_rows GROUP BY export_id),
+e AS (SELECT workbook_id, export_id, exported_at, coalesce(lines, 0) AS lines, coalesce(found, 0) AS found, coalesce(clash, false) AS clash
+      FROM sheet_exports LEFT JOIN f USING (export_id) LEFT JOIN n USING (export_id)),
+p AS (SELECT *, last_value(nullif(lines, 0) IGNORE NULLS) OVER ({_IN_ORDER} 1 PRECEDING) AS earlier FROM e),
+c AS (SELECT workbook_id, export_id, exported_at, lines, list_filter([
+        CASE WHEN found < {len(_SHOWN)} THEN 'missing column' END, CASE WHEN clash THEN 'colliding headers' END,
+        CASE WHEN lines = 0 THEN 'no lines' END, CASE WHEN lines > 0 AND lines < earlier / 2.0 THEN 'few lines' END],
+        lambda x: x IS NOT NULL) AS reasons FROM p)
+SELECT *, last_value(CASE WHEN len(reasons) = 0 THEN export_id END IGNORE NULLS) OVER ({_IN_ORDER} CURRENT ROW) AS published_export_id FROM c"""
+
+_FORECAST = ("ad_spend", "ad_signups", "new_paid", "new_revenue")
+YEAR_END_FORECAST = f"""WITH {BASE},
+l AS (SELECT cur.*, w.report_year - try_cast(cur.year AS INTEGER) AS ago FROM cur JOIN workbooks w USING (workbook_id)
+      WHERE regexp_full_match(cur.year, '[0-9]{{4}}') AND month_num BETWEEN 1 AND 12),
+s AS (SELECT * REPLACE (NULL AS service), true AS is_portfolio FROM l WHERE ago IN (0, 1)
+      UNION ALL SELECT *, false FROM l WHERE ago IN (0, 1)),
+m AS (SELECT workbook_id, is_portfolio, service, max(month_num) AS last_month FROM s
+      WHERE ago = 0 AND (ad_spend > 0 OR total_signups > 0 OR new_revenue > 0) GROUP BY ALL),
+u AS ({' UNION ALL '.join(f"SELECT workbook_id, is_portfolio, service, ago, month_num, '{m}' AS metric, {m} AS x FROM s" for m in _FORECAST)}),
+t AS (SELECT m.workbook_id, m.is_portfolio, m.service, metric, last_month,
+             coalesce(sum(x) FILTER (WHERE ago = 0 AND month_num <= last_month), 0) AS so_far,
+             coalesce(sum(x) FILTER (WHERE ago = 1 AND month_num <= last_month), 0) AS prior_so_far,
+             coalesce(sum(x) FILTER (WHERE ago = 1 AND month_num > last_month), 0) AS prior_rest
+      FROM m JOIN u ON m.workbook_id = u.workbook_id AND m.is_portfolio = u.is_portfolio AND m.service IS NOT DISTINCT FROM u.service
+      GROUP BY ALL)
+SELECT *, CASE WHEN last_month = 12 THEN so_far
+               WHEN prior_so_far > 0 AND isfinite(so_far) AND isfinite(prior_so_far) AND isfinite(prior_rest)
+               THEN so_far + prior_rest * so_far / prior_so_far END AS forecast FROM t"""
+
+CPA_CHANGE_DRIVERS = f"""WITH {BASE},
+k AS (SELECT cur.workbook_id, cur.service,
+             coalesce(sum(ad_spend) FILTER (WHERE year = Y), 0) AS s1, coalesce(sum(ad_signups) FILTER (WHERE year = Y), 0) AS a1,
+             coalesce(sum(ad_spend) FILTER (WHERE year = P), 0) AS s0, coalesce(sum(ad_signups) FILTER (WHERE year = P), 0) AS a0
+      FROM cur JOIN wy ON cur.workbook_id = wy.workbook_id AND cur.year IN (Y, P)
+      JOIN cms ON cms.workbook_id = cur.workbook_id AND cms.is_portfolio AND cms.month = cur.month GROUP BY ALL),
+w AS (SELECT workbook_id, sum(s1) AS ws1, sum(a1) AS wa1, sum(s0) AS ws0, sum(a0) AS wa0 FROM k GROUP BY ALL),
+c AS (SELECT *, CASE WHEN a1 > 0 THEN s1 / a1 END AS cpa_current, CASE WHEN a0 > 0 THEN s0 / a0 END AS cpa_prior
+      FROM k JOIN w USING (workbook_id)
+      WHERE wa1 > 0 AND wa0 > 0 AND isfinite(ws1) AND isfinite(wa1) AND isfinite(ws0) AND isfinite(wa0)),
+e AS (SELECT *, coalesce((cpa_current - cpa_prior) * (a0 / wa0 + a1 / wa1) / 2, 0) AS price FROM c),
+f AS (SELECT *, s1 / wa1 - s0 / wa0 - (a1 / wa1 - a0 / wa0) * (ws0 / wa0 + ws1 / wa1) / 2 - price AS mix FROM e)
+SELECT workbook_id, service, cpa_current, cpa_prior, CASE WHEN abs(price) > 1e-6 THEN price ELSE 0 END AS price_effect,
+       CASE WHEN abs(mix) > 1e-6 THEN mix ELSE 0 END AS mix_effect FROM f"""
+
+QUERIES.update({
+    "guarded_refresh": GUARDED_REFRESH,
+    "year_end_forecast": YEAR_END_FORECAST,
+    "cpa_change_drivers": CPA_CHANGE_DRIVERS,
+})

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import ratios
-from ..operators import kpis, ledger, series, views
+from ..operators import guards, kpis, ledger, series, views
 from ..schema import SCOPE
 from ..sources import csv_exports
 from . import storage
@@ -76,6 +76,26 @@ def refresh_from_csv(spark: SparkSession, workbooks: DataFrame, exports: DataFra
     return result
 
 
+def guarded_refresh(spark: SparkSession, workbooks: DataFrame, exports: DataFrame, rows: DataFrame,
+                    root: str) -> DataFrame:
+    """The same tables from each workbook's newest sound export, so that a broken one never reaches the cards.
+
+    Also writes ``export_checks`` (returned: one row per export with the reasons to
+    hold it back), ``quarantined_lines`` (lines of the exports held back) and
+    ``held_without_lines``.  Give guarded runs a ``root`` of their own: an unguarded
+    refresh or ``refresh_changed`` would show the newest export, sound or not.
+    """
+    run = storage.new_run(root)
+    counted = _write(guards.count_lines(rows, exports), run, "_counted_exports")
+    checks = _write(guards.check_exports(counted), run, "export_checks")
+    held = checks.where(F.size("reasons") > 0).select("export_id", "workbook_id", "exported_at", "lines", "reasons")
+    _write(ledger.distinct_lines(rows.join(held.drop("lines"), "export_id")), run, "quarantined_lines")
+    _write(held.where("lines = 0").drop("lines"), run, "held_without_lines")
+    _write_tables(workbooks, exports.join(checks.where(F.size("reasons") == 0), "export_id", "left_semi"), rows, run)
+    storage.mark_complete(spark, run)
+    return checks
+
+
 def with_years(workbooks: DataFrame, report_year: int, compare_year: int | None = None) -> DataFrame:
     """The workbooks set to one report year and, for the year-over-year mode, a compare year."""
     return workbooks.withColumns({"report_year": F.lit(report_year), "compare_year": F.lit(compare_year).cast("int")})

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from adkpi.operators import kpis, ledger, views
 from adkpi.plans import dashboard, history_merge, storage
-from adkpi.schema import LEDGER_COLUMNS, SHEET_EXPORTS_SCHEMA
+from adkpi.schema import LEDGER_COLUMNS, SHEET_EXPORTS_SCHEMA, SOURCE_HEADERS
 from adkpi.streaming import ledger_sync, scorecard_stream
 
 from .golden import HEADER, T0, golden_tables
@@ -72,6 +72,25 @@ def test_refreshing_what_changed_equals_a_full_refresh(spark):
             assert mine == whole, name
 
 
+def test_guarded_refresh_shows_the_newest_sound_export(spark):
+    """The newer export lost most of its lines, so the older one stays on show."""
+    wb, ex, rows = _two_snapshots(spark)
+    ex = ex.withColumn("header", F.array(*[F.lit(source) for source, _ in SOURCE_HEADERS]))
+    short = rows.where("export_id = 10 or row_no < 3")
+    empty = ex.where("export_id = 11").withColumns({"export_id": F.lit(12).cast("long"), "exported_at": F.expr("exported_at + interval 1 day")})
+    root, plain = tempfile.mkdtemp(prefix="guarded-"), tempfile.mkdtemp(prefix="plain-")
+    checks = dashboard.guarded_refresh(spark, wb, ex.union(empty), short.unionByName(short), root)
+    assert _key(checks, ["export_id", "lines", "reasons", "published_export_id"]) == [
+        (10, 12, [], 10), (11, 2, ["few lines"], 10), (12, 0, ["no lines"], 10)]
+    dashboard.refresh(spark, wb, ex.where("export_id = 10"), rows, plain)
+    for name in ("current_ledger", "scorecard", "funnel_series"):
+        mine, sound = (sorted(map(str, dashboard.read_output(spark, r, name).collect())) for r in (root, plain))
+        assert mine == sound
+    assert _key(dashboard.read_output(spark, root, "quarantined_lines"), ["export_id", "row_no", "reasons"]) == [
+        (11, 1, ["few lines"]), (11, 2, ["few lines"])]
+    assert _key(dashboard.read_output(spark, root, "held_without_lines"), ["export_id", "reasons"]) == [(12, ["no lines"])]
+
+
 def test_history_merge_is_idempotent(spark):
     wb, ex, rows = _two_snapshots(spark)
     h = history_merge.ExportHistory(spark, os.path.join(tempfile.mkdtemp(prefix="hist-"), "t"))

@@ -9,7 +9,7 @@ import pytest
 
 from adkpi import jobs
 
-WRITERS = {"dashboard_refresh", "dashboard_for_years", "ledger_versions"}
+WRITERS = {"dashboard_refresh", "dashboard_for_years", "guarded_refresh", "ledger_versions"}
 BATCH = sorted(
     name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
     if fn.__module__ == jobs.__name__ and not name.startswith("_") and name not in WRITERS

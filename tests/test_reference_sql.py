@@ -50,6 +50,9 @@ KEYS = {
     "chronological_view": ["workbook_id", "is_portfolio", "service", "position"],
     "monthly_channel_share": ["workbook_id", "is_portfolio", "service", "year", "month", "channel"],
     "monthly_yoy_deltas": ["workbook_id", "is_portfolio", "service", "month", "metric"],
+    "guarded_refresh": ["export_id"],
+    "year_end_forecast": ["workbook_id", "is_portfolio", "service", "metric"],
+    "cpa_change_drivers": ["workbook_id", "service"],
     "roas_weighting_gap": ["workbook_id", "is_portfolio", "service", "year"],
 }
 for _s in ("yoy_spend_series", "yoy_funnel_series", "yoy_cum_revenue_series", "yoy_cpa_series",
