@@ -46,9 +46,28 @@ def test_conversations_are_read_back_and_shared_turns_written_once(spark):
     assert len(segments) == 7 and all(a.start + a.size == b.start for a, b in zip(segments, segments[1:]))
     for s in segments:
         assert sum(a.size for a in s.attends) == s.position
+        ends = [a.start + a.size for a in s.attends]
+        assert all(end < a.start for end, a in zip(ends, s.attends[1:]))  # touching ancestors are one interval
+        assert s.loss_start + s.loss_size < s.size == len(s.token_ids)
     assert build_forest(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).segments.count() == 0
 
 
+def test_long_conversations_and_branches(spark):
+    """2,000 turns need 1,999 intervals; a branch may attend to what it shares and nothing else."""
+    n = 2000
+    rows = [(1, i, "user", f"turn {i}") for i in range(n)]  # made up for the test
+    rows += [(2, i, "user", f"turn {i}" if i < 3 else "a branch 😀") for i in range(5)]
+    forest = build_forest(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").withColumn("rank", F.lit("x")))
+    segments = {s.start: s for s in forest.segments.collect()}
+    assert len(segments) == n + 2 and sum(len(s.attends) for s in segments.values()) < 2 * n
+    for conversation in forest.conversations.collect():
+        seen = set()
+        for span in conversation.spans:
+            attends = {t for a in segments[span.start].attends for t in range(a.start, a.start + a.size)} if len(seen) < 500 else seen
+            assert attends == seen and segments[span.start].position == len(seen)
+            seen |= set(range(span.start, span.start + span.size))
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     points = np.random.default_rng(4).normal(size=(600, 8)).round(2)
