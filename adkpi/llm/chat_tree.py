@@ -124,8 +124,9 @@ def build_forest(conversations: DataFrame, vocabulary: str | None = None) -> Cha
     formatted = turns.mapInPandas(_formatted, turns.select("conv_id").schema.add("path", "binary").add(
         "parts", DataType.fromDDL("array<struct<node: binary, head: string, body: string, learned: boolean>>")).add("one", "long"))
     # Sorted by their paths, conversations that share turns are neighbours.  The first of
-    # them owns the shared turns, so (owner, depth) is the depth-first order.
-    ranked, _ = running_total(formatted, ["path"], "one", "rank")
+    # them owns the shared turns, so (owner, depth) is the depth-first order.  Equal
+    # conversations are told apart by their ids, so that many of them fill several ranges.
+    ranked, _ = running_total(formatted, ["path", "conv_id"], "one", "rank")
     parts = ranked.select("conv_id", "rank", F.posexplode("parts").alias("depth", "part")).select("conv_id", "rank", "depth", "part.*")
     nodes = parts.groupBy("node").agg(F.min("rank").alias("owner"), *[F.first(c).alias(c) for c in ("depth", "head", "body", "learned")])
 
