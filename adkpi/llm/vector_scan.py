@@ -1,26 +1,14 @@
-"""Searches that score query vectors against the rows of a whole table.
-
-Rows are dealt by hash into a fixed number of parts and queries into sets of
-bounded size.  A task reads one set of queries, then streams one part of the rows
-past it and keeps each query's best so far, so memory is bounded and a query has
-at most PARTS lists of results to merge.  No pair of vectors is ever a row.
-"""
+"""Vectors of a table as matrices, without those that can't be searched."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from adkpi.llm import wordhash as W
 
-#: Parts of the rows, queries in a set, and rows that are scored at a time.
-PARTS, QUERIES, ROWS = 16, 4096, 1024
-
 
 def usable(vectors: DataFrame, vec_id: str, embedding: str) -> DataFrame:
     """``vec_id`` and ``embedding`` (array of double) of the rows whose vector has only finite numbers."""
@@ -29,91 +17,12 @@ def usable(vectors: DataFrame, vec_id: str, embedding: str) -> DataFrame:
     return found.where(F.col("embedding").isNotNull() & (F.size("embedding") > 0) & finite)
 
 
-def matrix(column: pa.Array) -> np.ndarray:
-    """A list column as a matrix; shorter vectors are filled up with zeros."""
+def matrix(column: pa.Array, width: int = 0) -> np.ndarray:
+    """A list column as a matrix of at least ``width`` columns; shorter vectors are filled up with zeros."""
     values, row = W.list_values(column)
     length = np.bincount(row, minlength=len(column))
-    if len(length) and length.min() == length.max():
+    if len(length) and length.min() == length.max() >= width:
         return values.reshape(len(column), -1)
-    out = np.zeros((len(column), length.max(initial=0)))
+    out = np.zeros((len(column), length.max(initial=width)))
     out[row, np.arange(len(row)) - np.repeat(np.cumsum(length) - length, length)] = values
     return out
-
-
-class Best:
-    """The k best rows so far for each query of a set."""
-
-    def __init__(self, queries: pa.RecordBatch, k: int, score_type: type):
-        self.own, self.k = queries.column("vec_id").to_numpy(), k
-        self.found = [(np.zeros(0, np.int64), np.zeros(0, score_type))] * len(self.own)
-
-    def beaten(self, query: int) -> float:
-        """The score that a further row must reach; ties may still win by their id."""
-        scores = self.found[query][1]
-        return scores[-1] if len(scores) == self.k else -np.inf
-
-    def offer(self, query: int, ids: np.ndarray, scores: np.ndarray) -> None:
-        if len(ids):
-            ids, scores = (np.append(old, new) for old, new in zip(self.found[query], (ids, scores)))
-            keep = top(ids, scores, self.k)
-            self.found[query] = ids[keep], scores[keep]
-
-    def table(self) -> pa.RecordBatch:
-        ids, scores = (np.concatenate(c) for c in zip(*self.found))
-        return pa.record_batch([np.repeat(self.own, [len(i) for i, _ in self.found]), ids, scores], names=["query_id", "vec_id", "score"])
-
-
-def search_rows(rows: DataFrame, queries: DataFrame, start: Callable, k: int, score_type: str) -> DataFrame:
-    """Each query's ``k`` best rows: query_id, rank, vec_id, score, ties to the smaller vec_id.
-
-    Both tables have the same columns, vec_id and embedding among them.
-    ``start(queries)`` returns a function of a batch of rows and the Best so far,
-    which offers the rows worth it.
-    """
-    sets, own = max(1, -(-queries.count() // QUERIES)), F.xxhash64("vec_id")
-    each_set, each_part = (F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in (sets, PARTS))
-    sent = (queries.select(each_part.alias("part"), F.pmod(own, F.lit(sets)).alias("set"), F.lit(False).alias("is_row"), "*")
-            .union(rows.select(F.pmod(own, F.lit(PARTS)).alias("part"), each_set.alias("set"), F.lit(True).alias("is_row"), "*"))
-            .withColumn("lane", F.col("set") * PARTS + F.col("part")).select("lane", "is_row", *rows.columns))
-    kind = np.int64 if score_type == "long" else np.float64
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lane, waiting, best, read = None, [], None, None
-        for batch in batches:
-            lanes, is_row = (c.to_numpy(zero_copy_only=False) for c in batch.columns[:2])
-            edges = W.runs(lanes)
-            for a, b in zip(edges, edges[1:]):
-                if lanes[a] != lane:
-                    if best:
-                        yield best.table()
-                    lane, waiting, best = lanes[a], [], None
-                middle = a + int(np.count_nonzero(~is_row[a:b]))
-                if middle > a:
-                    waiting.append(batch.slice(a, middle - a))
-                if middle < b and waiting and not best:
-                    asked = pa.concat_batches(waiting)
-                    best, read = Best(asked, k, kind), start(asked)
-                for at in range(middle, b if best else middle, ROWS):
-                    read(batch.slice(at, min(ROWS, b - at)), best)
-        if best:
-            yield best.table()
-
-    found = (sent.repartition("lane").sortWithinPartitions("lane", "is_row")
-             .mapInArrow(run, f"query_id long, vec_id long, score {score_type}"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
-
-
-def aligned(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two matrices with the same number of columns, filled up with zeros."""
-    width = max(a.shape[1], b.shape[1])
-    return np.pad(a, ((0, 0), (0, width - a.shape[1]))), np.pad(b, ((0, 0), (0, width - b.shape[1])))
-
-
-def top(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
-    """Positions of the k largest scores, ties by the smaller id."""
-    if len(ids) > 4 * k:
-        least = np.partition(scores, len(scores) - k)[len(scores) - k]
-        keep = np.flatnonzero(scores >= least)
-        return keep[np.lexsort((ids[keep], -scores[keep]))[:k]]
-    return np.lexsort((ids, -scores))[:k]
