@@ -13,9 +13,12 @@ L must have L matches.  This is used twice, without losing a link:
    scanning and verifying its estimated candidates costs least, and only sets
    with that many matches are compared in full.
 
-Equal sets are one class throughout.  Groups are compared in blocks of bounded
-size, and a pair whose sets are already connected is not compared, so a group
-yields a forest of links, never all of its pairs.
+Equal sets are one class throughout, and a pair whose sets are already connected
+is not compared, so a group yields a forest of links, never all of its pairs.  A
+group too large for one block is first compared among neighbours in two orders, by
+a common prefix shingle and at random, which connects near copies at a cost in
+proportion to the group.  Only sets that share a prefix shingle with a set they are
+not connected to by then meet in all pairs of blocks.
 """
 
 from __future__ import annotations
@@ -35,6 +38,8 @@ from adkpi.llm.storage import checkpoint
 GATHER = 1 << 20
 #: Shingles in one block of a group that is compared in parts.
 BLOCK_SHINGLES = 1 << 17
+#: Classes with more than this part of all rows are joined by broadcast.
+OFTEN = 10_000
 #: The filter lengthens a set's prefix by this part of its size.
 FILTER_SHARE = 8
 #: Shingle hashes keep 48 bits, so that a set is sorted together with its row in one 64-bit sort.
@@ -178,12 +183,13 @@ def _gather(start: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(start - ends + size, size)
 
 
-def local_links(node: np.ndarray, sizes: np.ndarray, tokens: np.ndarray, first: np.ndarray,
+def local_links(node: np.ndarray, known: np.ndarray, sizes: np.ndarray, tokens: np.ndarray, first: np.ndarray,
                 rule: _Rule) -> list[tuple[int, int]]:
-    """A spanning forest of the links among some sets.
+    """Links among some sets that connect what is similar and not yet connected.
 
-    ``sizes`` counts all shingles of each set; ``tokens`` has those that other
-    sets share, in the global order and behind the ones left out.
+    Sets with the same ``known`` are connected already.  ``sizes`` counts all
+    shingles of each set; ``tokens`` has those that other sets share, in the
+    global order and behind the ones left out.
     """
     order = np.argsort(tokens, kind="stable")
     edges = W.runs(tokens[order])
@@ -191,7 +197,7 @@ def local_links(node: np.ndarray, sizes: np.ndarray, tokens: np.ndarray, first:
     length = np.diff(edges)
     token_id = np.empty(len(tokens), np.int64)
     token_id[order] = np.repeat(np.arange(len(length)), length)
-    group, links = np.arange(len(node)), []
+    group, links = np.unique(known, return_inverse=True)[1], []
     for x in range(len(node)):
         n, ids = int(sizes[x]), token_id[first[x]: first[x + 1]]
         need, others = int(rule.need(n)), length[ids] - 1
@@ -214,18 +220,88 @@ def local_links(node: np.ndarray, sizes: np.ndarray, tokens: np.ndarray, first:
     return links
 
 
-def _links(rule: _Rule):
+def _compare(batch: pa.RecordBatch, edges: np.ndarray, rule: _Rule) -> Iterator[pa.RecordBatch]:
+    """Links within each block, a run of rows that begins at an edge."""
+    node, known, size = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("node", "known", "size"))
+    for a, b in zip(edges, edges[1:]):
+        tokens, row = W.list_values(batch.column("tokens").slice(a, b - a))
+        first = np.searchsorted(row, np.arange(b - a + 1))
+        found = np.array(local_links(node[a:b], known[a:b], size[a:b], tokens, first, rule), dtype=np.int64).reshape(-1, 2)
+        yield pa.record_batch([found[:, 0].copy(), found[:, 1].copy()], names=["a", "b"])
+
+
+def _block_links(blocks: DataFrame, rule: _Rule) -> DataFrame:
+    """Links within whole blocks: rows (block, node, known, size, tokens)."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.whole_runs(batches):
-            block, node, size = (c.to_numpy(zero_copy_only=False) for c in batch.columns[:3])
-            edges = W.runs(block)
-            for a, b in zip(edges, edges[1:]):
-                tokens, row = W.list_values(batch.column(3).slice(a, b - a))
-                first = np.searchsorted(row, np.arange(b - a + 1))
-                found = np.array(local_links(node[a:b], size[a:b], tokens, first, rule), dtype=np.int64).reshape(-1, 2)
-                yield pa.record_batch([found[:, 0].copy(), found[:, 1].copy()], names=["a", "b"])
+            yield from _compare(batch, W.runs(batch.column(0).to_numpy()), rule)
 
-    return run
+    return blocks.repartition("block").sortWithinPartitions("block").mapInArrow(run, "a long, b long")
+
+
+def _neighbour_links(large: DataFrame, rule: _Rule) -> DataFrame:
+    """Links among sets of a group that are close in one of two orders, a block at a time."""
+    most = BLOCK_SHINGLES
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            component, order = (batch.column(c).to_numpy() for c in ("component", "order"))
+            length = np.bincount(W.list_values(batch.column("tokens"))[1], minlength=batch.num_rows)
+            yield from _compare(batch, W.runs(component, order, np.cumsum(length) // most), rule)
+
+    alike = F.array_min(F.transform("prefix", lambda token: F.xxhash64(token)))
+    place = ["component", "order", "place", "set"]
+    return (large.select("component", "set", "node", F.col("node").alias("known"), "size", "tokens",
+                         F.posexplode(F.array(alike, F.xxhash64("set"))).alias("order", "place"))
+            .repartitionByRange(*place).sortWithinPartitions(*place).mapInArrow(run, "a long, b long"))
+
+
+def _groups(prefix: DataFrame, sets: DataFrame) -> DataFrame:
+    """Sets connected by shared prefix shingles: set, component, and the group's number of shingles as ``weight``."""
+    hubs = prefix.groupBy("token").agg(F.min("set").alias("hub"))
+    groups = (components(prefix.join(hubs, "token").select(F.col("set").alias("a"), F.col("hub").alias("b")))
+              .withColumnRenamed("node", "set"))
+    weights = groups.join(sets.select("set", F.size("tokens").alias("n")), "set").groupBy("component").agg(F.sum("n").alias("weight"))
+    return groups.join(weights, "component")
+
+
+def _connect(sets: DataFrame, rule: _Rule) -> DataFrame:
+    """Connected nodes among sets (set, node, size, tokens, prefix): columns node and component."""
+    groups = checkpoint(_groups(sets.select("set", F.explode("prefix").alias("token")), sets))
+    whole, large = (sets.join(groups.where(rows), "set") for rows in (F.col("weight") <= BLOCK_SHINGLES, F.col("weight") > BLOCK_SHINGLES))
+    links = _block_links(whole.select(F.col("component").alias("block"), "node", F.col("node").alias("known"), "size", "tokens"), rule)
+    near = components(links.union(_neighbour_links(large, rule)))
+
+    held = (large.select("component", "set", "node", F.explode("prefix").alias("token"))
+            .join(near.withColumnRenamed("component", "known"), "node", "left")
+            .select("component", "set", "token", F.coalesce("known", "node").alias("known")))
+    apart = held.groupBy("token").agg(F.min("known").alias("least"), F.max("known").alias("most")).where("least < most")
+    left = checkpoint(held.join(apart.select("token"), "token").select("component", "set", "known").distinct())
+    if left.isEmpty():
+        return near
+    blocks = (left.join(sets.select("set", F.size("tokens").alias("n")), "set")
+              .groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks")))
+    own = F.pmod(F.xxhash64("set"), F.col("blocks"))
+    pairs = (sets.join(left.join(blocks, "component"), "set")
+             .select("component", "node", "known", "size", "tokens", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+             .select(F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("block"), "node", "known", "size", "tokens"))
+    return components(near.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_block_links(pairs, rule)))
+
+
+def _with_components(described: DataFrame, found: DataFrame) -> DataFrame:
+    """Give each described row the component of its class.
+
+    At most OFTEN classes can have more than one in OFTEN of all rows.  These are
+    broadcast, so that the many copies of one text need not meet in one task.
+    """
+    often = F.col("n") * OFTEN > described.count()
+    compared = described.where("n_shingles > 0 and doc_id is not null")
+    copied = F.broadcast(found.where(often).drop("n"))
+    columns = ["doc_id", "n_shingles", "component_id"]
+    return (compared.join(copied, "class").select(columns)
+            .union(compared.join(copied, "class", "left_anti").join(found.where(~often), "class").select(columns))
+            .union(described.where("n_shingles = 0 or doc_id is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, doc_id: str = "doc_id",
@@ -246,7 +322,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, doc_id:
              .withColumn("digest", F.xxhash64("text")))
     described = checkpoint(texts.mapInArrow(_describe(width), "doc_id long, digest long, n_shingles long, class long"))
     classes = (described.where("n_shingles > 0 and doc_id is not null").groupBy("class")
-               .agg(F.min("doc_id").alias("node"), F.min_by("digest", "doc_id").alias("digest"), F.first("n_shingles").alias("size")))
+               .agg(F.min("doc_id").alias("node"), F.min_by("digest", "doc_id").alias("digest"), F.first("n_shingles").alias("size"), F.count("*").alias("n")))
 
     prefixes = texts.mapInArrow(_prefixes(width, rule), "token long, owner long, shared int")
     shared = (prefixes.repartition("token").sortWithinPartitions("token")
@@ -264,21 +340,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, doc_id:
     need = F.ceil(F.col("size") * percent / 100)
     sets = checkpoint(ranked.groupBy("set").agg(F.sort_array(F.collect_list("t"))["token"].alias("tokens"))
                       .join(promising, "set").where(F.size("tokens") >= need).select("set", "node", "size", "tokens"))
-
-    prefix = sets.select("set", F.explode(F.slice("tokens", F.lit(1), (F.size("tokens") - need + 1).cast("int"))).alias("token"))
-    hubs = prefix.groupBy("token").agg(F.min("set").alias("hub"))
-    groups = (components(prefix.join(hubs, "token").select(F.col("set").alias("a"), F.col("hub").alias("b")))
-              .withColumnRenamed("node", "set"))
-
-    weights = (sets.join(groups, "set").groupBy("component")
-               .agg(F.ceil(F.sum(F.size("tokens")) / BLOCK_SHINGLES).cast("int").alias("blocks")))
-    own = F.pmod(F.xxhash64("set"), F.col("blocks"))
-    blocks = (sets.join(groups, "set").join(weights, "component")
-              .select("component", "node", "size", "tokens", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-              .select(F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("block"), "node", "size", "tokens"))
-    links = blocks.repartition("block").sortWithinPartitions("block").mapInArrow(_links(rule), "a long, b long")
-
-    linked = components(links)
-    return (described.join(classes.select("class", "node"), "class", "left").join(linked, "node", "left")
-            .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNull(), None).when(F.col("n_shingles") == 0, F.col("doc_id"))
-                    .otherwise(F.coalesce("component", "node")).alias("component_id")))
+    prefix = F.slice("tokens", F.lit(1), (F.size("tokens") - need + 1).cast("int"))
+    linked = _connect(sets.withColumn("prefix", prefix), rule)
+    found = checkpoint(classes.join(linked, "node", "left").select("class", "n", F.coalesce("component", "node").alias("component_id")))
+    return _with_components(described, found)

@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from adkpi.llm import ngram_jaccard
 from adkpi.llm.best_fit_packing import pack_documents
 from adkpi.llm.feistel_shards import assign_shards, permute
 from adkpi.llm.language_mixture import identify, learn
@@ -50,9 +51,10 @@ def test_repeated_passages(docs, window):
         assert got[i] == (len(words), len(gone), [w for j, w in enumerate(words) if j not in gone])
 
 
-def test_near_duplicates_find_every_link(docs):
+def _near_groups(texts: list[str | None]) -> dict[int, tuple[int, int]]:
+    """Each text's number of shingles and smallest near duplicate, by comparing all pairs."""
     sets = []
-    for text in _texts():
+    for text in texts:
         words = "".join(c.lower() if c.isascii() else c for c in text or "").split()
         sets.append({tuple(words[i: i + 5]) for i in range(max(1, len(words) - 4))} if words else set())
     group = list(range(len(sets)))
@@ -60,8 +62,48 @@ def test_near_duplicates_find_every_link(docs):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
             low, high = sorted((group[a], group[b]))
             group = [low if g == high else g for g in group]
+    return {i: (len(s), group[i]) for i, s in enumerate(sets)}
+
+
+def test_near_duplicates_find_every_link(docs):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs).collect()}
-    assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
+    assert got == _near_groups(_texts())
+
+
+def _count_passes(monkeypatch, block: int) -> list:
+    """Make blocks small, and note each time that whole blocks are compared."""
+    passes, compare = [], ngram_jaccard._block_links
+    monkeypatch.setattr(ngram_jaccard, "BLOCK_SHINGLES", block)
+    monkeypatch.setattr(ngram_jaccard, "_block_links", lambda *args: passes.append(args) or compare(*args))
+    return passes
+
+
+def test_large_groups_lose_no_link(spark, monkeypatch):
+    """Families that share a passage, and texts each near the next only, in blocks of a few texts."""
+    passes = _count_passes(monkeypatch, 400)
+    dice = random.Random(8)
+    passage = [f"p{i}" for i in range(80)]
+    texts = []
+    for family in range(12):
+        words = passage + [f"f{family}x{i}" for i in range(16)]
+        for i in range(6):
+            words = words[:]
+            words[dice.randrange(len(words))] = f"edit{family}x{i}"  # edits add up, so the ends of a family are apart
+            texts.append(" ".join(words))
+    dice.shuffle(texts)
+    got = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    expected = _near_groups(texts)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == expected
+    assert 12 <= len({group for _, group in expected.values()}) < len(texts) and len(passes) == 2
+
+
+def test_near_copies_of_one_text_are_not_compared_in_all_pairs(spark, monkeypatch):
+    """Two orders connect all of them, so that no pairs of blocks are needed."""
+    passes = _count_passes(monkeypatch, 4000)
+    words = [f"w{i}" for i in range(120)]
+    texts = [" ".join(words[: i % 120] + [f"edit{i}"] + words[i % 120 + 1:]) for i in range(1500)]
+    got = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.component_id for r in got.collect()} == {0} and len(passes) == 1
 
 
 def test_rows_stored_twice_are_no_nearer(spark):
