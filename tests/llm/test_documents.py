@@ -106,6 +106,17 @@ def test_near_copies_of_one_text_are_not_compared_in_all_pairs(spark, monkeypatc
     assert {r.component_id for r in got.collect()} == {0} and len(passes) == 1
 
 
+def test_long_words_of_two_letters_are_told_apart(spark):
+    """Made-up words whose letters alternate in ever larger mirrored halves, and the same with both letters swapped."""
+    word, swap = "a", str.maketrans("ab", "ba")
+    while len(word) < 4096:
+        word += word.translate(swap)
+    rest = " one two three four"
+    texts = [word, word.translate(swap), word + rest + " " + word.translate(swap) + rest, word + rest + " " + word + rest]
+    got = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == _near_groups(texts)
+
+
 def test_rows_stored_twice_are_no_nearer(spark):
     """Two texts with 46 of 100 shingles in common stay apart, however often each is stored."""
     common = [f"c{i}" for i in range(50)]
