@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -117,6 +118,15 @@ def test_long_words_of_two_letters_are_told_apart(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == _near_groups(texts)
 
 
+def test_links_of_a_chain_lead_to_its_least_member():
+    """Sets each near the next only: joining their groups takes as many rounds as links lie between two of them."""
+    n, size = 40, 20
+    tokens = np.concatenate([np.arange(i, i + size) for i in range(n)]).astype(np.int64)
+    node = np.random.default_rng(3).permutation(n)
+    links = ngram_jaccard.local_links(node, node, np.full(n, size), tokens, np.arange(n + 1) * size, ngram_jaccard._Rule(90))
+    assert sorted(links) == [(i, 0) for i in range(1, n)]
+
+
 def test_rows_stored_twice_are_no_nearer(spark):
     """Two texts with 46 of 100 shingles in common stay apart, however often each is stored."""
     common = [f"c{i}" for i in range(50)]
