@@ -275,7 +275,9 @@ def ledger_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all snapshots as line versions with the time they were valid, and return that table."""
     rows, exp = _raw(spark, data_dir)
     run = storage.new_run(_output_root(spark, data_dir, "ledger-versions"))
-    versions.ledger_versions(ledger.clean_ledger(rows, exp), exp).write.parquet(run)
+    # Copies of a line, its export and its position all meet by export: the lines move once for the three.
+    lines = ledger.clean_ledger(rows.repartition("export_id"), exp)
+    versions.ledger_versions(lines, exp).write.parquet(run)
     storage.mark_complete(spark, run)
     return spark.read.parquet(run)
 

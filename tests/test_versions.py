@@ -28,3 +28,15 @@ def test_kpis_from_versions_equal_those_from_snapshots(spark, sf0001, tmp_path):
     assert got.keys() == want.keys() and len(want) > 100
     for key, values in want.items():
         assert all(a == b or isinstance(a, float) and math.isclose(a, b, rel_tol=1e-9) for a, b in zip(got[key], values)), key
+
+
+def test_lines_move_once_for_copies_exports_and_positions(spark, sf0001, monkeypatch):
+    given, build = [], versions.ledger_versions
+    monkeypatch.setattr(versions, "ledger_versions", lambda lines, exports: given.append(lines) or build(lines, exports))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # large tables have no small side
+    try:
+        assert jobs.ledger_versions(spark, sf0001).count() > 0
+        plan = given[0]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange hashpartitioning") == 2  # of the lines and of the exports
