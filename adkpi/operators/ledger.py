@@ -21,15 +21,15 @@ def distinct_lines(rows: DataFrame, columns: list[str] | None = None) -> DataFra
     """One line per (export_id, row_no): lines sharing that key are exact
     copies of one delivery, so a whole-row distinct removes them.
 
-    A whole-row distinct is a hash aggregate without aggregate buffers: its
-    map-side partial step folds copies before the shuffle (a file delivered
-    many times costs little) and, unlike keeping the first of each key, it
-    needs no sort.  ``columns`` limits the line to the cells a report needs
-    (the key is always kept), so a narrow report hashes narrow rows.
+    Lines are brought together by export first.  Copies are then folded among the
+    lines of one share of the exports, where folding them before the shuffle would
+    keep every line that a task reads in memory.  Joins by export need no other
+    shuffle.  ``columns`` limits the line to the cells a report needs (the key is
+    always kept), so a narrow report hashes narrow rows.
     """
     if columns is not None:
         rows = rows.select(*EXPORT_KEY, *[c for c in columns if c not in EXPORT_KEY])
-    return rows.distinct()
+    return rows.repartition("export_id").distinct()
 
 
 def latest_snapshot(exports: DataFrame) -> DataFrame:

@@ -54,3 +54,14 @@ def test_scans_read_only_needed_columns(spark, sf0001, name, columns):
     for schema in schemas:
         read |= {field.split(":")[0] for field in re.split(r",(?![^<]*>)", schema)}
     assert read == columns, (name, read)
+
+
+def test_copies_are_folded_after_the_shuffle(spark):
+    """A task that reads many lines hands them on; it does not keep them to look for copies."""
+    from adkpi.operators.ledger import distinct_lines
+
+    rows = spark.range(20).selectExpr("id % 5 as export_id", "cast(id % 2 as int) as row_no", "'3월' as month")
+    lines = distinct_lines(rows)
+    shuffled = lines._jdf.queryExecution().sparkPlan().toString().split("Exchange", 1)
+    assert len(shuffled) == 2 and "HashAggregate" not in shuffled[1]
+    assert lines.count() == 10
