@@ -40,7 +40,6 @@ class ExportHistory:
         """Clean ``rows`` (raw sheet lines) and append the keys not yet stored."""
         utc_day = F.date_from_unix_date(F.floor(F.unix_micros("exported_at") / F.lit(86_400_000_000)).cast("int"))
         month = F.date_format(utc_day, "yyyy-MM")
-        new = clean_ledger(rows, exports).withColumn(MONTH, month)
         stored = self._stored()
         if stored is not None:
             own = exports.join(rows.select("export_id").distinct(), "export_id", "left_semi")
@@ -48,7 +47,9 @@ class ExportHistory:
             if not months:
                 return
             known = stored.where(F.col(MONTH).isin(months)).select(*EXPORT_KEY)
-            new = new.join(known, EXPORT_KEY, "left_anti")
+            # Before the cleaning, which costs far more than the look-up.
+            rows = rows.join(known, EXPORT_KEY, "left_anti")
+        new = clean_ledger(rows, exports).withColumn(MONTH, month)
         (new.select(*LEDGER_COLUMNS, MONTH).sortWithinPartitions(MONTH)
          .write.mode("append").partitionBy(MONTH).parquet(self.path))
 
