@@ -161,6 +161,20 @@ def test_readers_never_see_part_of_a_sheet(spark):
     assert stream.waiting().isEmpty() and shown() == sheet(11)
 
 
+def test_landed_lines_stay_in_as_few_files_as_they_came_in(spark):
+    """However many exports a micro-batch brings, so that reading them back costs no more than landing them."""
+    wb, ex, rows = _two_snapshots(spark)
+    land, ids = tempfile.mkdtemp(prefix="files-"), spark.range(100, 140).select(F.col("id").alias("export_id"))
+    exports = ex.where("export_id = 10").drop("export_id").crossJoin(ids).withColumn("workbook_id", F.col("export_id"))
+    lines = rows.where("export_id = 10").drop("export_id").crossJoin(ids)
+    exports.select(*ex.columns).coalesce(1).write.parquet(f"{land}/exports/1")
+    lines.select(*rows.columns).coalesce(1).write.parquet(f"{land}/rows/1")
+    sync = ledger_sync.LedgerSync(spark, f"{land}/exports", f"{land}/rows", f"{land}/state")
+    sync.run()
+    assert sync.current().count() == lines.count()
+    assert sync.lines.read().select(F.input_file_name()).distinct().count() == 1
+
+
 def test_history_merge_starts_from_an_empty_merge(spark):
     wb, ex, rows = _two_snapshots(spark)
     history = history_merge.ExportHistory(spark, tempfile.mkdtemp(prefix="history-") + "/table")
