@@ -175,6 +175,24 @@ def test_landed_lines_stay_in_as_few_files_as_they_came_in(spark):
     assert sync.lines.read().select(F.input_file_name()).distinct().count() == 1
 
 
+def test_cards_are_computed_from_the_rows_just_written(spark):
+    """The sheet lines behind a card are cleaned once, for the ledger."""
+    wb, ex, rows = _two_snapshots(spark)
+    land, read = tempfile.mkdtemp(prefix="cards-"), []
+
+    class Recorded(scorecard_stream.ScorecardStream):
+        def after(self, batch_id, touched, rows):
+            read.extend(rows.inputFiles())
+            super().after(batch_id, touched, rows)
+
+    ex.coalesce(1).write.parquet(f"{land}/exports/1")
+    rows.coalesce(1).write.parquet(f"{land}/rows/1")
+    stream = Recorded(spark, f"{land}/exports", f"{land}/rows", f"{land}/state", wb)
+    stream.run()
+    assert stream.current().count() > 0
+    assert read and all("/ledger_rows/" in file for file in read)
+
+
 def test_history_merge_starts_from_an_empty_merge(spark):
     wb, ex, rows = _two_snapshots(spark)
     history = history_merge.ExportHistory(spark, tempfile.mkdtemp(prefix="history-") + "/table")
