@@ -55,15 +55,11 @@ class ArrivalCounts:
         self._runner = BatchRunner(self.handle)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select(*EXPORT_FIELDS).persist()
-        try:
-            self.landed.append(batch, batch_id)
-            touched = batch.select("workbook_id").distinct()
-            self.counts.write(batch_id, touched, day_counts(self.landed.read(touched)))
-            if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-                self.counts.compact(batch_id)
-        finally:
-            batch.unpersist()
+        self.landed.append(batch, batch_id)
+        touched = self.landed.read(among=[batch_id]).select("workbook_id").distinct()
+        self.counts.write(batch_id, touched, day_counts(self.landed.read(touched)))
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.counts.compact(batch_id)
 
     def run(self, max_batches: int | None = None) -> None:
         """Process landed export records; with ``max_batches``, pause after
